@@ -10,12 +10,17 @@ parser. It is a small per-row helper; grouping and counting stay in Spark.
 from __future__ import annotations
 
 import json as _json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+# Ship this module's code with the UDF, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 POST_FIELDS = StructType([
     StructField("valid", BooleanType(), False),
     StructField("lang", StringType(), True),
