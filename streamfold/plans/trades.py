@@ -21,8 +21,8 @@ from streamfold.sources.tables import read_table
 MINUTE_US = 60 * 1_000_000
 
 
-def _checked(spark, tables_dir):
-    trades = read_table(spark, tables_dir, "trade_prints")
+def check_trades(trades: DataFrame) -> DataFrame:
+    """Trade prints with ``event_ts`` and a ``reason`` that is null for valid rows."""
     missing = F.col("symbol").isNull() | F.col("price").isNull() | F.col("volume").isNull()
     event_ts = parse_day_first_timestamp("trade_date", "trade_time")
     reason = F.when(missing, F.lit("null field")).when(event_ts.isNull(), F.lit("bad date or time"))
@@ -30,10 +30,19 @@ def _checked(spark, tables_dir):
                          reason.alias("reason"))
 
 
+def valid_trades(trades: DataFrame) -> DataFrame:
+    """The valid trade prints, typed: trade_id, symbol, event_ts, price, volume."""
+    return (check_trades(trades).filter(F.col("reason").isNull())
+            .select("trade_id", "symbol", "event_ts", "price", "volume"))
+
+
+def _checked(spark, tables_dir):
+    return check_trades(read_table(spark, tables_dir, "trade_prints"))
+
+
 def trade_prints_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid trades with their UTC event time; values unchanged."""
-    return (_checked(spark, tables_dir).filter(F.col("reason").isNull())
-            .select("trade_id", "symbol", "event_ts", "price", "volume"))
+    return valid_trades(read_table(spark, tables_dir, "trade_prints"))
 
 
 def trade_prints_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

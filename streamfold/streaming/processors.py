@@ -1,0 +1,166 @@
+"""Stateful processors for ``transformWithStateInPandas``.
+
+Each processor keeps one small accumulator row per key in the state store
+(RocksDB), so state survives restarts through the query's checkpoint. Within
+a micro-batch a key's rows arrive unsorted and possibly in several chunks;
+they are joined and sorted by their arrival column before the accumulator
+runs. Rows at or below the last arrival position already in state are
+skipped, so a replayed batch cannot count a row twice.
+
+The module imports nothing from this package, so it can be shipped to the
+Python workers by value.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MONTH_STATE_SCHEMA = ("sale_count LONG, profit_sum LONG, profit_min INT, profit_max INT, "
+                      "category STRING, product STRING, last_seq LONG")
+MONTH_OUTPUT_SCHEMA = ("seq LONG, month STRING, category STRING, product STRING, "
+                       "sale_count LONG, profit_sum LONG, profit_min INT, profit_max INT")
+
+GROUP_STATE_SCHEMA = "pending_count INT, pending_sum LONG, first_seq LONG, group_no LONG, last_seq LONG"
+GROUP_OUTPUT_SCHEMA = "key LONG, group_no LONG, value_sum LONG, last_seq LONG"
+
+WORD_STATE_SCHEMA = "word_count LONG, last_ts LONG, last_partition INT, last_offset LONG, last_pos INT"
+WORD_OUTPUT_SCHEMA = "partition INT, offset LONG, pos INT, word STRING, running_count LONG"
+
+
+def _concat(rows) -> pd.DataFrame:
+    frames = [f for f in rows if len(f)]
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+
+
+class MonthRunningProcessor(StatefulProcessor):
+    """Running count, sum, min and max of profit per month, one row per sale.
+
+    Category and product are those of the month's first sale. Input columns:
+    seq, month, category, product, profit (month and profit non-null).
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", MONTH_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _concat(rows)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values("seq", kind="stable")
+        if self.acc.exists():
+            count, total, lo, hi, category, product, last_seq = self.acc.get()
+            pdf = pdf[pdf["seq"] > last_seq]
+            if pdf.empty:
+                return
+        else:
+            count, total, lo, hi = 0, 0, None, None
+            category, product = pdf["category"].iloc[0], pdf["product"].iloc[0]
+        profit = pdf["profit"].astype("int64").to_numpy()
+        sums = total + np.cumsum(profit)
+        counts = count + np.arange(1, len(profit) + 1, dtype="int64")
+        mins = np.minimum.accumulate(profit if lo is None else np.minimum(profit, lo))
+        maxs = np.maximum.accumulate(profit if hi is None else np.maximum(profit, hi))
+        out = pd.DataFrame({
+            "seq": pdf["seq"].to_numpy(), "month": key[0],
+            "category": category, "product": product,
+            "sale_count": counts, "profit_sum": sums,
+            "profit_min": mins.astype("int32"), "profit_max": maxs.astype("int32")})
+        self.acc.update((int(counts[-1]), int(sums[-1]), int(mins[-1]), int(maxs[-1]),
+                         None if pd.isna(category) else category,
+                         None if pd.isna(product) else product, int(pdf["seq"].iloc[-1])))
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+class GroupOfNProcessor(StatefulProcessor):
+    """Sum of every consecutive group of ``n`` values per key, then reset.
+
+    Input columns: seq, key, value. The unfinished group is kept in state
+    and can be read back from the checkpoint.
+    """
+
+    def __init__(self, n: int = 5):
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pending = handle.getValueState("pending", GROUP_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _concat(rows)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values("seq", kind="stable")
+        count, total, first_seq, group_no, last_seq = 0, 0, None, 0, None
+        if self.pending.exists():
+            count, total, first_seq, group_no, last_seq = self.pending.get()
+            pdf = pdf[pdf["seq"] > last_seq]
+            if pdf.empty:
+                return
+        seqs = pdf["seq"].to_numpy()
+        values = pdf["value"].astype("int64").to_numpy()
+        # Position of each row in the current run of groups, counting state rows first.
+        position = count + np.arange(len(values))
+        local_group = position // self.n
+        frame = pd.DataFrame({"g": local_group, "v": values, "s": seqs})
+        agg = frame.groupby("g", sort=True).agg(v=("v", "sum"), c=("v", "size"),
+                                                 s0=("s", "min"), s1=("s", "max"))
+        agg.loc[agg.index == 0, "v"] += total
+        agg.loc[agg.index == 0, "c"] += count
+        if count and first_seq is not None:
+            agg.loc[agg.index == 0, "s0"] = first_seq
+        done = agg[agg["c"] == self.n]
+        if len(done):
+            yield pd.DataFrame({"key": key[0], "group_no": group_no + 1 + done.index.to_numpy(),
+                                "value_sum": done["v"].to_numpy(dtype="int64"),
+                                "last_seq": done["s1"].to_numpy(dtype="int64")})
+        tail = agg.iloc[-1]
+        closed = int(len(done))
+        if int(tail["c"]) == self.n:
+            self.pending.update((0, 0, None, int(group_no + closed), int(seqs[-1])))
+        else:
+            self.pending.update((int(tail["c"]), int(tail["v"]), int(tail["s0"]),
+                                 int(group_no + closed), int(seqs[-1])))
+
+    def close(self) -> None:
+        pass
+
+
+class WordRunningCountProcessor(StatefulProcessor):
+    """Running occurrence count per word, one row per token.
+
+    Input columns: ts (epoch microseconds), partition, offset, pos, word.
+    Tokens are ordered by (ts, partition, offset, pos).
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", WORD_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _concat(rows)
+        if pdf.empty:
+            return
+        order = ["ts", "partition", "offset", "pos"]
+        pdf = pdf.sort_values(order, kind="stable")
+        # Redelivered records are removed upstream, and a replayed batch starts
+        # from the state version of the batch before it.
+        count = self.acc.get()[0] if self.acc.exists() else 0
+        running = count + np.arange(1, len(pdf) + 1, dtype="int64")
+        yield pd.DataFrame({"partition": pdf["partition"].astype("int32").to_numpy(),
+                            "offset": pdf["offset"].astype("int64").to_numpy(),
+                            "pos": pdf["pos"].astype("int32").to_numpy(),
+                            "word": key[0], "running_count": running})
+        tail = pdf.iloc[-1]
+        self.acc.update((int(running[-1]), int(tail["ts"]), int(tail["partition"]),
+                         int(tail["offset"]), int(tail["pos"])))
+
+    def close(self) -> None:
+        pass
