@@ -7,6 +7,7 @@ single space, with the rules of ``functions.text.space_tokens``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,23 @@ def message_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "key", "value")
 
 
+def load_message_log(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
+    """Merge the log into a table keyed by (topic, partition, offset); return the table.
+
+    Only records whose key is not yet in the table are appended, so running
+    the load again over the same or overlapping input adds nothing.
+    """
+    incoming = distinct_records(read_table(spark, tables_dir, "message_log")).select(
+        "topic", "partition", "offset", "timestamp", "key", "value")
+    try:
+        present = spark.read.parquet(table_path).select(*RECORD_KEY)
+        incoming = incoming.join(present, RECORD_KEY, "left_anti")
+    except AnalysisException:
+        pass
+    incoming.write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 def message_word_totals(spark: SparkSession, tables_dir: str, topic: str = "words-a") -> DataFrame:
     """Occurrences of every word of one topic, each record counted once."""
     return (record_tokens(topic_records(spark, tables_dir, topic))

@@ -166,6 +166,21 @@ def sales_running_average(spark: SparkSession, tables_dir: str,
                       (F.col("__sum").cast("double") / F.col("__n")).alias("avg_profit"))
 
 
+def sales_running_reduce(spark: SparkSession, tables_dir: str,
+                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Per month, the keyed reducer's output for each sale.
+
+    The reducer adds profit and a count of one per sale and keeps the other
+    fields of the month's first sale, so each row carries that sale's
+    category and product, the running profit sum and the running count.
+    """
+    out = _running(spark, tables_dir, {"__first": _first_sale(),
+                                       "profit_sum": running_sum(F.col("profit").cast("long")),
+                                       "sale_count": running_count()}, rows_per_bucket)
+    return out.select("seq", "month", F.col("__first.category").alias("category"),
+                      F.col("__first.product").alias("product"), "profit_sum", "sale_count")
+
+
 def sales_count_trigger_totals(spark: SparkSession, tables_dir: str, n: int = 5,
                                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Cumulative month summary at every n-th counted sale; never resets."""
@@ -304,6 +319,13 @@ SELECT seq, month,
 FROM {_COUNTED}
 """
 
+SALES_RUNNING_REDUCE_SQL = f"""
+SELECT seq, month, first_value(category) {_FIRST} AS category,
+       first_value(product) {_FIRST} AS product,
+       CAST(SUM(profit) {_RUN} AS BIGINT) AS profit_sum, COUNT(*) {_RUN} AS sale_count
+FROM {_COUNTED}
+"""
+
 SALES_COUNT_TRIGGER_TOTALS_SQL = f"""
 SELECT month, sale_count, category, product, profit_sum FROM (
   SELECT month, COUNT(*) {_RUN} AS sale_count,

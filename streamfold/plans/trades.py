@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamfold.functions.formatting import format_change_alert, format_change_report
 from streamfold.functions.parsing import parse_day_first_timestamp
 from streamfold.operators.lateness import is_late, prior_high, window_start_micros
 from streamfold.operators.running import DEFAULT_ROWS_PER_BUCKET
@@ -129,6 +130,24 @@ def trade_large_change_alerts(spark: SparkSession, tables_dir: str, size_us: int
                     "max_price", "max_ts"))
 
 
+def trade_change_report_lines(spark: SparkSession, tables_dir: str, size_us: int = MINUTE_US,
+                              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The one-minute change report as text lines, one per symbol and window."""
+    report = trade_minute_change_report(spark, tables_dir, size_us, rows_per_bucket)
+    return report.select("symbol", "window_start", format_change_report(
+        "first_ts", "last_ts", "max_price", "min_price", "price_change_pct",
+        "max_volume", "min_volume", "volume_change_pct").alias("line"))
+
+
+def trade_change_alert_lines(spark: SparkSession, tables_dir: str, size_us: int = 5 * MINUTE_US,
+                             threshold: float = 5.0,
+                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The large-change alerts as text lines, one per alerting window."""
+    alerts = trade_large_change_alerts(spark, tables_dir, size_us, threshold, rows_per_bucket)
+    return alerts.select("symbol", "window_start", format_change_alert(
+        "change_pct", "prev_max_price", "max_price", "max_ts").alias("line"))
+
+
 _TYPED = r"""
 WITH typed AS (
   SELECT trade_id, symbol, price, volume,

@@ -42,6 +42,8 @@ CASES = [
      sales.SALES_RUNNING_MAX_BY_SQL, ["sale_records"]),
     (functools.partial(sales.sales_running_average, rows_per_bucket=SMALL),
      sales.SALES_RUNNING_AVERAGE_SQL, ["sale_records"]),
+    (functools.partial(sales.sales_running_reduce, rows_per_bucket=SMALL),
+     sales.SALES_RUNNING_REDUCE_SQL, ["sale_records"]),
     (functools.partial(sales.sales_count_trigger_totals, rows_per_bucket=SMALL),
      sales.SALES_COUNT_TRIGGER_TOTALS_SQL, ["sale_records"]),
     (sales.sales_tumbling_window_totals, sales.SALES_TUMBLING_WINDOW_TOTALS_SQL, ["sale_records"]),

@@ -57,3 +57,20 @@ def test_iterate_until_counts_steps(spark):
                         lambda df: F.col("v") >= 10, checkpoint_every=4)
     assert sorted((r["v"], r["steps"]) for r in out.collect()) == [
         (10, 0), (10, 1), (10, 5), (10, 7), (10, 10)]
+
+
+def test_message_log_load_is_idempotent(spark, tmp_path):
+    import datetime as dt
+
+    from streamfold.plans.messages import load_message_log
+
+    t = dt.datetime(2026, 3, 1)
+    rows = [("words-a", 0, 1, t, None, "a b"), ("words-a", 0, 1, t, None, "a b"),
+            ("words-a", 1, 1, t, "k", None), ("words-b", 0, 1, t, None, "")]
+    feeds = tmp_path / "feeds"
+    spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, "
+                          "key string, value string").write.parquet(str(feeds / "message_log.parquet"))
+    table = str(tmp_path / "loaded")
+    first = sorted(tuple(r) for r in load_message_log(spark, str(feeds), table).collect())
+    second = sorted(tuple(r) for r in load_message_log(spark, str(feeds), table).collect())
+    assert first == second and len(first) == 3
