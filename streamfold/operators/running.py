@@ -29,7 +29,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
+                               TimestampType)
 
 DEFAULT_ROWS_PER_BUCKET = 200_000
 # Above this many buckets the prefix table is joined by shuffle, not broadcast.
@@ -115,6 +116,21 @@ def bucket_width(df: DataFrame, bucket_by: str, rows_per_bucket: int) -> tuple[i
     return lo, width, buckets
 
 
+def _non_null(col: str, dtype) -> Column:
+    """A non-null stand-in for a key column; paired with an is-null flag it is exact."""
+    if isinstance(dtype, StringType):
+        fill = F.lit("")
+    elif isinstance(dtype, NumericType):
+        fill = F.lit(0).cast(dtype)
+    elif isinstance(dtype, BooleanType):
+        fill = F.lit(False)
+    elif isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
+        fill = F.lit(0).cast("timestamp").cast(dtype)
+    else:
+        raise TypeError(f"unsupported key type {dtype.simpleString()} for {col}")
+    return F.coalesce(F.col(col), fill)
+
+
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       aggs: dict[str, Running], *, bucket_by: str | None = None,
                       inclusive: bool = True,
@@ -124,37 +140,52 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     ``order`` must give every row of a key a distinct position, and
     ``bucket_by`` (default ``order[0]``) must never decrease along it. With
     ``inclusive=False`` each value covers only the rows strictly before the
-    current one (null or 0 for the first row).
+    current one (null, or 0 for counts, on a key's first row). Null keys form
+    one group.
     """
     bucket_by = bucket_by or order[0]
     lo, width, buckets = bucket_width(df, bucket_by, rows_per_bucket)
-    bucket = F.floor((_as_long(df, bucket_by) - F.lit(lo)) / F.lit(width)).cast("long")
+    # Floating point cannot overflow, and rounding keeps the bucket monotone in the order.
+    bucket = F.floor((_as_long(df, bucket_by).cast("double") - F.lit(float(lo)))
+                     / F.lit(float(width))).cast("long")
+
+    # Grouping columns are never null, so partitioning, the join back and the
+    # window all use the same plain expressions and share one exchange.
+    group_exprs, key_cols = [], []
+    for j, k in enumerate(keys):
+        group_exprs += [_non_null(k, df.schema[k].dataType).alias(f"__gk{j}"),
+                        F.col(k).isNull().alias(f"__gn{j}")]
+        key_cols += [f"__gk{j}", f"__gn{j}"]
+    group_exprs.append(F.coalesce(bucket, F.lit(-1)).alias("__bucket"))
+    group_cols = key_cols + ["__bucket"]
 
     names = list(aggs)
     inputs = [(aggs[n].expr if aggs[n].expr is not None else F.lit(1)).alias(f"__in_{i}")
               for i, n in enumerate(names)]
     base_cols = df.columns
-    # One exchange on (key, bucket); reused by the partial aggregate and the window.
-    staged = df.select("*", bucket.alias("__bucket"), *inputs).repartition(*keys, "__bucket")
+    with_groups = df.select("*", *group_exprs, *inputs)
 
-    partial = staged.groupBy(*keys, "__bucket").agg(
+    # Partials straight from the scan: map-side combine, so only one row per
+    # (key, bucket, input split) is shuffled here.
+    partial = with_groups.groupBy(*group_cols).agg(
         *[_PARTIAL[aggs[n].kind](f"__in_{i}").alias(f"__part_{i}") for i, n in enumerate(names)])
-    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
+    before = (Window.partitionBy(*key_cols) if key_cols else Window).orderBy("__bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
     prefix = partial.select(
-        *[F.col(k).alias(f"__key_{j}") for j, k in enumerate(keys)], F.col("__bucket").alias("__pb"),
+        *[F.col(c).alias(f"__p{c}") for c in group_cols],
         *[_PREFIX[aggs[n].kind](f"__part_{i}").over(before).alias(f"__pre_{i}")
           for i, n in enumerate(names)])
     if not keys and buckets <= BROADCAST_BUCKET_LIMIT:
         # Without keys the prefix table has one row per bucket: a proven bound.
         prefix = F.broadcast(prefix)
 
-    cond = [staged[k].eqNullSafe(prefix[f"__key_{j}"]) for j, k in enumerate(keys)]
-    cond.append(staged["__bucket"] == prefix["__pb"])
-    joined = staged.join(prefix, on=cond, how="inner")
+    # The one full shuffle of the rows.
+    staged = with_groups.repartition(*group_cols)
+    joined = staged.join(prefix, on=[staged[c] == prefix[f"__p{c}"] for c in group_cols],
+                         how="inner")
 
     upper = Window.currentRow if inclusive else -1
-    within = (Window.partitionBy(*[staged[k] for k in keys], staged["__bucket"])
+    within = (Window.partitionBy(*[staged[c] for c in group_cols])
               .orderBy(*[staged[c] for c in order])
               .rowsBetween(Window.unboundedPreceding, upper))
     out = [staged[c] for c in base_cols]
