@@ -7,13 +7,9 @@ callers route the nulls to a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Signed ASCII decimal integer: optional sign, at least one digit.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-# Characters trimmed from both ends of a delimited field.
-FIELD_TRIM_PATTERN = r"^[ \t\r]+|[ \t\r]+$"
 DAY_FIRST_DATE_SLASH = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 DAY_FIRST_DATE_DASH = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -27,15 +23,20 @@ def strict_long(text: Column | str) -> Column:
     """The 64-bit value of a signed ASCII decimal string, else null.
 
     Spaces, decimals, exponents, doubled signs and values past 64 bits all
-    give null.
+    give null. Only plain string functions are used (no regular
+    expressions), since the optimizer may copy a parser into both a filter
+    and a projection.
     """
     t = _c(text)
-    return F.when(t.rlike(INT_PATTERN), t.try_cast("bigint"))
+    unsigned = F.when(t.startswith("+") | t.startswith("-"), F.substring(t, 2, 1 << 30)) \
+        .otherwise(t)
+    digits_only = (F.length(unsigned) > 0) & (F.translate(unsigned, "0123456789", "") == "")
+    return F.when(digits_only, t.try_cast("bigint"))
 
 
 def trim_field(text: Column | str) -> Column:
     """Remove spaces, tabs and carriage returns around a field."""
-    return F.regexp_replace(_c(text), FIELD_TRIM_PATTERN, "")
+    return F.btrim(_c(text), F.lit(" \t\r"))
 
 
 def split_fields(line: Column | str, sep: str = ",") -> Column:
@@ -44,27 +45,34 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     Matches the usual line-splitting rule of JVM text jobs: "5,9,," has two
     fields, ",5" has two (the first empty), "" has one empty field.
     """
-    stripped = F.regexp_replace(_c(line), f"[{sep}]+$", "")
+    stripped = F.rtrim(_c(line), F.lit(sep))
     return F.split(stripped, f"[{sep}]", -1)
 
 
-def parse_key_value(line: Column | str) -> Column:
-    """Parse ``key,value`` into struct(key, value, reason).
+def parse_key_value(df: DataFrame, line: str = "line", prefix: str = "") -> DataFrame:
+    """Add ``key``, ``value`` (64-bit integers) and ``reason`` parsed from ``key,value``.
 
-    key and value are 64-bit integers; reason is null for a good line, else
-    "missing field", "bad key" or "bad value". Fields past the second are
-    ignored.
+    ``reason`` is null for a good line, else "missing field", "bad key" or
+    "bad value"; key and value are null unless the line is good. Fields past
+    the second are ignored. Each step is its own projection over named
+    columns, so every intermediate is computed once per row; the last step
+    runs inside a generator, which keeps filters on ``reason`` from being
+    pushed below it and copying the parser.
     """
-    fields = split_fields(line)
-    enough = F.size(fields) >= 2
-    key = strict_long(trim_field(fields.getItem(0)))
-    value = strict_long(trim_field(fields.getItem(1)))
-    reason = (F.when(_c(line).isNull() | ~enough, F.lit("missing field"))
-              .when(key.isNull(), F.lit("bad key"))
-              .when(value.isNull(), F.lit("bad value")))
-    return F.struct(F.when(reason.isNull(), key).alias("key"),
-                    F.when(reason.isNull(), value).alias("value"),
-                    reason.alias("reason"))
+    f, k, v, n = (f"{prefix}__fields", f"{prefix}__k", f"{prefix}__v", f"{prefix}__n")
+    staged = (df.withColumn(f, split_fields(line))
+                .withColumn(n, F.size(F.col(f)))
+                .withColumn(k, trim_field(F.get(F.col(f), 0)))
+                .withColumn(v, trim_field(F.get(F.col(f), 1)))
+                .withColumn(k, strict_long(k))
+                .withColumn(v, strict_long(v)))
+    reason = (F.when(F.col(line).isNull() | (F.col(n) < 2), F.lit("missing field"))
+              .when(F.col(k).isNull(), F.lit("bad key"))
+              .when(F.col(v).isNull(), F.lit("bad value")))
+    parsed = F.struct(F.when(reason.isNull(), F.col(k)).alias(f"{prefix}key"),
+                      F.when(reason.isNull(), F.col(v)).alias(f"{prefix}value"),
+                      reason.alias(f"{prefix}reason"))
+    return staged.select(*df.columns, F.inline(F.array(parsed)))
 
 
 def parse_day_first_timestamp(date: Column | str, time: Column | str) -> Column:

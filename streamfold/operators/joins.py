@@ -31,7 +31,7 @@ def join_left(left: DataFrame, right: DataFrame, key: str,
     lk, nulls = left.filter(F.col(key).isNotNull()), left.filter(F.col(key).isNull())
     rk = right.filter(F.col(key).isNotNull())
     matched = lk.join(rk, on=key, how="inner")
-    unmatched = lk.join(rk.select(key), on=key, how="left_anti")
+    unmatched = lk.join(rk.select(key).distinct(), on=key, how="left_anti")
     cols = matched.columns
     pad = lambda df: df.select(*[c if c in df.columns else _fill(c, fill) for c in cols])
     return matched.unionByName(pad(unmatched)).unionByName(pad(nulls))
@@ -43,7 +43,7 @@ def join_right(left: DataFrame, right: DataFrame, key: str,
     rk, nulls = right.filter(F.col(key).isNotNull()), right.filter(F.col(key).isNull())
     lk = left.filter(F.col(key).isNotNull())
     matched = lk.join(rk, on=key, how="inner")
-    unmatched = rk.join(lk.select(key), on=key, how="left_anti")
+    unmatched = rk.join(lk.select(key).distinct(), on=key, how="left_anti")
     cols = matched.columns
     pad = lambda df: df.select(*[c if c in df.columns else _fill(c, fill) for c in cols])
     return matched.unionByName(pad(unmatched)).unionByName(pad(nulls))
@@ -55,8 +55,8 @@ def join_full(left: DataFrame, right: DataFrame, key: str,
     lk, lnull = left.filter(F.col(key).isNotNull()), left.filter(F.col(key).isNull())
     rk, rnull = right.filter(F.col(key).isNotNull()), right.filter(F.col(key).isNull())
     matched = lk.join(rk, on=key, how="inner")
-    left_only = lk.join(rk.select(key), on=key, how="left_anti")
-    right_only = rk.join(lk.select(key), on=key, how="left_anti")
+    left_only = lk.join(rk.select(key).distinct(), on=key, how="left_anti")
+    right_only = rk.join(lk.select(key).distinct(), on=key, how="left_anti")
     cols = matched.columns
     pad = lambda df: df.select(*[c if c in df.columns else _fill(c, fill) for c in cols])
     return (matched.unionByName(pad(left_only)).unionByName(pad(lnull))

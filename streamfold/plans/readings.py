@@ -21,21 +21,20 @@ GROUP_SIZE = 5
 
 
 def _parsed(spark, tables_dir):
-    lines = read_table(spark, tables_dir, "reading_lines")
-    return lines.select("seq", "arrival_ts", "line", parse_key_value("line").alias("p"))
+    lines = read_table(spark, tables_dir, "reading_lines").select("seq", "arrival_ts", "line")
+    return parse_key_value(lines, "line")
 
 
 def reading_lines_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings: seq, arrival_ts, key and value."""
-    return (_parsed(spark, tables_dir).filter(F.col("p.reason").isNull())
-            .select("seq", "arrival_ts", F.col("p.key").alias("key"),
-                    F.col("p.value").alias("value")))
+    return (_parsed(spark, tables_dir).filter(F.col("reason").isNull())
+            .select("seq", "arrival_ts", "key", "value"))
 
 
 def reading_lines_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that fail to parse, unchanged, with the reason."""
-    return (_parsed(spark, tables_dir).filter(F.col("p.reason").isNotNull())
-            .select("seq", "line", F.col("p.reason").alias("reason")))
+    return (_parsed(spark, tables_dir).filter(F.col("reason").isNotNull())
+            .select("seq", "line", "reason"))
 
 
 def reading_groups(spark: SparkSession, tables_dir: str, n: int = GROUP_SIZE,

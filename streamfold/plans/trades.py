@@ -89,8 +89,8 @@ def trade_minute_change_report(spark: SparkSession, tables_dir: str, size_us: in
     """
     kept = _kept(spark, tables_dir, size_us, rows_per_bucket)
     windows = kept.groupBy("symbol", "window_start", "window_end").agg(
-        F.min(F.struct("trade_id", "event_ts")).alias("__first"),
-        F.max(F.struct("trade_id", "event_ts")).alias("__last"),
+        F.min_by("event_ts", "trade_id").alias("first_ts"),
+        F.max_by("event_ts", "trade_id").alias("last_ts"),
         F.max("price").alias("max_price"), F.min("price").alias("min_price"),
         F.max("volume").alias("max_volume"), F.min("volume").alias("min_volume"))
     by_symbol = Window.partitionBy("symbol").orderBy("window_start")
@@ -98,7 +98,7 @@ def trade_minute_change_report(spark: SparkSession, tables_dir: str, size_us: in
     prev_volume = F.lag("max_volume").over(by_symbol)
     return windows.select(
         "symbol", "window_start", "window_end",
-        F.col("__first.event_ts").alias("first_ts"), F.col("__last.event_ts").alias("last_ts"),
+        "first_ts", "last_ts",
         "max_price", "min_price", "max_volume", "min_volume",
         _change_pct(F.col("max_price"), prev_price).alias("price_change_pct"),
         _change_pct(F.col("max_volume").cast("double"), prev_volume.cast("double"))

@@ -121,9 +121,8 @@ def read_month_state(spark: SparkSession, table: str) -> DataFrame:
 
 def reading_group_sums(lines: DataFrame, n: int = 5) -> DataFrame:
     """Per key, the sum of every complete group of ``n`` valid readings."""
-    parsed = lines.select("seq", parse_key_value("line").alias("p"))
-    readings = (parsed.filter(F.col("p.reason").isNull())
-                .select("seq", F.col("p.key").alias("key"), F.col("p.value").alias("value")))
+    parsed = parse_key_value(lines.select("seq", "line"), "line")
+    readings = parsed.filter(F.col("reason").isNull()).select("seq", "key", "value")
     return readings.groupBy("key").transformWithStateInPandas(
         statefulProcessor=P.GroupOfNProcessor(n), outputStructType=P.GROUP_OUTPUT_SCHEMA,
         outputMode="Append", timeMode="None")
@@ -141,9 +140,8 @@ def start_reading_rejects(spark: SparkSession, source: str, checkpoint: str, sin
                           available_now: bool = False) -> StreamingQuery:
     """Quarantine the lines that fail to parse, with the reason."""
     lines = stream_parquet(spark, source, READINGS_SCHEMA)
-    rejects = (lines.select("seq", "line", parse_key_value("line").alias("p"))
-               .filter(F.col("p.reason").isNotNull())
-               .select("seq", "line", F.col("p.reason").alias("reason")))
+    rejects = (parse_key_value(lines.select("seq", "line"), "line")
+               .filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
     return _start(rejects, checkpoint, sink, available_now)
 
 

@@ -35,8 +35,7 @@ LINES = [
 
 def test_parse_key_value(spark):
     df = spark.createDataFrame([(line,) for line, *_ in LINES], "line string")
-    got = [tuple(r) for r in df.select(parse_key_value("line").alias("p"))
-           .select("p.key", "p.value", "p.reason").collect()]
+    got = [tuple(r) for r in parse_key_value(df, "line").select("key", "value", "reason").collect()]
     assert got == [tuple(x[1:]) for x in LINES]
 
 
