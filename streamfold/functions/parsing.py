@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamfold.functions.evaluation import evaluate_once
+
 DAY_FIRST_DATE_SLASH = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 DAY_FIRST_DATE_DASH = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -69,10 +71,10 @@ def parse_key_value(df: DataFrame, line: str = "line", prefix: str = "") -> Data
     reason = (F.when(F.col(line).isNull() | (F.col(n) < 2), F.lit("missing field"))
               .when(F.col(k).isNull(), F.lit("bad key"))
               .when(F.col(v).isNull(), F.lit("bad value")))
-    parsed = F.struct(F.when(reason.isNull(), F.col(k)).alias(f"{prefix}key"),
-                      F.when(reason.isNull(), F.col(v)).alias(f"{prefix}value"),
-                      reason.alias(f"{prefix}reason"))
-    return staged.select(*df.columns, F.inline(F.array(parsed)))
+    return evaluate_once(staged, {
+        f"{prefix}key": F.when(reason.isNull(), F.col(k)),
+        f"{prefix}value": F.when(reason.isNull(), F.col(v)),
+        f"{prefix}reason": reason}).drop(f, n, k, v)
 
 
 def parse_day_first_timestamp(date: Column | str, time: Column | str) -> Column:

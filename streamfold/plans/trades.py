@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamfold.functions.evaluation import evaluate_once
 from streamfold.functions.formatting import format_change_alert, format_change_report
 from streamfold.functions.parsing import parse_day_first_timestamp
 from streamfold.operators.lateness import is_late, prior_high, window_start_micros
@@ -25,15 +26,24 @@ MINUTE_US = 60 * 1_000_000
 def check_trades(trades: DataFrame) -> DataFrame:
     """Trade prints with ``event_ts`` and a ``reason`` that is null for valid rows."""
     missing = F.col("symbol").isNull() | F.col("price").isNull() | F.col("volume").isNull()
-    event_ts = parse_day_first_timestamp("trade_date", "trade_time")
-    reason = F.when(missing, F.lit("null field")).when(event_ts.isNull(), F.lit("bad date or time"))
-    return trades.select("trade_id", "symbol", event_ts.alias("event_ts"), "price", "volume",
-                         reason.alias("reason"))
+    timed = evaluate_once(trades.select("trade_id", "symbol", "trade_date", "trade_time", "price",
+                                        "volume"),
+                          {"event_ts": parse_day_first_timestamp("trade_date", "trade_time")})
+    reason = F.when(missing, F.lit("null field")).when(F.col("event_ts").isNull(),
+                                                       F.lit("bad date or time"))
+    return timed.select("trade_id", "symbol", "event_ts", "price", "volume",
+                        reason.alias("reason"))
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:
-    """The valid trade prints, typed: trade_id, symbol, event_ts, price, volume."""
-    return (check_trades(trades).filter(F.col("reason").isNull())
+    """The valid trade prints, typed: trade_id, symbol, event_ts, price, volume.
+
+    The presence checks are separate conjuncts, so they reach the Parquet
+    scan as pushed filters before any time is parsed.
+    """
+    present = trades.filter(F.col("symbol").isNotNull() & F.col("price").isNotNull()
+                            & F.col("volume").isNotNull())
+    return (check_trades(present).filter(F.col("event_ts").isNotNull())
             .select("trade_id", "symbol", "event_ts", "price", "volume"))
 
 
