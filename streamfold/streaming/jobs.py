@@ -117,6 +117,79 @@ def read_month_state(spark: SparkSession, table: str) -> DataFrame:
                         MONTH_TABLE_SCHEMA)
 
 
+# --- built-in windowed aggregations ---------------------------------------
+
+def _window_summary_aggs():
+    return [F.min(F.struct("seq", "category", "product")).alias("first"),
+            F.sum("profit").cast("long").alias("profit_sum"), F.count(F.lit(1)).alias("sale_count")]
+
+
+def sales_window_totals(sales: DataFrame, size: str = "2 seconds", slide: str | None = None,
+                        delay: str = "0 seconds") -> DataFrame:
+    """Per month, tumbling (or sliding) windows on ``arrival_ts``, emitted once closed.
+
+    The watermark trails the latest arrival by ``delay``; a window is written
+    when the watermark passes its end and its state is then dropped.
+    """
+    counted = sales.filter(F.col("month").isNotNull() & F.col("profit").isNotNull())
+    win = F.window("arrival_ts", size, slide) if slide else F.window("arrival_ts", size)
+    return (counted.withWatermark("arrival_ts", delay).groupBy("month", win.alias("w"))
+            .agg(*_window_summary_aggs())
+            .select("month", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), F.col("first.category").alias("category"),
+                    F.col("first.product").alias("product"), "profit_sum", "sale_count"))
+
+
+def sales_session_totals(sales: DataFrame, gap: str = "1 second",
+                         delay: str = "0 seconds") -> DataFrame:
+    """Per month, processing-time sessions that close after ``gap`` without a sale."""
+    counted = sales.filter(F.col("month").isNotNull() & F.col("profit").isNotNull())
+    return (counted.withWatermark("arrival_ts", delay)
+            .groupBy("month", F.session_window("arrival_ts", gap).alias("s"))
+            .agg(*_window_summary_aggs())
+            .select("month", F.col("s.start").alias("session_start"),
+                    F.col("s.end").alias("session_end"), F.col("first.category").alias("category"),
+                    F.col("first.product").alias("product"), "profit_sum", "sale_count"))
+
+
+def tick_window_sums(ticks: DataFrame, size: str = "5 seconds",
+                     delay: str = "0 seconds") -> DataFrame:
+    """Unkeyed event-time windows over ticks, with late ticks dropped by the watermark.
+
+    Spark moves the watermark between micro-batches, so a late tick is
+    dropped from the batch after the one that passed its window; the batch
+    job in ``plans.ticks`` applies the exact per-row rule.
+    """
+    timed = ticks.withColumn("ts", F.timestamp_millis("ts_ms"))
+    return (timed.withWatermark("ts", delay).groupBy(F.window("ts", size).alias("w"))
+            .agg(F.sum("value").cast("long").alias("value_sum"),
+                 F.count(F.lit(1)).alias("tick_count"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "value_sum", "tick_count"))
+
+
+TICKS_SCHEMA = "seq BIGINT, ts_ms BIGINT, value INT"
+
+
+def start_sales_windows(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                        size: str = "2 seconds", slide: str | None = None,
+                        available_now: bool = False) -> StreamingQuery:
+    sales = stream_parquet(spark, source, SALES_SCHEMA)
+    return _start(sales_window_totals(sales, size, slide), checkpoint, sink, available_now)
+
+
+def start_sales_sessions(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                         gap: str = "1 second", available_now: bool = False) -> StreamingQuery:
+    sales = stream_parquet(spark, source, SALES_SCHEMA)
+    return _start(sales_session_totals(sales, gap), checkpoint, sink, available_now)
+
+
+def start_tick_windows(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                       size: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
+    ticks = stream_parquet(spark, source, TICKS_SCHEMA)
+    return _start(tick_window_sums(ticks, size), checkpoint, sink, available_now)
+
+
 # --- groups of five readings ---------------------------------------------
 
 def reading_group_sums(lines: DataFrame, n: int = 5) -> DataFrame:

@@ -149,3 +149,44 @@ def test_trade_alerts_stream_matches_batch(spark, tmp_path, cuts):
     batch_dir = _table(spark, str(tmp_path / "b"), "trade_prints", rows, jobs.TRADES_SCHEMA)
     expected = _rows(trades.trade_large_change_alerts(spark, batch_dir, rows_per_bucket=2))
     assert got == expected and len(got) >= 3
+
+
+def _with_closing_row(rows, months=("June", "July", "JUNE")):
+    # A far-later sale per month moves the watermark past every real window;
+    # its own window stays open and is never written.
+    last = max(r[0] for r in rows)
+    later = T0 + dt.timedelta(days=1)
+    return [(last + 1 + i, later, None, m, "X", "X", 0) for i, m in enumerate(months)]
+
+
+@pytest.mark.parametrize("kind", ["tumbling", "sliding", "session"])
+def test_window_streams_match_batch(spark, tmp_path, kind):
+    schema = jobs.SALES_SCHEMA
+    deliveries = [SALES[:4], SALES[4:], _with_closing_row(SALES)]
+    starts = {
+        "tumbling": lambda src, ckpt, sink: jobs.start_sales_windows(
+            spark, src, ckpt, sink, "2 seconds", None, available_now=True),
+        "sliding": lambda src, ckpt, sink: jobs.start_sales_windows(
+            spark, src, ckpt, sink, "2 seconds", "1 second", available_now=True),
+        "session": lambda src, ckpt, sink: jobs.start_sales_sessions(
+            spark, src, ckpt, sink, "1 second", available_now=True),
+    }
+    _, _, out = _replay(spark, str(tmp_path / kind), deliveries, schema, starts[kind])
+    batch_dir = _table(spark, str(tmp_path / "b"), "sale_records", SALES, schema)
+    batch = {"tumbling": sales.sales_tumbling_window_totals,
+             "sliding": sales.sales_sliding_window_totals,
+             "session": sales.sales_session_totals}[kind](spark, batch_dir)
+    assert _rows(spark.read.parquet(out)) == _rows(batch)
+
+
+def test_tick_window_stream_on_ordered_ticks(spark, tmp_path):
+    # In-order ticks: the watermark drops nothing, so the stream equals the batch job.
+    ticks_rows = [(i, 1_772_409_600_000 + i * 700, i % 100) for i in range(40)]
+    closing = [(40, 1_772_409_600_000 + 10**7, 0)]
+    deliveries = [ticks_rows[:15], ticks_rows[15:], closing]
+    _, _, out = _replay(spark, str(tmp_path / "ticks"), deliveries, jobs.TICKS_SCHEMA,
+                        lambda src, ckpt, sink: jobs.start_tick_windows(
+                            spark, src, ckpt, sink, available_now=True))
+    from streamfold.plans import ticks
+    batch_dir = _table(spark, str(tmp_path / "b"), "tick_feed", ticks_rows, jobs.TICKS_SCHEMA)
+    assert _rows(spark.read.parquet(out)) == _rows(ticks.ticks_event_time_window_sums(spark, batch_dir))
