@@ -77,6 +77,32 @@ def parse_key_value(df: DataFrame, line: str = "line", prefix: str = "") -> Data
         f"{prefix}reason": reason}).drop(f, n, k, v)
 
 
+def parse_delimited(df: DataFrame, line: str, fields: list[tuple[str, str]],
+                    sep: str = ",") -> DataFrame:
+    """Split ``line`` at ``sep`` and cast the fields by position.
+
+    ``fields`` lists (name, Spark type) for the leading fields; extra fields
+    are ignored and there is no quoting. Spaces, tabs and carriage returns
+    around a field are trimmed. ``reason`` is null for a good line, else
+    "missing field" or "bad <name>" for the first field that fails to cast.
+    """
+    parts, count = "__parts", "__count"
+    staged = df.withColumn(parts, split_fields(line, sep)).withColumn(count, F.size(parts))
+    for i, (name, dtype) in enumerate(fields):
+        staged = staged.withColumn(name, trim_field(F.get(F.col(parts), i)))
+        if dtype in ("bigint", "long", "int", "integer"):
+            staged = staged.withColumn(name, strict_long(name))
+        if dtype in ("int", "integer"):
+            staged = staged.withColumn(name, F.when(F.col(name).between(-(1 << 31), (1 << 31) - 1),
+                                                    F.col(name).cast("int")))
+        elif dtype not in ("string", "bigint", "long"):
+            staged = staged.withColumn(name, F.col(name).try_cast(dtype))
+    reason = F.when(F.col(line).isNull() | (F.col(count) < len(fields)), F.lit("missing field"))
+    for name, _ in fields:
+        reason = reason.when(F.col(name).isNull(), F.lit(f"bad {name}"))
+    return evaluate_once(staged, {"reason": reason}).drop(parts, count)
+
+
 def parse_day_first_timestamp(date: Column | str, time: Column | str) -> Column:
     """``dd/MM/yyyy`` and ``HH:mm:ss`` strings as a UTC instant, else null.
 

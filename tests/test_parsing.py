@@ -68,3 +68,18 @@ def test_day_first_timestamp_ignores_session_zone(spark):
 def test_day_first_date(spark, text, expected):
     df = spark.createDataFrame([(text,)], "d string")
     assert df.select(parse_day_first_date("d")).first()[0] == expected
+
+
+def test_parse_delimited_by_position(spark):
+    from streamfold.functions.parsing import parse_delimited
+
+    rows = [("01-06-2018,June,Category5,Bat,12",), ("02-06-2018,June,Category4,Pen, 10 ,x",),
+            ("03-06-2018,July,Category5,Bat",), ("04-06-2018,July,Category5,Bat,1.5",),
+            ("05-06-2018,July,Category5,Bat,2147483648",)]
+    df = spark.createDataFrame(rows, "value string")
+    out = parse_delimited(df, "value", [("date", "string"), ("month", "string"),
+                                        ("category", "string"), ("product", "string"),
+                                        ("profit", "int")])
+    got = [(r["month"], r["profit"], r["reason"]) for r in out.collect()]
+    assert got == [("June", 12, None), ("June", 10, None), ("July", None, "missing field"),
+                   ("July", None, "bad profit"), ("July", None, "bad profit")]
