@@ -54,8 +54,11 @@ class MonthRunningProcessor(StatefulProcessor):
         if pdf.empty:
             return
         pdf = pdf.sort_values("seq", kind="stable")
-        if self.acc.exists():
-            count, total, lo, hi, category, product, last_seq = self.acc.get()
+        # Each state call is a round trip to the state server: get() alone
+        # also tells whether the key has state.
+        saved = self.acc.get()
+        if saved is not None:
+            count, total, lo, hi, category, product, last_seq = saved
             pdf = pdf[pdf["seq"] > last_seq]
             if pdf.empty:
                 return
@@ -100,35 +103,37 @@ class GroupOfNProcessor(StatefulProcessor):
             return
         pdf = pdf.sort_values("seq", kind="stable")
         count, total, first_seq, group_no, last_seq = 0, 0, None, 0, None
-        if self.pending.exists():
-            count, total, first_seq, group_no, last_seq = self.pending.get()
+        saved = self.pending.get()
+        if saved is not None:
+            count, total, first_seq, group_no, last_seq = saved
             pdf = pdf[pdf["seq"] > last_seq]
             if pdf.empty:
                 return
-        seqs = pdf["seq"].to_numpy()
-        values = pdf["value"].astype("int64").to_numpy()
-        # Position of each row in the current run of groups, counting state rows first.
-        position = count + np.arange(len(values))
-        local_group = position // self.n
-        frame = pd.DataFrame({"g": local_group, "v": values, "s": seqs})
-        agg = frame.groupby("g", sort=True).agg(v=("v", "sum"), c=("v", "size"),
-                                                 s0=("s", "min"), s1=("s", "max"))
-        agg.loc[agg.index == 0, "v"] += total
-        agg.loc[agg.index == 0, "c"] += count
-        if count and first_seq is not None:
-            agg.loc[agg.index == 0, "s0"] = first_seq
-        done = agg[agg["c"] == self.n]
-        if len(done):
-            yield pd.DataFrame({"key": key[0], "group_no": group_no + 1 + done.index.to_numpy(),
-                                "value_sum": done["v"].to_numpy(dtype="int64"),
-                                "last_seq": done["s1"].to_numpy(dtype="int64")})
-        tail = agg.iloc[-1]
-        closed = int(len(done))
-        if int(tail["c"]) == self.n:
-            self.pending.update((0, 0, None, int(group_no + closed), int(seqs[-1])))
+        seqs = pdf["seq"].to_numpy(dtype="int64")
+        values = pdf["value"].to_numpy(dtype="int64")
+        size = len(values)
+        complete = (count + size) // self.n
+        if complete:
+            # Local index of each completed group's last reading, and prefix sums
+            # that start from the pending sum kept in state.
+            ends = np.arange(1, complete + 1) * self.n - count - 1
+            prefix = total + np.cumsum(values)
+            sums = np.diff(np.concatenate(([0], prefix[ends])))
+            yield pd.DataFrame({"key": np.full(complete, key[0], dtype="int64"),
+                                "group_no": group_no + np.arange(1, complete + 1, dtype="int64"),
+                                "value_sum": sums.astype("int64"),
+                                "last_seq": seqs[ends]})
+            rest = count + size - complete * self.n
+            if rest:
+                self.pending.update((int(rest), int(values[size - rest:].sum()),
+                                     int(seqs[size - rest]), int(group_no + complete),
+                                     int(seqs[-1])))
+            else:
+                self.pending.update((0, 0, None, int(group_no + complete), int(seqs[-1])))
         else:
-            self.pending.update((int(tail["c"]), int(tail["v"]), int(tail["s0"]),
-                                 int(group_no + closed), int(seqs[-1])))
+            start = first_seq if count else int(seqs[0])
+            self.pending.update((int(count + size), int(total + values.sum()), int(start),
+                                 int(group_no), int(seqs[-1])))
 
     def close(self) -> None:
         pass
@@ -152,7 +157,8 @@ class WordRunningCountProcessor(StatefulProcessor):
         pdf = pdf.sort_values(order, kind="stable")
         # Redelivered records are removed upstream, and a replayed batch starts
         # from the state version of the batch before it.
-        count = self.acc.get()[0] if self.acc.exists() else 0
+        saved = self.acc.get()
+        count = saved[0] if saved is not None else 0
         running = count + np.arange(1, len(pdf) + 1, dtype="int64")
         yield pd.DataFrame({"partition": pdf["partition"].astype("int32").to_numpy(),
                             "offset": pdf["offset"].astype("int64").to_numpy(),
