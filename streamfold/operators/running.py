@@ -32,9 +32,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
                                TimestampType)
 
-DEFAULT_ROWS_PER_BUCKET = 200_000
-# Above this many buckets the prefix table is joined by shuffle, not broadcast.
-BROADCAST_BUCKET_LIMIT = 1_000_000
+# About a million rows per bucket: with a key holding a third of all rows, one
+# (key, bucket) task sorts about 330,000 rows, and 100 TB of input gives a
+# prefix table of a few million small rows.
+DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# Keyless prefix tables up to this many rows (a few tens of bytes each, about
+# 10 MB) are broadcast; larger ones are joined by shuffle on the bucket.
+BROADCAST_BUCKET_LIMIT = 250_000
 
 _PARTIAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 # How partial results of one bucket fold into the prefix of the next ones.

@@ -74,3 +74,22 @@ def test_message_log_load_is_idempotent(spark, tmp_path):
     first = sorted(tuple(r) for r in load_message_log(spark, str(feeds), table).collect())
     second = sorted(tuple(r) for r in load_message_log(spark, str(feeds), table).collect())
     assert first == second and len(first) == 3
+
+
+def test_outputs_render_job_rows(spark, tmp_path):
+    from streamfold.plans import outputs
+
+    totals = spark.createDataFrame([("June", 339), ("August", 562), ("July", 859)],
+                                   "month string, profit_sum long").orderBy("profit_sum")
+    outputs.write_month_totals(totals, str(tmp_path / "totals"))
+    lines = [r[0] for r in spark.read.text(str(tmp_path / "totals")).collect()]
+    assert sorted(lines) == ["August,562", "July,859", "June,339"]
+
+    running = spark.createDataFrame([("June", "Category5", "Bat", 12)],
+                                    "m string, c string, p string, v long")
+    outputs.write_tuples(running, str(tmp_path / "running"))
+    assert spark.read.text(str(tmp_path / "running")).first()[0] == "(June,Category5,Bat,12)"
+
+    names = spark.createDataFrame([("Noman", 12)], "line string, line_count long")
+    outputs.write_name_counts(names, str(tmp_path / "names"))
+    assert spark.read.text(str(tmp_path / "names")).first()[0] == "Noman 12"
