@@ -31,7 +31,9 @@ def render_delimited(*cols: Column | str, sep: str = ",", null_text: str = "NULL
 
 
 def render_time(ts: Column | str) -> Column:
-    return F.date_format(_c(ts), REPORT_TIME_FORMAT)
+    """The UTC wall-clock time of an instant, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    return F.date_format(wall, REPORT_TIME_FORMAT)
 
 
 def format_change_report(first_ts, last_ts, max_price, min_price, price_change_pct,

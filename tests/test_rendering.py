@@ -40,3 +40,14 @@ def test_report_lines_follow_report_rows(spark):
         assert abs(float(parts[0]) - r["price_change_pct"]) <= 0.005 + 1e-9
         assert (int(parts[1]), int(parts[2])) == (r["max_volume"], r["min_volume"])
         assert abs(float(parts[3]) - r["volume_change_pct"]) <= 0.005 + 1e-9
+
+
+def test_rendered_times_are_utc_in_any_session_zone(spark):
+    ts = dt.datetime(2026, 3, 2, 9, 5, 30)
+    df = spark.createDataFrame([(1.0, 2.0, 3.0, ts)], "c double, p double, m double, t timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        line = df.select(format_change_alert("c", "p", "m", "t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert line.endswith("at  02/03/2026:09:05:30")

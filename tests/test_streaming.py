@@ -190,3 +190,33 @@ def test_tick_window_stream_on_ordered_ticks(spark, tmp_path):
     from streamfold.plans import ticks
     batch_dir = _table(spark, str(tmp_path / "b"), "tick_feed", ticks_rows, jobs.TICKS_SCHEMA)
     assert _rows(spark.read.parquet(out)) == _rows(ticks.ticks_event_time_window_sums(spark, batch_dir))
+
+
+def test_text_lines_stream_to_tuple_lines(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from streamfold.functions.text import has_prefix
+    from streamfold.sources.sinks import stream_sink_text
+    from streamfold.sources.streams import stream_text_lines
+
+    landing = tmp_path / "landing"
+    (landing / "d0").mkdir(parents=True)
+    (landing / "d0" / "names.txt").write_text("Nerin\nnerin\n Nerin\nNoman\n\nNerin")
+    lines = stream_text_lines(spark, str(landing))
+    assert "arrival_ts" in lines.columns
+    kept = lines.filter(has_prefix("value", "N")).select("value", F.lit(1).alias("n"))
+    stream_sink_text(kept, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                     trigger_once=True).awaitTermination()
+    got = sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect())
+    assert got == ["(Nerin,1)", "(Nerin,1)", "(Noman,1)"]
+
+
+def test_broker_records_are_decoded(spark):
+    from streamfold.sources.streams import decode_broker_records
+
+    # Records shaped like a broker source's output, made up for the test.
+    df = spark.createDataFrame([("words-a", 0, 7, T0, b"k1", "zebu ran".encode())],
+                               "topic string, partition int, offset long, timestamp timestamp, "
+                               "key binary, value binary")
+    row = decode_broker_records(df).first()
+    assert (row["key"], row["value"], row["offset"]) == ("k1", "zebu ran", 7)
