@@ -19,10 +19,12 @@ from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, running_aggre
 
 def prior_high(df: DataFrame, order: str, value: str, name: str = "high",
                keys: list[str] | None = None,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               stats_from: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the highest ``value`` among rows strictly before, in ``order``."""
     return running_aggregate(df, keys or [], [order], {name: running_max(value)},
-                             inclusive=False, rows_per_bucket=rows_per_bucket)
+                             inclusive=False, rows_per_bucket=rows_per_bucket,
+                             stats_from=stats_from)
 
 
 def window_start_micros(ts_micros: Column, size_micros: int) -> Column:

@@ -138,7 +138,8 @@ def _non_null(col: str, dtype) -> Column:
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       aggs: dict[str, Running], *, bucket_by: str | None = None,
                       inclusive: bool = True,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                      stats_from: DataFrame | None = None) -> DataFrame:
     """Add one column per entry of ``aggs`` holding its running value.
 
     ``order`` must give every row of a key a distinct position, and
@@ -146,9 +147,16 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     ``inclusive=False`` each value covers only the rows strictly before the
     current one (null, or 0 for counts, on a key's first row). Null keys form
     one group.
+
+    Bucket widths come from a summary of ``bucket_by``. When ``df`` is
+    expensive to compute (a parse, a de-duplication), pass the raw rows it
+    comes from as ``stats_from``: any superset with the same column gives
+    valid buckets, and the summary then reads one column of the raw table
+    instead of recomputing ``df``.
     """
     bucket_by = bucket_by or order[0]
-    lo, width, buckets = bucket_width(df, bucket_by, rows_per_bucket)
+    lo, width, buckets = bucket_width(stats_from if stats_from is not None else df,
+                                      bucket_by, rows_per_bucket)
     # Floating point cannot overflow, and rounding keeps the bucket monotone in the order.
     bucket = F.floor((_as_long(df, bucket_by).cast("double") - F.lit(float(lo)))
                      / F.lit(float(width))).cast("long")

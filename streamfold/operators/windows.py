@@ -47,11 +47,12 @@ def assign_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
 
 
 def count_groups(df: DataFrame, keys: list[str], order: list[str], n: int,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 stats_from: DataFrame | None = None) -> DataFrame:
     """Number each key's rows into consecutive groups of ``n`` (from 1).
 
     Adds ``row_no`` (1-based position within the key) and ``group_no``.
     """
     numbered = running_aggregate(df, keys, order, {"row_no": running_count()},
-                                 rows_per_bucket=rows_per_bucket)
+                                 rows_per_bucket=rows_per_bucket, stats_from=stats_from)
     return numbered.withColumn("group_no", F.floor((F.col("row_no") - 1) / n).cast("long") + 1)

@@ -85,8 +85,14 @@ def message_word_running_count(spark: SparkSession, tables_dir: str, topic: str
     does not end up in a single task.
     """
     tokens = record_tokens(topic_records(spark, tables_dir, topic))
+    # Bucket widths from the raw records' times: no de-duplication or split
+    # is run for the summary, and each bucket then holds about
+    # ``rows_per_bucket`` records' worth of tokens.
+    raw = (read_table(spark, tables_dir, "message_log").select("topic", "timestamp")
+           .filter(F.col("topic") == F.lit(topic)))
     out = running_aggregate(tokens, ["word"], ["timestamp", "partition", "offset", "pos"],
-                            {"running_count": running_count()}, rows_per_bucket=rows_per_bucket)
+                            {"running_count": running_count()}, rows_per_bucket=rows_per_bucket,
+                            stats_from=raw)
     return out.select("partition", "offset", "pos", "word", "running_count")
 
 

@@ -43,8 +43,9 @@ def reading_groups(spark: SparkSession, tables_dir: str, n: int = GROUP_SIZE,
 
     Only a key's last group can hold fewer than ``n`` readings.
     """
+    raw = read_table(spark, tables_dir, "reading_lines").select("seq")
     numbered = count_groups(reading_lines_typed(spark, tables_dir), ["key"], ["seq"], n,
-                            rows_per_bucket=rows_per_bucket)
+                            rows_per_bucket=rows_per_bucket, stats_from=raw)
     return numbered.groupBy("key", "group_no").agg(
         F.count(F.lit(1)).alias("size"), F.sum("value").alias("value_sum"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))

@@ -63,8 +63,9 @@ def trade_prints_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_windows(spark, tables_dir, size_us, rows_per_bucket):
+    raw = read_table(spark, tables_dir, "trade_prints").select("trade_id")
     typed = prior_high(trade_prints_typed(spark, tables_dir), "trade_id", "event_ts",
-                       "high_ts", rows_per_bucket=rows_per_bucket)
+                       "high_ts", rows_per_bucket=rows_per_bucket, stats_from=raw)
     start = window_start_micros(F.unix_micros("event_ts"), size_us)
     return typed.select("*", F.timestamp_micros(start).alias("window_start"),
                         F.timestamp_micros(start + F.lit(size_us)).alias("window_end"))
