@@ -15,11 +15,13 @@ This operator splits each key's rows into ranges of the ordering column
 3. a running window inside each (key, bucket), whose result is combined with
    the bucket's prefix.
 
-The raw rows are shuffled once, on (key, bucket); that exchange serves both
-the partial aggregation and the final window. Bucket widths come from one
-summary of the ordering column (min, max, count), so every (key, bucket)
-holds at most about ``rows_per_bucket`` rows even when one key holds most of
-the data.
+The raw rows are shuffled once, on (key, bucket), for step 3; the join with
+the prefixes and the window reuse that partitioning. Step 1 reads the input
+again and combines map-side, so only one row per (key, bucket, input split)
+crosses the network there. Bucket widths come from one summary of the
+ordering column (min, max, count); a bucket holds about ``rows_per_bucket``
+rows of all keys together, so a key's share of any task is bounded even when
+that key holds most of the data.
 """
 
 from __future__ import annotations
@@ -129,7 +131,7 @@ def _non_null(col: str, dtype) -> Column:
     elif isinstance(dtype, BooleanType):
         fill = F.lit(False)
     elif isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
-        fill = F.lit(0).cast("timestamp").cast(dtype)
+        fill = F.timestamp_seconds(F.lit(0)).cast(dtype)
     else:
         raise TypeError(f"unsupported key type {dtype.simpleString()} for {col}")
     return F.coalesce(F.col(col), fill)

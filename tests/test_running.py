@@ -90,3 +90,14 @@ def test_hot_key_is_split_across_tasks(spark):
     assert len(sizes) > 1
     assert max(r["count"] for r in sizes) < 4000
     assert out.agg(F.max("s")).first()[0] == sum(range(4000))
+
+
+def test_timestamp_and_date_keys_with_nulls(spark):
+    df = spark.sql("SELECT id AS seq, CASE WHEN id % 3 = 0 THEN NULL "
+                   "ELSE timestamp_seconds(id % 2) END AS k, CAST(NULL AS DATE) AS d "
+                   "FROM range(0, 30)")
+    out = running_aggregate(df, ["k", "d"], ["seq"], {"n": running_count()}, rows_per_bucket=4)
+    last = {(r["k"], r["d"]): r["n"] for r in out.groupBy("k", "d").agg(F.max("n").alias("n"))
+            .collect()}
+    sizes = {(r["k"], r["d"]): r["count"] for r in df.groupBy("k", "d").count().collect()}
+    assert last == sizes
