@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamfold.functions.parsing import parse_key_value
-from streamfold.functions.text import space_tokens
+from streamfold.functions.text import has_prefix, space_tokens
 from streamfold.operators.lateness import is_late, prior_high, window_start_micros
 from streamfold.operators.running import DEFAULT_ROWS_PER_BUCKET
 from streamfold.plans.trades import valid_trades
@@ -68,14 +68,51 @@ def month_running_rows(sales: DataFrame) -> DataFrame:
         outputMode="Append", timeMode="None")
 
 
+def sales_running_measure(rows: DataFrame, measure: str, n: int = 5) -> DataFrame:
+    """Select one per-sale running measure from ``month_running_rows``.
+
+    Measures: sum, min, max (with the month's first sale's category and
+    product), min_by and max_by (the winning sale), average, reduce (sum and
+    count) and count_trigger (the cumulative summary at every n-th sale).
+    The columns match the batch jobs in ``plans.sales``.
+    """
+    first = ["seq", "month", "category", "product"]
+    if measure in ("sum", "min", "max"):
+        return rows.select(*first, {"sum": "profit_sum", "min": "profit_min",
+                                    "max": "profit_max"}[measure])
+    if measure in ("min_by", "max_by"):
+        side, value = ("low", "profit_min") if measure == "min_by" else ("high", "profit_max")
+        return rows.select("seq", F.col(f"{side}_seq").alias("best_seq"), "month",
+                           F.col(f"{side}_category").alias("category"),
+                           F.col(f"{side}_product").alias("product"),
+                           F.col(value).alias("profit"))
+    if measure == "average":
+        return rows.select("seq", "month", (F.col("profit_sum").cast("double")
+                                            / F.col("sale_count")).alias("avg_profit"))
+    if measure == "reduce":
+        return rows.select(*first, "profit_sum", "sale_count")
+    if measure == "count_trigger":
+        return (rows.filter(F.col("sale_count") % n == 0)
+                .select("month", "sale_count", "category", "product", "profit_sum"))
+    raise ValueError(f"unknown measure {measure!r}")
+
+
+def start_sales_running(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                        measure: str = "sum", available_now: bool = False,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """One per-sale running measure per month, written exactly once."""
+    use_rocksdb_state(spark)
+    sales = stream_parquet(spark, source, SALES_SCHEMA, max_files_per_trigger)
+    return _start(sales_running_measure(month_running_rows(sales), measure), checkpoint, sink,
+                  available_now)
+
+
 def start_sales_running_sum(spark: SparkSession, source: str, checkpoint: str, sink: str,
                             available_now: bool = False,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running profit sum per month, one row per sale, written exactly once."""
-    use_rocksdb_state(spark)
-    sales = stream_parquet(spark, source, SALES_SCHEMA, max_files_per_trigger)
-    out = month_running_rows(sales).select("seq", "month", "category", "product", "profit_sum")
-    return _start(out, checkpoint, sink, available_now)
+    return start_sales_running(spark, source, checkpoint, sink, "sum", available_now,
+                               max_files_per_trigger)
 
 
 MONTH_TABLE_SCHEMA = ("month STRING, sale_count BIGINT, profit_sum BIGINT, profit_min INT, "
@@ -227,6 +264,27 @@ def read_open_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
             .select("key", "pending_count", "pending_sum", "first_seq"))
 
 
+# --- running line counts of the names feed ---------------------------------
+
+NAMES_SCHEMA = "line_no BIGINT, line STRING"
+
+
+def name_running_counts(lines: DataFrame, prefix: str = "N") -> DataFrame:
+    """For each line with the prefix, how often that exact line has occurred so far."""
+    kept = lines.filter(has_prefix("line", prefix)).select("line_no", "line")
+    return kept.groupBy("line").transformWithStateInPandas(
+        statefulProcessor=P.KeyRunningCountProcessor(["line_no"], ["line_no"], "line"),
+        outputStructType="line_no LONG, line STRING, running_count LONG",
+        outputMode="Append", timeMode="None")
+
+
+def start_name_running_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                              prefix: str = "N", available_now: bool = False) -> StreamingQuery:
+    use_rocksdb_state(spark)
+    lines = stream_parquet(spark, source, NAMES_SCHEMA)
+    return _start(name_running_counts(lines, prefix), checkpoint, sink, available_now)
+
+
 # --- running word counts --------------------------------------------------
 
 def word_running_counts(records: DataFrame, topic: str = "words-a") -> DataFrame:

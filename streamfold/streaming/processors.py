@@ -23,9 +23,13 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MONTH_STATE_SCHEMA = ("sale_count LONG, profit_sum LONG, profit_min INT, profit_max INT, "
-                      "category STRING, product STRING, last_seq LONG")
+                      "category STRING, product STRING, last_seq LONG, "
+                      "low_seq LONG, low_category STRING, low_product STRING, "
+                      "high_seq LONG, high_category STRING, high_product STRING")
 MONTH_OUTPUT_SCHEMA = ("seq LONG, month STRING, category STRING, product STRING, "
-                       "sale_count LONG, profit_sum LONG, profit_min INT, profit_max INT")
+                       "sale_count LONG, profit_sum LONG, profit_min INT, profit_max INT, "
+                       "low_seq LONG, low_category STRING, low_product STRING, "
+                       "high_seq LONG, high_category STRING, high_product STRING")
 
 GROUP_STATE_SCHEMA = "pending_count INT, pending_sum LONG, first_seq LONG, group_no LONG, last_seq LONG"
 GROUP_OUTPUT_SCHEMA = "key LONG, group_no LONG, value_sum LONG, last_seq LONG"
@@ -39,11 +43,32 @@ def _concat(rows) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
+def _text(value):
+    return None if value is None or (isinstance(value, float) and np.isnan(value)) else value
+
+
+def _winners(values: np.ndarray, running: np.ndarray, before, lowest: bool) -> np.ndarray:
+    """Index of each row's current winner, or -1 while the state's winner holds.
+
+    A row takes over only when it strictly beats the running extreme before
+    it, so the earliest row wins a tie.
+    """
+    previous = np.concatenate(([0 if before is None else before], running[:-1]))
+    takes_over = values < previous if lowest else values > previous
+    if before is None:
+        takes_over[0] = True
+    index = np.where(takes_over, np.arange(len(values)), -1)
+    return np.maximum.accumulate(index)
+
+
 class MonthRunningProcessor(StatefulProcessor):
-    """Running count, sum, min and max of profit per month, one row per sale.
+    """Per month, one row per sale with every running measure of profit.
 
-    Category and product are those of the month's first sale. Input columns:
-    seq, month, category, product, profit (month and profit non-null).
+    Emits the running count, sum, min and max; the first sale's category and
+    product; and the sales holding the lowest and the highest profit so far
+    (seq, category, product), where the earliest sale wins a tie. Input
+    columns: seq, month, category, product, profit (month and profit
+    non-null).
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -58,26 +83,47 @@ class MonthRunningProcessor(StatefulProcessor):
         # also tells whether the key has state.
         saved = self.acc.get()
         if saved is not None:
-            count, total, lo, hi, category, product, last_seq = saved
+            (count, total, lo, hi, category, product, last_seq,
+             low_seq, low_cat, low_prod, high_seq, high_cat, high_prod) = saved
             pdf = pdf[pdf["seq"] > last_seq]
             if pdf.empty:
                 return
         else:
             count, total, lo, hi = 0, 0, None, None
-            category, product = pdf["category"].iloc[0], pdf["product"].iloc[0]
-        profit = pdf["profit"].astype("int64").to_numpy()
+            category, product = _text(pdf["category"].iloc[0]), _text(pdf["product"].iloc[0])
+            low_seq = low_cat = low_prod = high_seq = high_cat = high_prod = None
+        seqs = pdf["seq"].to_numpy(dtype="int64")
+        cats = pdf["category"].to_numpy(dtype=object)
+        prods = pdf["product"].to_numpy(dtype=object)
+        profit = pdf["profit"].to_numpy(dtype="int64")
         sums = total + np.cumsum(profit)
         counts = count + np.arange(1, len(profit) + 1, dtype="int64")
         mins = np.minimum.accumulate(profit if lo is None else np.minimum(profit, lo))
         maxs = np.maximum.accumulate(profit if hi is None else np.maximum(profit, hi))
+        low_at = _winners(profit, mins, lo, lowest=True)
+        high_at = _winners(profit, maxs, hi, lowest=False)
+
+        def pick(at, column, kept):
+            picked = np.where(at >= 0, column[np.maximum(at, 0)], kept)
+            return [_text(x) for x in picked]
+
         out = pd.DataFrame({
-            "seq": pdf["seq"].to_numpy(), "month": key[0],
-            "category": category, "product": product,
+            "seq": seqs, "month": key[0], "category": category, "product": product,
             "sale_count": counts, "profit_sum": sums,
-            "profit_min": mins.astype("int32"), "profit_max": maxs.astype("int32")})
+            "profit_min": mins.astype("int32"), "profit_max": maxs.astype("int32"),
+            "low_seq": np.where(low_at >= 0, seqs[np.maximum(low_at, 0)],
+                                -1 if low_seq is None else low_seq).astype("int64"),
+            "low_category": pick(low_at, cats, low_cat),
+            "low_product": pick(low_at, prods, low_prod),
+            "high_seq": np.where(high_at >= 0, seqs[np.maximum(high_at, 0)],
+                                 -1 if high_seq is None else high_seq).astype("int64"),
+            "high_category": pick(high_at, cats, high_cat),
+            "high_product": pick(high_at, prods, high_prod)})
+        tail = out.iloc[-1]
         self.acc.update((int(counts[-1]), int(sums[-1]), int(mins[-1]), int(maxs[-1]),
-                         None if pd.isna(category) else category,
-                         None if pd.isna(product) else product, int(pdf["seq"].iloc[-1])))
+                         category, product, int(seqs[-1]),
+                         int(tail["low_seq"]), tail["low_category"], tail["low_product"],
+                         int(tail["high_seq"]), tail["high_category"], tail["high_product"]))
         yield out
 
     def close(self) -> None:
@@ -139,6 +185,37 @@ class GroupOfNProcessor(StatefulProcessor):
         pass
 
 
+class KeyRunningCountProcessor(StatefulProcessor):
+    """Running occurrence count per key, one row per input row.
+
+    Rows are ordered by ``order``; the output has ``columns`` followed by the
+    grouping key (named ``key_name``) and ``running_count``.
+    """
+
+    def __init__(self, order: list[str], columns: list[str], key_name: str):
+        self.order, self.columns, self.key_name = order, columns, key_name
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", "row_count LONG")
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _concat(rows)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(self.order, kind="stable")
+        saved = self.acc.get()
+        count = saved[0] if saved is not None else 0
+        running = count + np.arange(1, len(pdf) + 1, dtype="int64")
+        out = {c: pdf[c].to_numpy() for c in self.columns}
+        out[self.key_name] = key[0]
+        out["running_count"] = running
+        yield pd.DataFrame(out)
+        self.acc.update((int(running[-1]),))
+
+    def close(self) -> None:
+        pass
+
+
 class WordRunningCountProcessor(StatefulProcessor):
     """Running occurrence count per word, one row per token.
 

@@ -220,3 +220,37 @@ def test_broker_records_are_decoded(spark):
                                "key binary, value binary")
     row = decode_broker_records(df).first()
     assert (row["key"], row["value"], row["offset"]) == ("k1", "zebu ran", 7)
+
+
+TIED_SALES = [
+    (i, T0 + dt.timedelta(seconds=i), None, month, f"C{i}", f"P{i}", profit)
+    for i, (month, profit) in enumerate(
+        [("June", 10), ("June", 7), ("July", 3), ("June", 7), ("June", 12), ("June", 12),
+         ("July", 3), ("June", 5), ("July", 9), ("June", 5), ("June", 4), ("July", 1)])
+]
+
+
+@pytest.mark.parametrize("measure,job", [
+    ("min_by", sales.sales_running_min_by), ("max_by", sales.sales_running_max_by),
+    ("average", sales.sales_running_average),
+    ("count_trigger", sales.sales_count_trigger_totals)])
+def test_running_measure_streams_match_batch(spark, tmp_path, measure, job):
+    deliveries = [TIED_SALES[:3], TIED_SALES[3:8], TIED_SALES[8:]]
+    _, _, out = _replay(spark, str(tmp_path / measure), deliveries, jobs.SALES_SCHEMA,
+                        lambda src, ckpt, sink: jobs.start_sales_running(
+                            spark, src, ckpt, sink, measure, available_now=True))
+    batch_dir = _table(spark, str(tmp_path / "b"), "sale_records", TIED_SALES, jobs.SALES_SCHEMA)
+    assert _rows(spark.read.parquet(out)) == _rows(job(spark, batch_dir))
+
+
+def test_name_running_counts_stream(spark, tmp_path):
+    from streamfold.plans import names
+
+    rows = [(i, line) for i, line in enumerate(
+        ["Nerin", "nerin", "Nerin ", " Nerin", "Noman", "Nerin", "", "Nerin", "Noman"])]
+    deliveries = [rows[:4], rows[4:7], rows[7:]]
+    _, _, out = _replay(spark, str(tmp_path / "n"), deliveries, jobs.NAMES_SCHEMA,
+                        lambda src, ckpt, sink: jobs.start_name_running_counts(
+                            spark, src, ckpt, sink, available_now=True))
+    batch_dir = _table(spark, str(tmp_path / "b"), "name_lines", rows, jobs.NAMES_SCHEMA)
+    assert _rows(spark.read.parquet(out)) == _rows(names.names_prefix_running_count(spark, batch_dir))
