@@ -14,7 +14,7 @@ which also sets the checkpoint cadence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -310,36 +310,50 @@ def start_word_running_counts(spark: SparkSession, source: str, checkpoint: str,
     return _start(word_running_counts(records, topic), checkpoint, sink, available_now)
 
 
-# --- large price-change alerts --------------------------------------------
+# --- trade window reports and alerts --------------------------------------
 
-WINDOW_STATE_SCHEMA = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
-                       "m STRUCT<price: DOUBLE, neg_id: BIGINT, event_ts: TIMESTAMP>")
-PREV_STATE_SCHEMA = "symbol STRING, p STRUCT<window_start: TIMESTAMP, price: DOUBLE>"
 HIGH_STATE_SCHEMA = "high_us BIGINT"
-ALERT_SCHEMA = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, change_pct DOUBLE, "
-                "prev_max_price DOUBLE, max_price DOUBLE, max_ts TIMESTAMP")
 
 
-class TradeAlertJob:
-    """Five-minute large-change alerts as a resumable ``foreachBatch`` job.
+class TradeWindowJob:
+    """Per-symbol event-time windows of trades as a resumable ``foreachBatch`` job.
 
-    State per batch version: the high mark of event time over all trades so
-    far, the windows still open, and each symbol's last closed window
-    maximum. A window closes once the high mark reaches its end, since every
-    later trade for it would be late; its alert, if any, is written then.
+    State per batch version: the high mark of event time over all valid
+    trades so far, the windows still open (as mergeable aggregates), and each
+    symbol's last closed window. A trade is dropped as late when an earlier
+    trade already reached the end of its window. A window closes once the
+    high mark reaches its end, since every later trade for it would be late;
+    its output is written then, under the batch id, so a replayed batch
+    rewrites the same files.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, sink: str,
-                 size_us: int = 5 * 60 * 1_000_000, threshold: float = 5.0,
+    name = "windows"
+    open_schema = ""
+    prev_schema = ""
+
+    def __init__(self, spark: SparkSession, state_dir: str, sink: str, size_us: int,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
         self.spark, self.state_dir, self.sink = spark, state_dir, sink
-        self.size_us, self.threshold, self.rows_per_bucket = size_us, threshold, rows_per_bucket
+        self.size_us, self.rows_per_bucket = size_us, rows_per_bucket
+
+    # Subclasses define the window aggregates and what a closed window emits.
+    def window_aggs(self) -> list:
+        raise NotImplementedError
+
+    def merge_aggs(self) -> list:
+        raise NotImplementedError
+
+    def emit(self, closed: DataFrame, prev: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def last_closed(self, closed: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
     def _state(self, version: int):
         read = lambda name, schema: read_version(self.spark, self.state_dir, name, version, schema)
         high_row = read("high", HIGH_STATE_SCHEMA).first()
         high = None if high_row is None else high_row["high_us"]
-        return high, read("open", WINDOW_STATE_SCHEMA), read("prev", PREV_STATE_SCHEMA)
+        return high, read("open", self.open_schema), read("prev", self.prev_schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -358,48 +372,32 @@ class TradeAlertJob:
             mark_us = F.greatest(mark_us, F.lit(high))
         start = window_start_micros(F.unix_micros("event_ts"), self.size_us)
         rows = marked.select(
-            "symbol", "trade_id", "event_ts", "price", mark_us.alias("mark_us"),
-            F.timestamp_micros(start).alias("window_start"),
+            "*", mark_us.alias("mark_us"), F.timestamp_micros(start).alias("window_start"),
             F.timestamp_micros(start + F.lit(self.size_us)).alias("window_end"),
             (start + F.lit(self.size_us)).alias("end_us"))
         kept = rows.filter(~is_late(F.col("mark_us"), F.col("end_us")))
-        fresh = kept.groupBy("symbol", "window_start", "window_end").agg(
-            F.max(F.struct("price", (-F.col("trade_id")).alias("neg_id"), "event_ts")).alias("m"))
+        fresh = kept.groupBy("symbol", "window_start", "window_end").agg(*self.window_aggs())
         merged = (open_windows.unionByName(fresh)
-                  .groupBy("symbol", "window_start", "window_end").agg(F.max("m").alias("m")))
+                  .groupBy("symbol", "window_start", "window_end").agg(*self.merge_aggs()))
         batch_high = trades.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        new_high = max(x for x in (high, batch_high) if x is not None) \
-            if (high is not None or batch_high is not None) else None
-        self._close(merged, prev, new_high, batch_id)
+        marks = [x for x in (high, batch_high) if x is not None]
+        self._close(merged, prev, max(marks) if marks else None, batch_id)
 
     def _close(self, merged: DataFrame, prev: DataFrame, high_us: int | None, version) -> None:
-        if high_us is None:
-            closes = F.lit(True) if version == "final" else F.lit(False)
+        if version == "final":
+            closes = F.lit(True)
+        elif high_us is None:
+            closes = F.lit(False)
         else:
-            closes = (F.lit(True) if version == "final"
-                      else F.unix_micros("window_end") <= F.lit(high_us))
+            closes = F.unix_micros("window_end") <= F.lit(high_us)
         merged = merged.persist()
         closed = merged.filter(closes)
-        still_open = merged.filter(~closes)
-        by_symbol = Window.partitionBy("symbol").orderBy("window_start")
-        alerts = (closed.join(prev, "symbol", "left")
-                  .select("symbol", "window_start", "window_end",
-                          F.col("m.price").alias("max_price"), F.col("m.event_ts").alias("max_ts"),
-                          F.when(F.row_number().over(by_symbol) == 1, F.col("p.price"))
-                          .otherwise(F.lag("m.price").over(by_symbol)).alias("prev_max_price"))
-                  .filter(F.col("prev_max_price").isNotNull() & (F.col("prev_max_price") != 0))
-                  .withColumn("change_pct", F.lit(100.0) * (F.col("max_price")
-                                                            - F.col("prev_max_price"))
-                              / F.col("prev_max_price"))
-                  .filter(F.abs("change_pct") > F.lit(self.threshold))
-                  .select("symbol", "window_start", "window_end", "change_pct",
-                          "prev_max_price", "max_price", "max_ts"))
-        alerts.write.mode("overwrite").parquet(version_path(self.sink, "alerts", version))
-        last_closed = closed.groupBy("symbol").agg(
-            F.max(F.struct("window_start", F.col("m.price").alias("price"))).alias("p"))
-        new_prev = prev.unionByName(last_closed).groupBy("symbol").agg(F.max("p").alias("p"))
+        self.emit(closed, prev).write.mode("overwrite").parquet(
+            version_path(self.sink, self.name, version))
         if version != "final":
-            write_version(still_open, self.state_dir, "open", version)
+            new_prev = (prev.unionByName(self.last_closed(closed)).groupBy("symbol")
+                        .agg(F.max("p").alias("p")))
+            write_version(merged.filter(~closes), self.state_dir, "open", version)
             write_version(new_prev, self.state_dir, "prev", version)
             write_version(self.spark.createDataFrame([(high_us,)], HIGH_STATE_SCHEMA),
                           self.state_dir, "high", version)
@@ -411,8 +409,107 @@ class TradeAlertJob:
         high, open_windows, prev = self._state(-1 if version is None else version)
         self._close(open_windows, prev, high, "final")
 
+    def read(self) -> DataFrame:
+        """Every row written so far, each once."""
+        return self.spark.read.parquet(f"{self.sink}/{self.name}").drop("version")
+
+
+def _previous(column: str) -> Column:
+    """The value of the symbol's previous closed window, from this batch or from state."""
+    by_symbol = Window.partitionBy("symbol").orderBy("window_start")
+    return (F.when(F.row_number().over(by_symbol) == 1, F.col(f"p.{column}"))
+            .otherwise(F.lag(column).over(by_symbol)))
+
 
-def start_trade_alerts(spark: SparkSession, source: str, checkpoint: str, job: TradeAlertJob,
+ALERT_SCHEMA = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, change_pct DOUBLE, "
+                "prev_max_price DOUBLE, max_price DOUBLE, max_ts TIMESTAMP")
+
+
+class TradeAlertJob(TradeWindowJob):
+    """Five-minute windows whose maximum price moved more than ``threshold`` percent."""
+
+    name = "alerts"
+    open_schema = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
+                   "m STRUCT<price: DOUBLE, neg_id: BIGINT, event_ts: TIMESTAMP>")
+    prev_schema = "symbol STRING, p STRUCT<window_start: TIMESTAMP, max_price: DOUBLE>"
+
+    def __init__(self, spark: SparkSession, state_dir: str, sink: str,
+                 size_us: int = 5 * 60 * 1_000_000, threshold: float = 5.0,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
+        super().__init__(spark, state_dir, sink, size_us, rows_per_bucket)
+        self.threshold = threshold
+
+    def window_aggs(self):
+        return [F.max(F.struct("price", (-F.col("trade_id")).alias("neg_id"), "event_ts"))
+                .alias("m")]
+
+    def merge_aggs(self):
+        return [F.max("m").alias("m")]
+
+    def emit(self, closed, prev):
+        rows = closed.join(prev, "symbol", "left").select(
+            "symbol", "window_start", "window_end", "p",
+            F.col("m.price").alias("max_price"), F.col("m.event_ts").alias("max_ts"))
+        return (rows.select("*", _previous("max_price").alias("prev_max_price"))
+                .filter(F.col("prev_max_price").isNotNull() & (F.col("prev_max_price") != 0))
+                .withColumn("change_pct", F.lit(100.0) * (F.col("max_price")
+                                                          - F.col("prev_max_price"))
+                            / F.col("prev_max_price"))
+                .filter(F.abs("change_pct") > F.lit(self.threshold))
+                .select("symbol", "window_start", "window_end", "change_pct",
+                        "prev_max_price", "max_price", "max_ts"))
+
+    def last_closed(self, closed):
+        return closed.groupBy("symbol").agg(
+            F.max(F.struct("window_start", F.col("m.price").alias("max_price"))).alias("p"))
+
+
+class TradeReportJob(TradeWindowJob):
+    """One-minute windows: extremes, first and last times, change from the previous window."""
+
+    name = "report"
+    open_schema = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
+                   "first STRUCT<trade_id: BIGINT, event_ts: TIMESTAMP>, "
+                   "last STRUCT<trade_id: BIGINT, event_ts: TIMESTAMP>, max_price DOUBLE, "
+                   "min_price DOUBLE, max_volume INT, min_volume INT")
+    prev_schema = ("symbol STRING, "
+                   "p STRUCT<window_start: TIMESTAMP, max_price: DOUBLE, max_volume: INT>")
+
+    def __init__(self, spark: SparkSession, state_dir: str, sink: str,
+                 size_us: int = 60 * 1_000_000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
+        super().__init__(spark, state_dir, sink, size_us, rows_per_bucket)
+
+    def window_aggs(self):
+        return [F.min(F.struct("trade_id", "event_ts")).alias("first"),
+                F.max(F.struct("trade_id", "event_ts")).alias("last"),
+                F.max("price").alias("max_price"), F.min("price").alias("min_price"),
+                F.max("volume").alias("max_volume"), F.min("volume").alias("min_volume")]
+
+    def merge_aggs(self):
+        return [F.min("first").alias("first"), F.max("last").alias("last"),
+                F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price"),
+                F.max("max_volume").alias("max_volume"), F.min("min_volume").alias("min_volume")]
+
+    def emit(self, closed, prev):
+        rows = closed.join(prev, "symbol", "left")
+        pct = lambda cur, before: (F.when(before.isNull() | (before == 0), F.lit(0.0))
+                                   .otherwise(F.lit(100.0) * (cur - before) / before))
+        return (rows.select("*", _previous("max_price").alias("prev_price"),
+                            _previous("max_volume").alias("prev_volume"))
+                .select("symbol", "window_start", "window_end",
+                        F.col("first.event_ts").alias("first_ts"),
+                        F.col("last.event_ts").alias("last_ts"),
+                        "max_price", "min_price", "max_volume", "min_volume",
+                        pct(F.col("max_price"), F.col("prev_price")).alias("price_change_pct"),
+                        pct(F.col("max_volume").cast("double"),
+                            F.col("prev_volume").cast("double")).alias("volume_change_pct")))
+
+    def last_closed(self, closed):
+        return closed.groupBy("symbol").agg(
+            F.max(F.struct("window_start", "max_price", "max_volume")).alias("p"))
+
+
+def start_trade_windows(spark: SparkSession, source: str, checkpoint: str, job: TradeWindowJob,
                        available_now: bool = False,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     trades = stream_parquet(spark, source, TRADES_SCHEMA, max_files_per_trigger)

@@ -142,7 +142,7 @@ def test_trade_alerts_stream_matches_batch(spark, tmp_path, cuts):
     job = jobs.TradeAlertJob(spark, os.path.join(root, "state"), os.path.join(root, "out"),
                              rows_per_bucket=2)
     _replay(spark, root, deliveries, jobs.TRADES_SCHEMA,
-            lambda src, ckpt, sink: jobs.start_trade_alerts(spark, src, ckpt, job,
+            lambda src, ckpt, sink: jobs.start_trade_windows(spark, src, ckpt, job,
                                                             available_now=True))
     job.finish()
     got = _rows(jobs.read_alerts(spark, os.path.join(root, "out")))
@@ -151,6 +151,21 @@ def test_trade_alerts_stream_matches_batch(spark, tmp_path, cuts):
     assert got == expected and len(got) >= 3
 
 
+def test_trade_report_stream_matches_batch(spark, tmp_path):
+    rows = _trades()
+    deliveries = [rows[:4], rows[4:11], rows[11:]]
+    root = str(tmp_path / "r")
+    job = jobs.TradeReportJob(spark, os.path.join(root, "state"), os.path.join(root, "out"),
+                              rows_per_bucket=2)
+    _replay(spark, root, deliveries, jobs.TRADES_SCHEMA,
+            lambda src, ckpt, sink: jobs.start_trade_windows(spark, src, ckpt, job,
+                                                             available_now=True))
+    job.finish()
+    batch_dir = _table(spark, str(tmp_path / "b"), "trade_prints", rows, jobs.TRADES_SCHEMA)
+    expected = _rows(trades.trade_minute_change_report(spark, batch_dir, rows_per_bucket=2))
+    assert _rows(job.read()) == expected
+
+
 def _with_closing_row(rows, months=("June", "July", "JUNE")):
     # A far-later sale per month moves the watermark past every real window;
     # its own window stays open and is never written.
