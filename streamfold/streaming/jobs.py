@@ -1,11 +1,12 @@
 """Checkpointed streaming jobs over feeds that land as files.
 
-Keyed running state (sales per month, reading groups per key, word counts)
-runs in ``transformWithStateInPandas`` on the RocksDB state store; outputs
-go to file sinks, which with the checkpoint write every row exactly once
-across stops and restarts. The trade alerts depend on a high mark over all
-symbols, so they run in ``foreachBatch`` with the batch operators and small
-per-batch state tables (see ``versioned``).
+Keyed running state (sales per month, reading groups per key, name and word
+counts) runs in ``transformWithStateInPandas`` on the RocksDB state store;
+outputs go to file sinks, which with the checkpoint write every row exactly
+once across stops and restarts. Windowed sales and tick totals use Spark's
+own watermarked aggregation. The trade report and alerts depend on a high
+mark over all symbols, so they run in ``foreachBatch`` with the batch
+operators and small per-batch state tables (see ``versioned``).
 
 ``available_now=True`` processes what has landed and stops (a bounded
 replay); otherwise the query runs on a one-second processing-time trigger,
@@ -46,12 +47,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _start(df: DataFrame, checkpoint: str, sink: str, available_now: bool,
-           name: str | None = None) -> StreamingQuery:
+def _start(df: DataFrame, checkpoint: str, sink: str, available_now: bool) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
-    if name:
-        writer = writer.queryName(name)
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime="1 second"))
     return writer.start()
