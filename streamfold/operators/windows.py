@@ -35,15 +35,19 @@ def assign_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
     parallel.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
+    # Both passes take their bucket widths from the input, so the second
+    # pass's summary does not recompute the first.
     with_prev = running_aggregate(df, keys, [ts, tie], {"__prev_ts": running_max(ts)},
-                                  inclusive=False, rows_per_bucket=rows_per_bucket)
+                                  inclusive=False, rows_per_bucket=rows_per_bucket,
+                                  stats_from=df)
     starts = with_prev.withColumn(
         "__start", F.when(F.col("__prev_ts").isNull()
                           | (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("__prev_ts"))
                              > F.lit(gap_us)), F.col(ts)))
     return running_aggregate(starts, keys, [ts, tie],
                              {"session_start": running_max("__start")},
-                             rows_per_bucket=rows_per_bucket).drop("__prev_ts", "__start")
+                             rows_per_bucket=rows_per_bucket,
+                             stats_from=df).drop("__prev_ts", "__start")
 
 
 def count_groups(df: DataFrame, keys: list[str], order: list[str], n: int,
