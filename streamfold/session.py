@@ -23,6 +23,22 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for large inputs (tens of terabytes, hundreds of executors).
+# Many shuffle partitions are cheap with adaptive execution, which merges
+# them to the advisory size at run time; scans read large splits; skewed join
+# partitions past the thresholds are split.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "streamfold",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""

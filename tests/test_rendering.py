@@ -51,3 +51,24 @@ def test_rendered_times_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert line.endswith("at  02/03/2026:09:05:30")
+
+
+def _half_up(x: float) -> str:
+    # Java's %.2f rounds the decimal expansion half up; Python's decimal does the same here.
+    import decimal
+    return str(decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.01"),
+                                                 rounding=decimal.ROUND_HALF_UP))
+
+
+def test_alert_lines_follow_alert_rows(spark):
+    tables_dir = scale_dir("sf0.01")
+    alerts = trades.trade_large_change_alerts(spark, tables_dir).collect()
+    lines = {(r["symbol"], r["window_start"]): r["line"]
+             for r in trades.trade_change_alert_lines(spark, tables_dir).collect()}
+    assert len(lines) == len(alerts) > 0
+    for a in alerts:
+        change = _half_up(a["change_pct"])
+        change = "-" + change.lstrip("-") if a["change_pct"] < 0 else change
+        expected = (f"Large Change Detected of {change}% ({a['prev_max_price']} - "
+                    f"{a['max_price']}) at  {_time(a['max_ts'])}")
+        assert lines[(a["symbol"], a["window_start"])] == expected
