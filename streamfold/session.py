@@ -26,7 +26,10 @@ DEFAULT_CONF = {
 # Starting points for large inputs (tens of terabytes, hundreds of executors).
 # Many shuffle partitions are cheap with adaptive execution, which merges
 # them to the advisory size at run time; scans read large splits; skewed join
-# partitions past the thresholds are split.
+# partitions past the thresholds are split. Joins are broadcast only after
+# adaptive execution has measured the side at run time, never from file-size
+# estimates (compressed sizes understate rows in memory); explicit broadcasts
+# of tables with a proven bound still apply.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
@@ -34,7 +37,8 @@ CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "512m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
