@@ -243,20 +243,20 @@ def sales_session_totals(spark: SparkSession, tables_dir: str, gap_seconds: floa
         "session_start", "session_end")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- equivalent SQL (DuckDB), for the tests -------------------------------
 
 _COUNTED = "(SELECT * FROM sale_records WHERE month IS NOT NULL AND profit IS NOT NULL)"
 _RUN = "OVER (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _FIRST = ("OVER (PARTITION BY month ORDER BY seq "
           "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)")
 
-CATEGORY_MONTH_PROFIT_TABLE_REFERENCE_SQL = """
+CATEGORY_MONTH_PROFIT_TOTALS_SQL = """
 SELECT month, CAST(SUM(profit) AS BIGINT) AS profit_sum FROM sale_records
 WHERE category = 'Category5' GROUP BY month
 ORDER BY profit_sum ASC NULLS FIRST, month ASC NULLS FIRST
 """
 
-CATEGORY_MONTH_PROFIT_SQL_REFERENCE_SQL = """
+CATEGORY_MONTH_PROFIT_SUM1_SQL = """
 SELECT month, CAST(SUM(profit) AS BIGINT) AS sum1 FROM sale_records
 WHERE category = 'Category5' GROUP BY month
 ORDER BY sum1 ASC NULLS FIRST, month ASC NULLS FIRST

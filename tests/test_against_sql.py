@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL on DuckDB.
+"""Every job with equivalent SQL gives the same rows as that SQL on DuckDB.
 
 Running jobs are run with small buckets so each key spans several of them.
 """
@@ -83,8 +83,8 @@ CASES = [
 ]
 
 ORDERED = [
-    (sales.category_month_profit_table, sales.CATEGORY_MONTH_PROFIT_TABLE_REFERENCE_SQL),
-    (sales.category_month_profit_sql, sales.CATEGORY_MONTH_PROFIT_SQL_REFERENCE_SQL),
+    (sales.category_month_profit_table, sales.CATEGORY_MONTH_PROFIT_TOTALS_SQL),
+    (sales.category_month_profit_sql, sales.CATEGORY_MONTH_PROFIT_SUM1_SQL),
 ]
 
 
