@@ -269,3 +269,40 @@ def test_name_running_counts_stream(spark, tmp_path):
                             spark, src, ckpt, sink, available_now=True))
     batch_dir = _table(spark, str(tmp_path / "b"), "name_lines", rows, jobs.NAMES_SCHEMA)
     assert _rows(spark.read.parquet(out)) == _rows(names.names_prefix_running_count(spark, batch_dir))
+
+
+class _CrashOnce(jobs.TradeAlertJob):
+    """Fails batch 1 once, after writing its alerts but before its state."""
+
+    crashed = False
+
+    def _close(self, merged, prev, high_us, version):
+        if version == 1 and not _CrashOnce.crashed:
+            _CrashOnce.crashed = True
+            self.emit(merged, prev).write.mode("overwrite").parquet(
+                os.path.join(self.sink, self.name, "version=1"))
+            raise RuntimeError("simulated failure between output and state")
+        super()._close(merged, prev, high_us, version)
+
+
+def test_trade_alerts_survive_a_failure_inside_a_batch(spark, tmp_path):
+    rows = _trades()
+    deliveries = [rows[:3], rows[3:9], rows[9:]]
+    root = str(tmp_path / "t")
+    landing, ckpt = os.path.join(root, "landing"), os.path.join(root, "ckpt")
+    job = _CrashOnce(spark, os.path.join(root, "state"), os.path.join(root, "out"),
+                     rows_per_bucket=2)
+    for i, part in enumerate(deliveries):
+        _land(spark, spark.createDataFrame(part, jobs.TRADES_SCHEMA), landing, i)
+        query = jobs.start_trade_windows(spark, landing, ckpt, job, available_now=True)
+        try:
+            query.awaitTermination()
+        except Exception:
+            # The batch did not commit; the restarted query replays it with the same id.
+            jobs.start_trade_windows(spark, landing, ckpt, job, available_now=True) \
+                .awaitTermination()
+    assert _CrashOnce.crashed
+    job.finish()
+    batch_dir = _table(spark, str(tmp_path / "b"), "trade_prints", rows, jobs.TRADES_SCHEMA)
+    expected = _rows(trades.trade_large_change_alerts(spark, batch_dir, rows_per_bucket=2))
+    assert _rows(jobs.read_alerts(spark, os.path.join(root, "out"))) == expected
