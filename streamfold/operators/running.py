@@ -18,10 +18,11 @@ This operator splits each key's rows into ranges of the ordering column
 The raw rows are shuffled once, on (key, bucket), for step 3; the join with
 the prefixes and the window reuse that partitioning. Step 1 reads the input
 again and combines map-side, so only one row per (key, bucket, input split)
-crosses the network there. Bucket widths come from one summary of the
-ordering column (min, max, count); a bucket holds about ``rows_per_bucket``
-rows of all keys together, so a key's share of any task is bounded even when
-that key holds most of the data.
+crosses the network there. Bucket ranges come from summaries of the
+ordering column (count and range, then approximate quantiles), so a bucket
+holds about ``rows_per_bucket`` rows of all keys together even when the
+values are unevenly spread, and a key's share of any task is bounded even
+when that key holds most of the data.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
@@ -106,20 +108,82 @@ def _combine(kind: str, prefix: Column, current: Column) -> Column:
     return F.least(prefix, current) if kind == "min" else F.greatest(prefix, current)
 
 
-def bucket_width(df: DataFrame, bucket_by: str, rows_per_bucket: int) -> tuple[int, int, int]:
-    """Return (origin, width, buckets) for ranges of ``bucket_by``.
+@dataclass(frozen=True)
+class BucketPlan:
+    """How rows map to buckets: quantile ranges, each cut into equal slices.
 
-    One aggregation over a single column; its three-number result is all
-    that reaches the driver.
+    ``starts`` are the first values of the ranges (ascending); a row's range
+    is found by binary search, and within a range of ``widths[i]`` values per
+    slice it falls into one of ``slices`` slices. Bucket ids grow with the
+    ordering value.
     """
-    x = _as_long(df, bucket_by)
+
+    starts: tuple[float, ...]
+    widths: tuple[float, ...]
+    slices: int
+
+    @property
+    def buckets(self) -> int:
+        return len(self.starts) * self.slices
+
+
+# Quantile ranges per summary; more buckets than this are made by slicing ranges.
+MAX_QUANTILE_RANGES = 1024
+
+
+def plan_buckets(df: DataFrame, bucket_by: str, rows_per_bucket: int) -> BucketPlan:
+    """Choose bucket ranges for ``bucket_by`` so each holds about ``rows_per_bucket`` rows.
+
+    One aggregation gives the count and the range; when more than one bucket
+    is needed, a second gives approximate quantiles, so a few far-out values
+    cannot squeeze the other rows into one bucket. Only these summaries (at
+    most ``MAX_QUANTILE_RANGES`` numbers) reach the driver.
+    """
+    x = _as_long(df, bucket_by).cast("double")
     row = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.count(x).alias("n")).first()
     if row is None or row["n"] == 0:
-        return 0, 1, 1
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+        return BucketPlan((0.0,), (1.0,), 1)
+    lo, hi, n = float(row["lo"]), float(row["hi"]), int(row["n"])
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return lo, width, buckets
+    if buckets == 1 or lo == hi:
+        return BucketPlan((lo,), (1.0,), 1)
+    ranges = min(buckets, MAX_QUANTILE_RANGES)
+    probabilities = [i / ranges for i in range(1, ranges)]
+    quantiles = df.agg(F.percentile_approx(x, probabilities, 10 * ranges)).first()[0]
+    starts = sorted({lo, *[float(q) for q in quantiles if q is not None]})
+    ends = starts[1:] + [hi + 1.0]
+    slices = math.ceil(buckets / len(starts))
+    widths = tuple(max((end - start) / slices, 1e-9) for start, end in zip(starts, ends))
+    return BucketPlan(tuple(starts), widths, slices)
+
+
+def add_buckets(df: DataFrame, x: str, plan: BucketPlan, name: str = "__bucket") -> DataFrame:
+    """Add the bucket id of the double column ``x`` under ``plan``; null gets -1.
+
+    The range is found by binary search over the range starts (a JVM
+    ``Bucketizer``); the slice inside it by arithmetic on that range's start
+    and width, read from constant arrays.
+    """
+    if plan.buckets == 1:
+        return df.withColumn(name, F.when(F.col(x).isNull(), F.lit(-1)).otherwise(F.lit(0))
+                             .cast("long"))
+    searchable = df.withColumn(x, F.coalesce(F.col(x), F.lit(float("nan"))))
+    if len(plan.starts) == 1:
+        ranged = searchable.withColumn("__range", F.lit(0.0))
+    else:
+        splits = [float("-inf"), *plan.starts[1:], float("inf")]
+        ranged = Bucketizer(splits=splits, inputCol=x, outputCol="__range",
+                            handleInvalid="keep").transform(searchable)
+    index = F.col("__range").cast("long")
+    bucket = index
+    if plan.slices > 1:
+        start = F.element_at(F.array(*[F.lit(v) for v in plan.starts]), index.cast("int") + 1)
+        width = F.element_at(F.array(*[F.lit(v) for v in plan.widths]), index.cast("int") + 1)
+        inner = F.least(F.greatest(F.floor((F.col(x) - start) / width), F.lit(0)),
+                        F.lit(plan.slices - 1))
+        bucket = index * plan.slices + inner.cast("long")
+    return (ranged.withColumn(name, F.when(F.isnan(x), F.lit(-1).cast("long")).otherwise(bucket))
+            .drop("__range"))
 
 
 def _non_null(col: str, dtype) -> Column:
@@ -157,11 +221,11 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     instead of recomputing ``df``.
     """
     bucket_by = bucket_by or order[0]
-    lo, width, buckets = bucket_width(stats_from if stats_from is not None else df,
-                                      bucket_by, rows_per_bucket)
-    # Floating point cannot overflow, and rounding keeps the bucket monotone in the order.
-    bucket = F.floor((_as_long(df, bucket_by).cast("double") - F.lit(float(lo)))
-                     / F.lit(float(width))).cast("long")
+    plan = plan_buckets(stats_from if stats_from is not None else df, bucket_by,
+                        rows_per_bucket)
+    # Doubles cannot overflow, and rounding keeps the bucket monotone in the order.
+    with_bucket = add_buckets(df.withColumn("__x", _as_long(df, bucket_by).cast("double")),
+                              "__x", plan).drop("__x")
 
     # Grouping columns are never null, so partitioning, the join back and the
     # window all use the same plain expressions and share one exchange.
@@ -170,14 +234,13 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
         group_exprs += [_non_null(k, df.schema[k].dataType).alias(f"__gk{j}"),
                         F.col(k).isNull().alias(f"__gn{j}")]
         key_cols += [f"__gk{j}", f"__gn{j}"]
-    group_exprs.append(F.coalesce(bucket, F.lit(-1)).alias("__bucket"))
     group_cols = key_cols + ["__bucket"]
 
     names = list(aggs)
     inputs = [(aggs[n].expr if aggs[n].expr is not None else F.lit(1)).alias(f"__in_{i}")
               for i, n in enumerate(names)]
     base_cols = df.columns
-    with_groups = df.select("*", *group_exprs, *inputs)
+    with_groups = with_bucket.select("*", *group_exprs, *inputs)
 
     # Partials straight from the scan: map-side combine, so only one row per
     # (key, bucket, input split) is shuffled here.
@@ -189,7 +252,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
         *[F.col(c).alias(f"__p{c}") for c in group_cols],
         *[_PREFIX[aggs[n].kind](f"__part_{i}").over(before).alias(f"__pre_{i}")
           for i, n in enumerate(names)])
-    if not keys and buckets <= BROADCAST_BUCKET_LIMIT:
+    if not keys and plan.buckets <= BROADCAST_BUCKET_LIMIT:
         # Without keys the prefix table has one row per bucket: a proven bound.
         prefix = F.broadcast(prefix)
 

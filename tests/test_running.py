@@ -101,3 +101,18 @@ def test_timestamp_and_date_keys_with_nulls(spark):
             .collect()}
     sizes = {(r["k"], r["d"]): r["count"] for r in df.groupBy("k", "d").count().collect()}
     assert last == sizes
+
+
+def test_far_out_order_values_do_not_collapse_buckets(spark):
+    # Made-up arrival numbers: dense, plus one far beyond the rest.
+    df = spark.sql("SELECT CASE WHEN id = 3999 THEN 1000000000000000 ELSE id END AS seq, "
+                   "'hot' AS k, id AS v FROM range(0, 4000)")
+    out = running_aggregate(df, ["k"], ["seq"], {"s": running_sum("v")}, rows_per_bucket=500)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(r["count"] for r in sizes) < 2000
+    assert out.agg(F.max("s")).first()[0] == sum(range(4000))
+    assert [r["s"] for r in out.orderBy("seq").limit(3).collect()] == [0, 1, 3]
