@@ -163,12 +163,14 @@ def sales_window_totals(sales: DataFrame, size: str = "2 seconds", slide: str |
                         delay: str = "0 seconds") -> DataFrame:
     """Per month, tumbling (or sliding) windows on ``arrival_ts``, emitted once closed.
 
-    The watermark trails the latest arrival by ``delay``; a window is written
-    when the watermark passes its end and its state is then dropped.
+    The watermark trails the latest arrival of any row, counted or not, by
+    ``delay``; a window is written when the watermark passes its end and its
+    state is then dropped.
     """
-    counted = sales.filter(F.col("month").isNotNull() & F.col("profit").isNotNull())
+    counted = (sales.withWatermark("arrival_ts", delay)
+               .filter(F.col("month").isNotNull() & F.col("profit").isNotNull()))
     win = F.window("arrival_ts", size, slide) if slide else F.window("arrival_ts", size)
-    return (counted.withWatermark("arrival_ts", delay).groupBy("month", win.alias("w"))
+    return (counted.groupBy("month", win.alias("w"))
             .agg(*_window_summary_aggs())
             .select("month", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), F.col("first.category").alias("category"),
@@ -177,10 +179,13 @@ def sales_window_totals(sales: DataFrame, size: str = "2 seconds", slide: str |
 
 def sales_session_totals(sales: DataFrame, gap: str = "1 second",
                          delay: str = "0 seconds") -> DataFrame:
-    """Per month, processing-time sessions that close after ``gap`` without a sale."""
-    counted = sales.filter(F.col("month").isNotNull() & F.col("profit").isNotNull())
-    return (counted.withWatermark("arrival_ts", delay)
-            .groupBy("month", F.session_window("arrival_ts", gap).alias("s"))
+    """Per month, processing-time sessions that close after ``gap`` without a sale.
+
+    Every arrival, counted or not, moves the watermark.
+    """
+    counted = (sales.withWatermark("arrival_ts", delay)
+               .filter(F.col("month").isNotNull() & F.col("profit").isNotNull()))
+    return (counted.groupBy("month", F.session_window("arrival_ts", gap).alias("s"))
             .agg(*_window_summary_aggs())
             .select("month", F.col("s.start").alias("session_start"),
                     F.col("s.end").alias("session_end"), F.col("first.category").alias("category"),
