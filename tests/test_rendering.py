@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
 
-from streamfold.functions.formatting import format_change_alert, format_change_report
+from streamfold.functions.formatting import format_change_alert
 from streamfold.plans import trades
 from tests.conftest import scale_dir
 
