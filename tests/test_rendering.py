@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from streamfold.functions.formatting import format_change_alert
 from streamfold.plans import trades
 from tests.conftest import scale_dir
