@@ -163,9 +163,10 @@ def sales_window_totals(sales: DataFrame, size: str = "2 seconds", slide: str |
                         delay: str = "0 seconds") -> DataFrame:
     """Per month, tumbling (or sliding) windows on ``arrival_ts``, emitted once closed.
 
-    The watermark trails the latest arrival of any row, counted or not, by
-    ``delay``; a window is written when the watermark passes its end and its
-    state is then dropped.
+    The watermark trails the latest counted sale's arrival by ``delay`` (the
+    optimizer applies the month and profit filter before the watermark); a
+    window is written when the watermark passes its end and its state is then
+    dropped.
     """
     counted = (sales.withWatermark("arrival_ts", delay)
                .filter(F.col("month").isNotNull() & F.col("profit").isNotNull()))
@@ -181,7 +182,7 @@ def sales_session_totals(sales: DataFrame, gap: str = "1 second",
                          delay: str = "0 seconds") -> DataFrame:
     """Per month, processing-time sessions that close after ``gap`` without a sale.
 
-    Every arrival, counted or not, moves the watermark.
+    The watermark trails the latest counted sale's arrival by ``delay``.
     """
     counted = (sales.withWatermark("arrival_ts", delay)
                .filter(F.col("month").isNotNull() & F.col("profit").isNotNull()))
