@@ -93,3 +93,26 @@ def test_outputs_render_job_rows(spark, tmp_path):
     names = spark.createDataFrame([("Noman", 12)], "line string, line_count long")
     outputs.write_name_counts(names, str(tmp_path / "names"))
     assert spark.read.text(str(tmp_path / "names")).first()[0] == "Noman 12"
+
+
+def test_job_writers_round_trip(spark, tmp_path):
+    from streamfold.plans import numbers, outputs, people, trades
+    from tests.conftest import scale_dir
+
+    tables = scale_dir("sf0.001")
+    joined = people.people_places_full_join(spark, tables)
+    outputs.write_joined_rows(joined, str(tmp_path / "joined"))
+    lines = spark.read.text(str(tmp_path / "joined")).collect()
+    expected = sorted("|".join("NULL" if v is None else str(v) for v in r) for r in joined.collect())
+    assert sorted(r[0] for r in lines) == expected
+
+    routed = numbers.numbers_parity_split(spark, tables)
+    outputs.write_parity_routes(routed, str(tmp_path / "routes"))
+    back = spark.read.text(str(tmp_path / "routes"))
+    assert back.count() == routed.count()
+    assert sorted(r["route"] for r in back.select("route").distinct().collect()) == ["even", "odd"]
+
+    report = trades.trade_change_report_lines(spark, tables)
+    outputs.write_lines(report, str(tmp_path / "report"))
+    assert sorted(r[0] for r in spark.read.text(str(tmp_path / "report")).collect()) == \
+        sorted(r["line"] for r in report.collect())

@@ -306,3 +306,13 @@ def test_trade_alerts_survive_a_failure_inside_a_batch(spark, tmp_path):
     batch_dir = _table(spark, str(tmp_path / "b"), "trade_prints", rows, jobs.TRADES_SCHEMA)
     expected = _rows(trades.trade_large_change_alerts(spark, batch_dir, rows_per_bucket=2))
     assert _rows(jobs.read_alerts(spark, os.path.join(root, "out"))) == expected
+
+
+def test_reading_rejects_stream_matches_batch(spark, tmp_path):
+    rows = _readings() + [(1000, T0, "7"), (1001, T0, "7,1.5"), (1002, T0, "")]
+    deliveries = [rows[:10], rows[10:]]
+    _, _, out = _replay(spark, str(tmp_path / "rej"), deliveries, jobs.READINGS_SCHEMA,
+                        lambda src, ckpt, sink: jobs.start_reading_rejects(
+                            spark, src, ckpt, sink, available_now=True))
+    batch_dir = _table(spark, str(tmp_path / "b"), "reading_lines", rows, jobs.READINGS_SCHEMA)
+    assert _rows(spark.read.parquet(out)) == _rows(readings.reading_lines_rejects(spark, batch_dir))
