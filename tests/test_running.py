@@ -116,3 +116,15 @@ def test_far_out_order_values_do_not_collapse_buckets(spark):
     assert max(r["count"] for r in sizes) < 2000
     assert out.agg(F.max("s")).first()[0] == sum(range(4000))
     assert [r["s"] for r in out.orderBy("seq").limit(3).collect()] == [0, 1, 3]
+
+
+def test_bucket_plan_balances_uneven_order_values(spark):
+    from streamfold.operators.running import add_buckets, plan_buckets
+
+    # Quadratic spacing: equal-width ranges would put a third of the rows in the first one.
+    df = spark.range(0, 4000).selectExpr("id * id AS seq")
+    plan = plan_buckets(df, "seq", 500)
+    sizes = [r["count"] for r in add_buckets(df.selectExpr("CAST(seq AS DOUBLE) AS x"), "x", plan)
+             .groupBy("__bucket").count().collect()]
+    assert plan.buckets >= 8 and sum(sizes) == 4000
+    assert max(sizes) <= 2 * 500
