@@ -268,6 +268,28 @@ def read_open_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
             .select("key", "pending_count", "pending_sum", "first_seq"))
 
 
+# --- parity side outputs ----------------------------------------------------
+
+NUMBERS_SCHEMA = "seq BIGINT, n INT"
+
+
+def start_parity_routes(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Every non-null number as a text line under ``route=even`` or ``route=odd``.
+
+    One query writes both routes in one pass (a file sink partitioned by
+    route), exactly once; the main output is not written.
+    """
+    numbers = stream_parquet(spark, source, NUMBERS_SCHEMA).filter(F.col("n").isNotNull())
+    routed = numbers.select(F.when(F.col("n") % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
+                            .alias("route"), F.col("n").cast("string").alias("value"))
+    writer = (routed.writeStream.format("text").outputMode("append").partitionBy("route")
+              .option("checkpointLocation", checkpoint).option("path", sink))
+    writer = (writer.trigger(availableNow=True) if available_now
+              else writer.trigger(processingTime="1 second"))
+    return writer.start()
+
+
 # --- running line counts of the names feed ---------------------------------
 
 NAMES_SCHEMA = "line_no BIGINT, line STRING"

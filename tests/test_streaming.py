@@ -316,3 +316,16 @@ def test_reading_rejects_stream_matches_batch(spark, tmp_path):
                             spark, src, ckpt, sink, available_now=True))
     batch_dir = _table(spark, str(tmp_path / "b"), "reading_lines", rows, jobs.READINGS_SCHEMA)
     assert _rows(spark.read.parquet(out)) == _rows(readings.reading_lines_rejects(spark, batch_dir))
+
+
+def test_parity_routes_stream_writes_both_sides_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    rows = [(i, n) for i, n in enumerate([0, -3, 4, 4, None, -2147483648, 2147483647, 7])]
+    deliveries = [rows[:3], rows[3:]]
+    _, _, out = _replay(spark, str(tmp_path / "p"), deliveries, jobs.NUMBERS_SCHEMA,
+                        lambda src, ckpt, sink: jobs.start_parity_routes(
+                            spark, src, ckpt, sink, available_now=True))
+    got = spark.read.text(out).select("route", F.col("value").cast("int").alias("n")).collect()
+    assert sorted((r["route"], r["n"]) for r in got) == sorted(
+        ("even" if n % 2 == 0 else "odd", n) for _, n in rows if n is not None)
