@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streamfold.functions.json import post_fields
 from streamfold.functions.parsing import parse_key_value
 from streamfold.functions.text import has_prefix, space_tokens
 from streamfold.operators.lateness import is_late, prior_high, window_start_micros
@@ -26,8 +27,8 @@ from streamfold.operators.running import DEFAULT_ROWS_PER_BUCKET
 from streamfold.plans.trades import valid_trades
 from streamfold.sources.streams import stream_parquet
 from streamfold.streaming import processors as P
-from streamfold.streaming.versioned import (latest_version, read_version, version_path,
-                                            write_version)
+from streamfold.streaming.versioned import (latest_version, read_all_versions, read_version,
+                                            version_path, write_version)
 
 SALES_SCHEMA = ("seq BIGINT, arrival_ts TIMESTAMP, sale_date STRING, month STRING, "
                 "category STRING, product STRING, profit INT")
@@ -268,6 +269,40 @@ def read_open_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
             .select("key", "pending_count", "pending_sum", "first_seq"))
 
 
+# --- JSON posts: English texts and quarantine --------------------------------
+
+POSTS_SCHEMA = "post_id BIGINT, received_ts TIMESTAMP, payload STRING"
+
+
+def start_english_posts(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                        lang: str = "en", available_now: bool = False) -> StreamingQuery:
+    """Write (post_id, text, 1) for English posts and quarantine invalid payloads.
+
+    Each micro-batch is parsed once; both tables are written under its batch
+    id (``sink/texts`` and ``sink/rejects``), so a replayed batch rewrites the
+    same files and every row lands exactly once.
+    """
+    posts = stream_parquet(spark, source, POSTS_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.select("post_id", "received_ts", "payload",
+                              post_fields("payload").alias("f")).persist()
+        try:
+            texts = (parsed.filter(F.col("f.valid") & (F.col("f.lang") == F.lit(lang))
+                                   & F.col("f.has_text"))
+                     .select("post_id", F.col("f.text").alias("text"), F.lit(1).alias("n")))
+            rejects = parsed.filter(~F.col("f.valid")).select("post_id", "received_ts", "payload")
+            write_version(texts, sink, "texts", batch_id)
+            write_version(rejects, sink, "rejects", batch_id)
+        finally:
+            parsed.unpersist()
+
+    writer = posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = (writer.trigger(availableNow=True) if available_now
+              else writer.trigger(processingTime="1 second"))
+    return writer.start()
+
+
 # --- parity side outputs ----------------------------------------------------
 
 NUMBERS_SCHEMA = "seq BIGINT, n INT"
@@ -545,6 +580,11 @@ def start_trade_windows(spark: SparkSession, source: str, checkpoint: str, job:
     return writer.start()
 
 
+def read_english_posts(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame]:
+    """The English texts and the quarantined posts written so far."""
+    return read_all_versions(spark, sink, "texts"), read_all_versions(spark, sink, "rejects")
+
+
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     """Every alert written so far, each once."""
     cols = [c.split(" ")[0] for c in ALERT_SCHEMA.split(", ")]

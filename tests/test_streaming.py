@@ -329,3 +329,22 @@ def test_parity_routes_stream_writes_both_sides_once(spark, tmp_path):
     got = spark.read.text(out).select("route", F.col("value").cast("int").alias("n")).collect()
     assert sorted((r["route"], r["n"]) for r in got) == sorted(
         ("even" if n % 2 == 0 else "odd", n) for _, n in rows if n is not None)
+
+
+def test_english_posts_stream_with_quarantine(spark, tmp_path):
+    from streamfold.plans import posts
+
+    # Made-up post payloads, including truncated and non-object ones.
+    payloads = ['{"text": "hi there", "user": {"lang": "en"}}', '{"text": null, "user": {"lang": "en"}}',
+                '{"text": "hola", "user": {"lang": "es"}}', '{"text": "cut', '[1, 2]',
+                '{"delete": {"id": 3}}', '{"text": "again", "user": {"lang": "en"}} x',
+                '{"text": "hi there", "user": {"lang": "en"}}']
+    rows = [(i, T0 + dt.timedelta(seconds=i), p) for i, p in enumerate(payloads)]
+    deliveries = [rows[:4], rows[4:]]
+    _, _, out = _replay(spark, str(tmp_path / "posts"), deliveries, jobs.POSTS_SCHEMA,
+                        lambda src, ckpt, sink: jobs.start_english_posts(
+                            spark, src, ckpt, sink, available_now=True))
+    texts, rejects = jobs.read_english_posts(spark, out)
+    batch_dir = _table(spark, str(tmp_path / "b"), "post_feed", rows, jobs.POSTS_SCHEMA)
+    assert _rows(texts) == _rows(posts.english_post_texts(spark, batch_dir))
+    assert _rows(rejects) == _rows(posts.post_feed_rejects(spark, batch_dir))
