@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
         up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"),
                                                          F.col("low").alias("b"))
-        up = materialize(up.union(links.where("a = b")).distinct(), "links")
+        up = up.union(links.where("a = b")).distinct()
         least = up.groupBy("a").agg(F.min("b").alias("low"))
         down = up.join(least, "a")
         links = materialize(

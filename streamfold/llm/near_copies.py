@@ -3,9 +3,10 @@
 Sets of shingles with the Jaccard distance form a metric space, and the join
 divides it into regions around pivots.
 
-- The first pivots are single shingles. Ordered from rare to common, a set's
-  nearest pivot is its first shingle. Sets closer than the threshold share one of
-  their first few shingles, so a set visits the regions of those only.
+- The first pivots are single shingles. A set belongs to the region of the one with
+  the lowest code, which near copies mostly share. Ordered from rare to common, sets
+  closer than the threshold share one of their first few shingles, so a set visits
+  only the regions of sets with which it shares one of those.
 - Inside a region, sets are ordered by their distance to one member. By the
   triangle inequality, a linked set lies within a narrow window of that order. A
   region that is too large for one task is cut into rings of that distance, and
@@ -116,7 +117,6 @@ def _region_links(members: pa.Table, percent: int) -> pa.Table:
 
 def _join_regions(members: DataFrame, percent: int, region_rows: int) -> DataFrame:
     """Links within every region of (region, id, n, root, codes)."""
-    members = materialize(members, "regions")
     sizes = members.groupBy("region").agg(F.count("*").alias("rows"), F.min("id").alias("pivot"))
     sizes = sizes.where(F.col("rows") > 1)
     large = sizes.where(F.col("rows") > region_rows)
@@ -191,23 +191,23 @@ def group_near_copies(docs: DataFrame, key: str, text: str = "text", shingle: in
                 digits = answered(codes, row["counts"], bits, 4)
                 n = np.diff(first)
                 common = np.diff(np.concatenate([[0], np.cumsum(digits > 1)])[first])
-                kept, heads = [None] * len(n), [None] * len(n)
+                kept, heads, home = [None] * len(n), [None] * len(n), [None] * len(n)
                 for i in np.flatnonzero((common >= _needed(n, percent)) & (n > 0)):
                     own, rank = codes[first[i]:first[i + 1]], digits[first[i]:first[i + 1]]
                     own = own[np.argsort(rank, kind="stable")][n[i] - common[i]:]
-                    kept[i] = own.tobytes()
+                    kept[i], home[i] = own.tobytes(), int(own.view(np.int64).min())
                     heads[i] = own[:common[i] - _needed(n[i], percent) + 1].view(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "id": pa.array((row["chunk"] << 17) + np.arange(len(n)), pa.int64()),
                     "key": table["key"].combine_chunks(), "n": pa.array(n, pa.int64()),
                     "unique": pa.array(n - common, pa.int64()),
-                    "codes": pa.array(kept, pa.binary()),
+                    "codes": pa.array(kept, pa.binary()), "home": pa.array(home, pa.int64()),
                     "heads": pa.array(heads, pa.list_(pa.int64()))})
 
     found = materialize(chunks.join(counts, "chunk", "left").mapInArrow(sets, StructType([
         StructField("id", LongType()),
         StructField("key", docs.schema[key].dataType),
-        *StructType.fromDDL("n long, unique long, codes binary, heads array<long>").fields])), "sets")
+        *StructType.fromDDL("n long, unique long, codes binary, home long, heads array<long>").fields])), "sets")
 
     # Equal sets are one member. A set with a shingle of its own has no equal.
     members = found.where("codes IS NOT NULL")
@@ -217,34 +217,37 @@ def group_near_copies(docs: DataFrame, key: str, text: str = "text", shingle: in
         F.col("id").alias("a"), "b")
     links = materialize(links, "equal-sets")
     members = members.join(links.where("a = b").select(F.col("a").alias("id")), "id", "left_semi")
-    members = materialize(members.select("id", "n", "codes", "heads",
-                                         F.col("heads")[0].alias("home")), "members")
+    members = materialize(members.select("id", "n", "codes", "heads", "home"), "members")
 
     # Each set joins its own region first.
     links = materialize(links.union(_join_regions(
         members.select(F.col("home").alias("region"), "id", "n", F.col("id").alias("root"), "codes"),
         percent, region_rows)), "region-links")
     roots = materialize(connected_components(links), "roots").withColumnRenamed("node", "id")
-    members = members.join(roots, "id")
-
-    # Then sets visit the regions of the other shingles they may share with linked sets.
-    sizes = members.groupBy("home").agg(F.count("*").alias("rows"))
-    groups = members.select(F.explode("heads").alias("head"), "home", "root", "n").groupBy(
-        "head", "home", "root").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    lone = groups.groupBy("head").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-    groups = materialize(groups.join(lone.select("head"), "head").join(sizes, "home"), "heads")
-    host = groups.select("head", *(F.col(c).alias(f"host_{c}") for c in ("home", "root", "low",
-                                                                         "high", "rows")))
-    visits = materialize(groups.join(host, "head").where(
-        (F.col("root") != F.col("host_root")) & (F.col("home") != F.col("host_home"))
+    placed = materialize(members.select("id", "n", "heads", "home").join(roots, "id"), "placed")
+
+    # Then sets visit the regions of sets that they may be linked with: those of another
+    # group that share one of the first shingles. Of two regions, the smaller one travels.
+    sizes = placed.groupBy("home").agg(F.count("*").alias("rows"))
+    heads = placed.select(F.explode("heads").alias("head"), "home", "root", "n").join(sizes, "home")
+    span = [F.min("n").alias("low"), F.max("n").alias("high"), F.min("rows").alias("rows")]
+    groups = materialize(heads.groupBy("head", "home", "root").agg(*span), "heads")
+    hosts = groups.groupBy("head", "home").agg(
+        F.min("low").alias("host_low"), F.max("high").alias("host_high"), F.min("rows").alias("host_rows"),
+        F.min("root").alias("first_root"), F.max("root").alias("last_root")
+    ).withColumnRenamed("home", "region")
+    visits = groups.join(hosts, "head").where(
+        ((F.col("first_root") != F.col("root")) | (F.col("last_root") != F.col("root")))
         & (100 * F.col("high") >= percent * F.col("host_low"))
         & (100 * F.col("host_high") >= percent * F.col("low"))
-        & (F.struct("rows", "home") < F.struct("host_rows", "host_home"))
-    ).select("home", "root", F.col("host_home").alias("region")).distinct(), "visits")
-    hosts = members.join(visits.select(F.col("region").alias("home")).distinct(), "home").select(
-        F.col("home").alias("region"), "id", "n", "root", "codes")
-    guests = members.join(visits, ["home", "root"]).select("region", "id", "n", "root", "codes")
-    links = roots.select("id", "root").union(_join_regions(hosts.union(guests), percent, region_rows))
+        & (F.struct("rows", "home") < F.struct("host_rows", "region")))
+    visits = materialize(visits.select("home", "root", "region").distinct(), "visits")
+    places = placed.join(visits, ["home", "root"]).select("id", "root", "region").union(
+        placed.join(visits.select(F.col("region").alias("home")).distinct(), "home").select(
+            "id", "root", "home"))
+    guests = members.select("id", "n", "codes").join(places, "id").select(
+        "region", "id", "n", "root", "codes")
+    links = roots.select("id", "root").union(_join_regions(guests, percent, region_rows))
     roots = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "id")
 
     rows = found.select("id", "key", "n").join(roots, "id", "left").withColumn(
