@@ -50,6 +50,11 @@ def _scalar_text(value) -> str:
     return str(value)
 
 
+def _whole(text: str | None) -> str | None:
+    """Text with each half of a cut surrogate pair replaced, since it has no UTF-8 form."""
+    return text and text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def post_fields_row(payload: str | None) -> tuple:
     """(valid, lang, has_text, text_is_string, text) for one payload."""
     if payload is None:
@@ -63,12 +68,12 @@ def post_fields_row(payload: str | None) -> tuple:
         return (False, None, False, False, None)
     user = doc.get("user")
     lang = user.get("lang") if isinstance(user, dict) else None
-    lang = lang if isinstance(lang, str) and not isinstance(lang, _Number) else None
+    lang = _whole(lang) if isinstance(lang, str) and not isinstance(lang, _Number) else None
     if "text" not in doc:
         return (True, lang, False, False, None)
     text = doc["text"]
     is_string = isinstance(text, str) and not isinstance(text, _Number)
-    return (True, lang, True, is_string, text if is_string else _scalar_text(text))
+    return (True, lang, True, is_string, _whole(text if is_string else _scalar_text(text)))
 
 
 @F.pandas_udf(POST_FIELDS)

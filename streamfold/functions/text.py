@@ -19,7 +19,7 @@ def space_tokens(text: Column | str) -> Column:
     A null value gives null (no tokens once exploded).
     """
     t = _c(text)
-    stripped = F.regexp_replace(t, " +$", "")
+    stripped = F.rtrim(t, F.lit(" "))
     return (F.when((F.length(t) > 0) & (F.length(stripped) == 0),
                    F.array().cast("array<string>"))
              .otherwise(F.split(stripped, " ", -1)))

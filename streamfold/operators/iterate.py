@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +12,22 @@ from streamfold.session import checkpoint_root
 
 
 def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame],
-                  finished: Callable[[DataFrame], Column], max_iterations: int = 1000,
+                  finished: Callable[[DataFrame], Column], max_iterations: int | None = None,
                   checkpoint_every: int = 10, steps_col: str = "steps") -> DataFrame:
     """Apply ``step`` to unfinished rows until ``finished`` holds for all.
 
     Each row leaves with the number of steps it took (0 if it started
-    finished). Work shrinks as rows finish. Lineage is cut with reliable
+    finished). A row for which ``finished`` is null goes on. Work shrinks as rows finish. Lineage is cut with reliable
     checkpoints in the session's checkpoint folder every ``checkpoint_every``
     rounds, so long loops neither grow the plan without bound nor depend on
-    lost executors. Rows still unfinished after ``max_iterations`` raise an
-    error rather than loop forever.
+    lost executors. There is no limit on the rounds unless the caller sets
+    ``max_iterations``; rows still unfinished after it raise an error.
     """
     checkpoint_root(df.sparkSession)
     current = df.withColumn(steps_col, F.lit(0).cast("int"))
     done_parts = []
-    for i in range(max_iterations + 1):
-        flag = finished(current)
+    for i in count():
+        flag = F.coalesce(finished(current), F.lit(False))
         done_parts.append(current.filter(flag))
         current = current.filter(~flag)
         if i % checkpoint_every == checkpoint_every - 1:

@@ -55,8 +55,9 @@ def load_message_log(spark: SparkSession, tables_dir: str, table_path: str) -> D
     try:
         present = spark.read.parquet(table_path).select(*RECORD_KEY)
         incoming = incoming.join(present, RECORD_KEY, "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # only a missing table is empty
+            raise
     incoming.write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path)
 

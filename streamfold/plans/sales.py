@@ -8,7 +8,7 @@ those with a month and a profit; sales sent twice count twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.functions.parsing import parse_day_first_date
@@ -43,6 +43,52 @@ def category_month_profit_table(spark: SparkSession, tables_dir: str,
             .orderBy(F.col("profit_sum").asc_nulls_first(), F.col("month").asc_nulls_first()))
 
 
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+          "October", "November", "December"]
+
+
+def sales_month_top_products(spark: SparkSession, tables_dir: str, places: int = 10) -> DataFrame:
+    """The most profitable products of every month, with their rank in the month before.
+
+    Month names count in any case and products without the spaces around them. All
+    products are ranked by profit, ties by name; sales with no known month, product or
+    profit are skipped.
+    """
+    number = F.array_position(F.array(*map(F.lit, MONTHS)), F.initcap("month"))
+    totals = (read_table(spark, tables_dir, SALES)
+              .select(number.alias("number"), F.trim("product").alias("product"), "profit")
+              .filter("number > 0 AND product IS NOT NULL AND profit IS NOT NULL")
+              .groupBy("number", "product")
+              .agg(F.sum("profit").cast("long").alias("profit_sum"),
+                   F.count(F.lit(1)).alias("sale_count")))
+    by_profit = Window.partitionBy("number").orderBy(F.desc("profit_sum"), "product")
+    ranked = totals.withColumn("rank", F.row_number().over(by_profit))
+    before = ranked.select((F.col("number") % 12 + 1).alias("number"), "product",
+                           F.col("rank").alias("previous_rank"))
+    return ranked.filter(F.col("rank") <= places).join(before, ["number", "product"], "left").select(
+        F.element_at(F.array(*map(F.lit, MONTHS)), F.col("number").cast("int")).alias("month"),
+        "rank", "product", "profit_sum", "sale_count", "previous_rank")
+
+
+SALES_MONTH_TOP_PRODUCTS_SQL = """
+WITH totals AS (
+  SELECT month(strptime(lower(month), '%B')) AS number, trim(product, ' ') AS product,
+         CAST(SUM(profit) AS BIGINT) AS profit_sum, COUNT(*) AS sale_count
+  FROM sale_records
+  WHERE lower(month) IN ('january', 'february', 'march', 'april', 'may', 'june', 'july', 'august',
+                         'september', 'october', 'november', 'december')
+    AND product IS NOT NULL AND profit IS NOT NULL
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY number ORDER BY profit_sum DESC, product) AS INT) AS rank
+  FROM totals)
+SELECT monthname(make_date(2000, r.number, 1)) AS month, r.rank, r.product, r.profit_sum, r.sale_count,
+       p.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked p ON p.product = r.product AND p.number % 12 + 1 = r.number
+WHERE r.rank <= 10
+"""
+
+
 CATEGORY_MONTH_PROFIT_SQL = """
 SELECT month, SUM(profit) AS sum1
 FROM sale_records

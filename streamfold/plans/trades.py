@@ -229,3 +229,26 @@ SELECT symbol, to_timestamp(start_us / 1000000.0) AS window_start,
 FROM p WHERE prev_max_price IS NOT NULL AND prev_max_price <> 0
   AND abs(100.0 * (max_price - prev_max_price) / prev_max_price) > 5
 """
+
+
+def trade_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and UTC day: open, high, low and close price, volume, volume-weighted
+    average price, and change from the symbol's previous close in percent.
+
+    Valid trades with a finite positive price and a positive volume count, late ones too.
+    Of trades in the same second, the lowest trade id opens and the highest closes.
+    """
+    place = F.struct("event_ts", "trade_id")
+    bars = (trade_prints_typed(spark, tables_dir)
+            .filter((F.col("price") > 0) & (F.col("price") < float("inf")) & (F.col("volume") > 0))
+            .groupBy("symbol", F.to_date("event_ts").alias("trade_day"))
+            .agg(F.min_by("price", place).alias("open_price"), F.max("price").alias("high_price"),
+                 F.min("price").alias("low_price"), F.max_by("price", place).alias("close_price"),
+                 F.count(F.lit(1)).alias("trade_count"),
+                 F.sum(F.col("volume").cast("long")).alias("volume_sum"),
+                 F.sum(F.col("price") * F.col("volume")).alias("turnover")))
+    previous = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("trade_day"))
+    return bars.select(
+        "symbol", "trade_day", "open_price", "high_price", "low_price", "close_price",
+        "trade_count", "volume_sum", (F.col("turnover") / F.col("volume_sum")).alias("average_price"),
+        F.coalesce(100 * (F.col("close_price") - previous) / previous, F.lit(0.0)).alias("change_pct"))

@@ -15,6 +15,8 @@ which also sets the checkpoint cadence.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -123,24 +125,37 @@ def start_month_state_upsert(spark: SparkSession, source: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a table of each month's running state, upserting changed months.
 
-    Each micro-batch replaces the rows of the months it touched and writes
-    the table as a new version named by the batch id.
+    Each micro-batch is summed per month, merged with the table and written as a
+    new version named by the batch id. Sales count in any order of arrival. The ids
+    of counted sales are stored, one version per batch, so a sale that is delivered
+    again changes nothing; only stored ids within the batch's own range are read.
     """
-    use_rocksdb_state(spark)
     sales = stream_parquet(spark, source, SALES_SCHEMA, max_files_per_trigger)
-    rows = month_running_rows(sales)
+    counted = sales.filter(F.col("month").isNotNull() & F.col("profit").isNotNull()).select(
+        "seq", "month", "profit")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = (batch.groupBy("month")
-                  .agg(F.max(F.struct("seq", "sale_count", "profit_sum", "profit_min",
-                                      "profit_max")).alias("s"))
-                  .select("month", "s.sale_count", "s.profit_sum", "s.profit_min",
-                          "s.profit_max", F.col("s.seq").alias("last_seq")))
+        fresh = batch.dropDuplicates(["seq"])
+        low, high = fresh.agg(F.min("seq"), F.max("seq")).first()
+        if batch_id and low is not None:
+            seen = spark.read.schema("seq BIGINT, version BIGINT").parquet(
+                os.path.join(table, "counted")).filter(
+                F.col("seq").between(low, high) & (F.col("version") < batch_id))
+            fresh = fresh.join(seen, "seq", "left_anti")
+        write_version(fresh.select("seq"), table, "counted", batch_id)
+        profit = F.col("profit")
+        new = fresh.groupBy("month").agg(
+            F.count(F.lit(1)).alias("sale_count"), F.sum("profit").cast("long").alias("profit_sum"),
+            F.min(profit).alias("profit_min"), F.max(profit).alias("profit_max"),
+            F.max("seq").alias("last_seq"))
         previous = read_version(spark, table, "months", batch_id - 1, MONTH_TABLE_SCHEMA)
-        kept = previous.join(latest.select("month"), "month", "left_anti")
-        write_version(kept.unionByName(latest), table, "months", batch_id)
+        merged = previous.unionByName(new).groupBy("month").agg(
+            F.sum("sale_count").alias("sale_count"), F.sum("profit_sum").alias("profit_sum"),
+            F.min("profit_min").alias("profit_min"), F.max("profit_max").alias("profit_max"),
+            F.max("last_seq").alias("last_seq"))
+        write_version(merged, table, "months", batch_id)
 
-    writer = (rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    writer = (counted.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime="1 second"))
     return writer.start()

@@ -28,6 +28,8 @@ CASES = [
      ["people", "places"]),
     (sales.sales_profit_by_month_category, sales.SALES_PROFIT_BY_MONTH_CATEGORY_SQL,
      ["sale_records"]),
+    (sales.sales_month_top_products, sales.SALES_MONTH_TOP_PRODUCTS_SQL, ["sale_records"]),
+    (numbers.numbers_iterate_to_target, numbers.NUMBERS_ITERATE_TO_TARGET_SQL, ["seed_feed"]),
     (sales.sales_daily_profit, sales.SALES_DAILY_PROFIT_SQL, ["sale_records"]),
     (sales.sales_month_running_state, sales.SALES_MONTH_RUNNING_STATE_SQL, ["sale_records"]),
     (functools.partial(sales.sales_running_sum, rows_per_bucket=SMALL),

@@ -44,7 +44,7 @@ def parse_like_rule(line: str):
     return (key, value, None)
 
 
-texts = st.lists(st.text(alphabet=" ab\tZ", max_size=8), min_size=1, max_size=60)
+texts = st.lists(st.text(alphabet=" ab\tZ\n\r\u2028", max_size=8), min_size=1, max_size=60)
 lines = st.lists(st.one_of(
     st.text(alphabet="0123456789+-, \t\rx.", max_size=12),
     st.builds(lambda a, b: f"{a},{b}", st.integers(-(1 << 64), 1 << 64),

@@ -72,3 +72,35 @@ def test_category_totals_are_ordered_by_total(spark, tmp_path):
     got = [tuple(r) for r in sales.category_month_profit_table(spark, tables).collect()]
     assert got == [("June", 344), ("August", 562), ("July", 859)]
     assert [tuple(r) for r in sales.category_month_profit_sql(spark, tables).collect()] == got
+
+
+def test_daily_bars_of_a_few_trades(spark, tmp_path):
+    from streamfold.plans import trades
+
+    rows = [(2, "AAAA", "02/03/2026", "09:00:00", 10.0, 1), (1, "AAAA", "02/03/2026", "09:00:00", 12.0, 3),
+            (3, "AAAA", "02/03/2026", "10:00:00", 8.0, 4), (4, "AAAA", "04/03/2026", "09:00:00", 10.0, 5),
+            (5, "AAAA", "04/03/2026", "09:30:00", 0.0, 5), (6, "AAAA", "04/03/2026", "09:30:00", 9.0, 0)]
+    spark.createDataFrame(rows, "trade_id long, symbol string, trade_date string, trade_time string, "
+                          "price double, volume int").write.parquet(str(tmp_path / "trade_prints.parquet"))
+    bars = sorted(tuple(r)[2:] for r in trades.trade_daily_bars(spark, str(tmp_path)).collect())
+    assert bars == [(10.0, 10.0, 10.0, 10.0, 1, 5, 10.0, 25.0), (12.0, 12.0, 8.0, 8.0, 3, 8, 9.75, 0.0)]
+
+
+def test_a_post_cut_inside_an_emoji_passes(spark):
+    from streamfold.functions.json import post_fields
+
+    # A made-up payload that ends half of a surrogate pair.
+    payload = '{"text":"cut \\ud83d","user":{"lang":"en"}}'
+    row = spark.createDataFrame([(payload,)], "p string").select(post_fields("p").alias("f")).first().f
+    assert (row.valid, row.lang, row.text) == (True, "en", "cut �")
+
+
+def test_rows_with_a_null_condition_are_iterated_too(spark):
+    from pyspark.sql import functions as F
+
+    from streamfold.operators.iterate import iterate_until
+
+    seeds = spark.createDataFrame([(1,), (None,), (9,)], "v int")
+    out = iterate_until(seeds, lambda df: df.withColumn("v", F.coalesce(F.col("v") + 1, F.lit(8))),
+                        lambda df: F.col("v") >= 9)
+    assert sorted((r.v, r.steps) for r in out.collect()) == [(9, 0), (9, 2), (9, 8)]

@@ -73,6 +73,16 @@ def test_month_state_table_is_upserted(spark, tmp_path):
     assert got == _rows(sales.sales_month_running_state(spark, batch_dir))
 
 
+def test_month_state_counts_sales_in_any_order_of_arrival(spark, tmp_path):
+    table = str(tmp_path / "table")
+    _replay(spark, str(tmp_path / "m"), [SALES[6:], SALES[2:7], SALES[:3]], jobs.SALES_SCHEMA,
+            lambda src, ckpt, sink: jobs.start_month_state_upsert(
+                spark, src, ckpt, table, available_now=True))
+    batch_dir = _table(spark, str(tmp_path / "b"), "sale_records", SALES, jobs.SALES_SCHEMA)
+    assert _rows(jobs.read_month_state(spark, table)) == _rows(
+        sales.sales_month_running_state(spark, batch_dir))
+
+
 def _readings():
     rows, seq = [], 0
     # Keys with 4, 5, 9 and 10 readings, interleaved, plus lines that fail to parse.
