@@ -52,7 +52,7 @@ def count_sentencepiece(texts: list[str], path: str) -> list[int]:
     """
     import sentencepiece
 
-    cache = worker_cache()
+    cache = worker_cache("tokenizers")
     if path not in cache:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         if any("▁" in model.id_to_piece(i).lstrip("▁")
@@ -87,7 +87,7 @@ class WordEncoder:
     @classmethod
     def of(cls, path: str) -> WordEncoder:
         """The encoder that this Python process keeps for a file."""
-        cache = worker_cache()
+        cache = worker_cache("tokenizers")
         if path not in cache:
             cache[path] = cls(path)
         return cache[path]

@@ -19,14 +19,18 @@ import pyarrow.compute as pc
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def worker_cache() -> dict:
-    """A dictionary that lives as long as the Python process.
+def worker_cache(purpose: str) -> dict:
+    """A dictionary that the Python process keeps between tasks.
 
-    Code shipped with a task is rebuilt for every task; what is costly to make
-    (a tokenizer, a table of powers) is kept here between tasks.
+    Code shipped with a task is rebuilt for every task; what is costly to make (a
+    tokenizer, a table of powers) is kept here. A process keeps the data of one purpose
+    only, so a worker that Spark reuses for another operator gives its memory back.
     """
     name = "_streamfold_worker_cache"
-    return sys.modules.setdefault(name, types.ModuleType(name)).__dict__
+    held = sys.modules.setdefault(name, types.ModuleType(name)).__dict__
+    if held.get("purpose") != purpose:
+        held.update(purpose=purpose, data={})
+    return held["data"]
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
@@ -89,7 +93,7 @@ class Words:
 
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2 to the 64."""
-    cache = worker_cache()
+    cache = worker_cache("powers")
     if len(cache.get("powers", ((), ()))[0]) < length:
         base = 0x5851F42D4C957F2D
         tables = []
