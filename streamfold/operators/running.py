@@ -44,6 +44,9 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 # 10 MB) are broadcast; larger ones are joined by shuffle on the bucket.
 BROADCAST_BUCKET_LIMIT = 250_000
 
+# Bucket of the totals that a run continues from; rows without a position are in bucket -1.
+EARLIER_ROWS = -2
+
 _PARTIAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 # How partial results of one bucket fold into the prefix of the next ones.
 _PREFIX = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
@@ -205,7 +208,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       aggs: dict[str, Running], *, bucket_by: str | None = None,
                       inclusive: bool = True,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                      stats_from: DataFrame | None = None) -> DataFrame:
+                      stats_from: DataFrame | None = None,
+                      initial: DataFrame | None = None) -> DataFrame:
     """Add one column per entry of ``aggs`` holding its running value.
 
     ``order`` must give every row of a key a distinct position, and
@@ -219,6 +223,10 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     comes from as ``stats_from``: any superset with the same column gives
     valid buckets, and the summary then reads one column of the raw table
     instead of recomputing ``df``.
+
+    ``initial`` continues earlier rows: one row per key with the columns of
+    ``running_totals``. It joins the prefixes as each key's earliest bucket, so
+    it never meets the raw rows.
     """
     bucket_by = bucket_by or order[0]
     plan = plan_buckets(stats_from if stats_from is not None else df, bucket_by,
@@ -246,6 +254,10 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     # (key, bucket, input split) is shuffled here.
     partial = with_groups.groupBy(*group_cols).agg(
         *[_PARTIAL[aggs[n].kind](f"__in_{i}").alias(f"__part_{i}") for i, n in enumerate(names)])
+    if initial is not None:
+        partial = partial.unionByName(initial.select(
+            *group_exprs, F.lit(EARLIER_ROWS).cast("long").alias("__bucket"),
+            *[F.col(n).alias(f"__part_{i}") for i, n in enumerate(names)]))
     before = (Window.partitionBy(*key_cols) if key_cols else Window).orderBy("__bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = partial.select(
@@ -274,3 +286,15 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
             value = F.coalesce(value, F.lit(0)).cast("long")
         out.append(value.alias(n))
     return joined.select(*out)
+
+
+def running_totals(df: DataFrame, keys: list[str], aggs: dict[str, Running],
+                   initial: DataFrame | None = None) -> DataFrame:
+    """Every key's running values after its last row, on top of ``initial``."""
+    totals = df.groupBy(*keys).agg(
+        *[_PARTIAL[a.kind](F.lit(1) if a.expr is None else a.expr).alias(n)
+          for n, a in aggs.items()])
+    if initial is None:
+        return totals
+    return initial.unionByName(totals).groupBy(*keys).agg(
+        *[_PREFIX[a.kind](n).alias(n) for n, a in aggs.items()])

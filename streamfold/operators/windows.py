@@ -24,39 +24,54 @@ def window_summary(df: DataFrame, keys: list[str], ts: str, size: str,
                       F.col("__w.end").alias("window_end"), *aggs))
 
 
-def assign_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
-                    tie: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``session_start``: the first time of each row's session.
-
-    Within a key, rows sorted by ``ts`` (ties by ``tie``) start a new session
-    when more than ``gap_seconds`` passed since the previous row. Rows exactly
-    one gap apart, or at the same instant, stay together. Both passes use the
-    bucketed running aggregate, so a key with most of the rows still runs in
-    parallel.
+def merge_spans(spans: DataFrame, keys: list[str], gap_seconds: float, aggs: dict[str, Column],
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Join spans of time (``first_ts`` to ``last_ts``) that lie at most a gap apart.
+
+    Spans of a key may overlap. ``aggs`` merge the other columns. Both passes
+    use the bucketed running aggregate, so a key with most of the spans still
+    runs in parallel.
+    """
+    order = ["first_ts", "last_ts", "__tie"]
+    gap_us = int(round(gap_seconds * 1_000_000))
+    spans = spans.withColumn("__tie", F.monotonically_increasing_id())
+    reached = running_aggregate(spans, keys, order, {"__reached": running_max("last_ts")},
+                                inclusive=False, rows_per_bucket=rows_per_bucket,
+                                stats_from=spans)
+    apart = F.unix_micros("first_ts") - F.unix_micros("__reached") > gap_us
+    starts = reached.withColumn(
+        "__start", F.when(F.col("__reached").isNull() | apart, F.col("first_ts")))
+    joined = running_aggregate(starts, keys, order, {"__session": running_max("__start")},
+                               rows_per_bucket=rows_per_bucket, stats_from=spans)
+    return (joined.groupBy(*keys, "__session")
+            .agg(F.max("last_ts").alias("last_ts"), *[e.alias(n) for n, e in aggs.items()])
+            .select(*keys, F.col("__session").alias("first_ts"), "last_ts", *aggs))
+
+
+def gap_cells(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
+              aggs: dict[str, Column]) -> DataFrame:
+    """Reduce rows to one span per key and gap-sized cell of time.
+
+    Rows of one cell always share a session, so only spans need to be compared.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
-    # Both passes take their bucket widths from the input, so the second
-    # pass's summary does not recompute the first.
-    with_prev = running_aggregate(df, keys, [ts, tie], {"__prev_ts": running_max(ts)},
-                                  inclusive=False, rows_per_bucket=rows_per_bucket,
-                                  stats_from=df)
-    starts = with_prev.withColumn(
-        "__start", F.when(F.col("__prev_ts").isNull()
-                          | (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("__prev_ts"))
-                             > F.lit(gap_us)), F.col(ts)))
-    return running_aggregate(starts, keys, [ts, tie],
-                             {"session_start": running_max("__start")},
-                             rows_per_bucket=rows_per_bucket,
-                             stats_from=df).drop("__prev_ts", "__start")
+    cell = F.floor(F.unix_micros(ts) / F.lit(gap_us)) if gap_us else F.unix_micros(ts)
+    return (df.groupBy(*keys, cell.alias("__cell"))
+            .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"),
+                 *[e.alias(n) for n, e in aggs.items()])
+            .drop("__cell"))
 
 
 def count_groups(df: DataFrame, keys: list[str], order: list[str], n: int,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 stats_from: DataFrame | None = None) -> DataFrame:
+                 stats_from: DataFrame | None = None,
+                 initial: DataFrame | None = None) -> DataFrame:
     """Number each key's rows into consecutive groups of ``n`` (from 1).
 
     Adds ``row_no`` (1-based position within the key) and ``group_no``.
+    ``initial`` holds the last ``row_no`` of keys that had rows before.
     """
     numbered = running_aggregate(df, keys, order, {"row_no": running_count()},
-                                 rows_per_bucket=rows_per_bucket, stats_from=stats_from)
+                                 rows_per_bucket=rows_per_bucket, stats_from=stats_from,
+                                 initial=initial)
     return numbered.withColumn("group_no", F.floor((F.col("row_no") - 1) / n).cast("long") + 1)

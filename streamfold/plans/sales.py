@@ -8,14 +8,16 @@ those with a month and a profit; sales sent twice count twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.functions.parsing import parse_day_first_date
-from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, running_aggregate,
+from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, Running, running_aggregate,
                                           running_count, running_max, running_min,
                                           running_sum)
-from streamfold.operators.windows import assign_sessions, window_summary
+from streamfold.operators.windows import gap_cells, merge_spans, window_summary
 from streamfold.sources.tables import read_table, register_table
 
 SALES = "sale_records"
@@ -143,73 +145,87 @@ def sales_month_running_state(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- running jobs: one output row per counted sale ------------------------
 
-def _running(spark, tables_dir, aggs, rows_per_bucket):
-    return running_aggregate(counted_sales(spark, tables_dir), ["month"], ["seq"], aggs,
-                             rows_per_bucket=rows_per_bucket)
+@dataclass(frozen=True)
+class RunningMeasure:
+    """Running aggregates per month and the columns that a job makes of them."""
+
+    aggs: dict[str, Running]
+    columns: list[Column | str]
 
 
-def _first_sale():
-    # Lowest seq first: the month's first counted sale.
-    return running_min(F.struct("seq", "category", "product"))
+def running_measure(name: str, arrival: tuple[str, ...] = ("seq",)) -> RunningMeasure:
+    """One of the running measures of profit per month.
+
+    sum, min, max and reduce carry the category and product of the month's
+    first sale. min_by and max_by give the whole sale with the lowest or
+    highest profit; the earliest wins a tie. ``arrival`` are the columns that
+    say which sale came first, ending in ``seq``.
+    """
+    first = running_min(F.struct(*arrival, "category", "product"))
+    total = running_sum(F.col("profit").cast("long"))
+    carried = ["month", *[F.col(f"__first.{c}").alias(c) for c in ("category", "product")]]
+    sale = ["month", "category", "product", "profit"]
+    best = ["seq", F.col("__best.seq").alias("best_seq"),
+            *[F.col(f"__best.{c}").alias(c) for c in sale]]
+    # Negated positions make the larger struct the earlier sale among equal profits.
+    backwards = [(-F.col(c)).alias(f"neg_{c}") for c in arrival]
+    measures = {
+        "sum": ({"__first": first, "profit_sum": total}, ["seq", *carried, "profit_sum"]),
+        "min": ({"__first": first, "profit_min": running_min("profit")},
+                ["seq", *carried, "profit_min"]),
+        "max": ({"__first": first, "profit_max": running_max("profit")},
+                ["seq", *carried, "profit_max"]),
+        "min_by": ({"__best": running_min(F.struct("profit", *arrival, *sale[:3]))}, best),
+        "max_by": ({"__best": running_max(F.struct("profit", *backwards, "seq", *sale[:3]))}, best),
+        "average": ({"__sum": total, "__n": running_count()},
+                    ["seq", "month",
+                     (F.col("__sum").cast("double") / F.col("__n")).alias("avg_profit")]),
+        "reduce": ({"__first": first, "profit_sum": total, "sale_count": running_count()},
+                   ["seq", *carried, "profit_sum", "sale_count"]),
+    }
+    return RunningMeasure(*measures[name])
+
+
+def _running(spark, tables_dir, name, rows_per_bucket):
+    measure = running_measure(name)
+    return running_aggregate(counted_sales(spark, tables_dir), ["month"], ["seq"], measure.aggs,
+                             rows_per_bucket=rows_per_bucket).select(*measure.columns)
 
 
 def sales_running_sum(spark: SparkSession, tables_dir: str,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running profit sum per month, carrying the month's first sale's fields."""
-    out = _running(spark, tables_dir, {"__first": _first_sale(),
-                                       "profit_sum": running_sum(F.col("profit").cast("long"))},
-                   rows_per_bucket)
-    return out.select("seq", "month", F.col("__first.category").alias("category"),
-                      F.col("__first.product").alias("product"), "profit_sum")
+    return _running(spark, tables_dir, "sum", rows_per_bucket)
 
 
 def sales_running_min(spark: SparkSession, tables_dir: str,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running minimum profit per month, carrying the first sale's fields."""
-    out = _running(spark, tables_dir, {"__first": _first_sale(),
-                                       "profit_min": running_min("profit")}, rows_per_bucket)
-    return out.select("seq", "month", F.col("__first.category").alias("category"),
-                      F.col("__first.product").alias("product"), "profit_min")
+    return _running(spark, tables_dir, "min", rows_per_bucket)
 
 
 def sales_running_max(spark: SparkSession, tables_dir: str,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running maximum profit per month, carrying the first sale's fields."""
-    out = _running(spark, tables_dir, {"__first": _first_sale(),
-                                       "profit_max": running_max("profit")}, rows_per_bucket)
-    return out.select("seq", "month", F.col("__first.category").alias("category"),
-                      F.col("__first.product").alias("product"), "profit_max")
+    return _running(spark, tables_dir, "max", rows_per_bucket)
 
 
 def sales_running_min_by(spark: SparkSession, tables_dir: str,
                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The whole sale with the lowest profit so far; the earliest wins a tie."""
-    best = running_min(F.struct("profit", "seq", "month", "category", "product"))
-    out = _running(spark, tables_dir, {"__best": best}, rows_per_bucket)
-    return out.select("seq", F.col("__best.seq").alias("best_seq"),
-                      *[F.col(f"__best.{c}").alias(c)
-                        for c in ("month", "category", "product", "profit")])
+    return _running(spark, tables_dir, "min_by", rows_per_bucket)
 
 
 def sales_running_max_by(spark: SparkSession, tables_dir: str,
                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The whole sale with the highest profit so far; the earliest wins a tie."""
-    # Negating seq makes the larger struct the earlier sale among equal profits.
-    best = running_max(F.struct("profit", (-F.col("seq")).alias("neg_seq"), "seq",
-                                "month", "category", "product"))
-    out = _running(spark, tables_dir, {"__best": best}, rows_per_bucket)
-    return out.select("seq", F.col("__best.seq").alias("best_seq"),
-                      *[F.col(f"__best.{c}").alias(c)
-                        for c in ("month", "category", "product", "profit")])
+    return _running(spark, tables_dir, "max_by", rows_per_bucket)
 
 
 def sales_running_average(spark: SparkSession, tables_dir: str,
                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running mean profit per month: exact 64-bit sum over count, unrounded."""
-    out = _running(spark, tables_dir, {"__sum": running_sum(F.col("profit").cast("long")),
-                                       "__n": running_count()}, rows_per_bucket)
-    return out.select("seq", "month",
-                      (F.col("__sum").cast("double") / F.col("__n")).alias("avg_profit"))
+    return _running(spark, tables_dir, "average", rows_per_bucket)
 
 
 def sales_running_reduce(spark: SparkSession, tables_dir: str,
@@ -220,37 +236,56 @@ def sales_running_reduce(spark: SparkSession, tables_dir: str,
     fields of the month's first sale, so each row carries that sale's
     category and product, the running profit sum and the running count.
     """
-    out = _running(spark, tables_dir, {"__first": _first_sale(),
-                                       "profit_sum": running_sum(F.col("profit").cast("long")),
-                                       "sale_count": running_count()}, rows_per_bucket)
-    return out.select("seq", "month", F.col("__first.category").alias("category"),
-                      F.col("__first.product").alias("product"), "profit_sum", "sale_count")
+    return _running(spark, tables_dir, "reduce", rows_per_bucket)
+
+
+def every_nth_sale(reduced: DataFrame, n: int) -> DataFrame:
+    """The month's summary at every n-th counted sale, from rows of the reduce measure."""
+    return reduced.filter(F.col("sale_count") % n == 0).select(
+        "month", "sale_count", "category", "product", "profit_sum")
 
 
 def sales_count_trigger_totals(spark: SparkSession, tables_dir: str, n: int = 5,
                                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Cumulative month summary at every n-th counted sale; never resets."""
-    out = _running(spark, tables_dir, {"__first": _first_sale(),
-                                       "sale_count": running_count(),
-                                       "profit_sum": running_sum(F.col("profit").cast("long"))},
-                   rows_per_bucket)
-    return (out.filter(F.col("sale_count") % n == 0)
-            .select("month", "sale_count", F.col("__first.category").alias("category"),
-                    F.col("__first.product").alias("product"), "profit_sum"))
+    return every_nth_sale(_running(spark, tables_dir, "reduce", rows_per_bucket), n)
 
 
 # --- processing-time windows ----------------------------------------------
 
-def _window_aggs():
-    return {"__first": F.min(F.struct("seq", "category", "product")),
-            "profit_sum": F.sum("profit").cast("long"),
+def window_aggs() -> dict[str, Column]:
+    """What a window or session reports of its sales, in a form that can be merged."""
+    return {"first": F.min(F.struct("seq", "category", "product")),
+            "profit_sum": F.sum(F.col("profit").cast("long")),
             "sale_count": F.count(F.lit(1))}
 
 
-def _flatten_window(df: DataFrame, start: str, end: str) -> DataFrame:
-    return df.select("month", F.col(start).alias(start), F.col(end).alias(end),
-                     F.col("__first.category").alias("category"),
-                     F.col("__first.product").alias("product"), "profit_sum", "sale_count")
+def merge_aggs() -> dict[str, Column]:
+    return {"first": F.min("first"), "profit_sum": F.sum("profit_sum"),
+            "sale_count": F.sum("sale_count")}
+
+
+def window_columns(kind: str = "window") -> list[Column | str]:
+    """The columns of a finished window (or session)."""
+    return ["month", f"{kind}_start", f"{kind}_end", F.col("first.category").alias("category"),
+            F.col("first.product").alias("product"), "profit_sum", "sale_count"]
+
+
+def session_spans(sales: DataFrame, gap_seconds: float, rows_per_bucket: int,
+                  open_spans: DataFrame | None = None) -> DataFrame:
+    """Sessions per month as spans of time, continuing ``open_spans``."""
+    spans = gap_cells(sales, ["month"], "arrival_ts", gap_seconds, window_aggs())
+    if open_spans is not None:
+        spans = open_spans.unionByName(spans)
+    return merge_spans(spans, ["month"], gap_seconds, merge_aggs(), rows_per_bucket)
+
+
+def session_rows(spans: DataFrame, gap_seconds: float) -> DataFrame:
+    """Sessions as reported: the end is the last arrival plus the gap."""
+    gap_us = int(round(gap_seconds * 1_000_000))
+    return spans.select("*", F.col("first_ts").alias("session_start"), F.timestamp_micros(
+        F.unix_micros("last_ts") + F.lit(gap_us)).alias("session_end")).select(
+            *window_columns("session"))
 
 
 def sales_tumbling_window_totals(spark: SparkSession, tables_dir: str,
@@ -261,16 +296,16 @@ def sales_tumbling_window_totals(spark: SparkSession, tables_dir: str,
     its profit sum and count. Windows still open at the end are included.
     """
     out = window_summary(counted_sales(spark, tables_dir), ["month"], "arrival_ts",
-                         size, None, _window_aggs())
-    return _flatten_window(out, "window_start", "window_end")
+                         size, None, window_aggs())
+    return out.select(*window_columns())
 
 
 def sales_sliding_window_totals(spark: SparkSession, tables_dir: str,
                                 size: str = "2 seconds", slide: str = "1 second") -> DataFrame:
     """Per month, windows of ``size`` every ``slide``; each sale is in size/slide."""
     out = window_summary(counted_sales(spark, tables_dir), ["month"], "arrival_ts",
-                         size, slide, _window_aggs())
-    return _flatten_window(out, "window_start", "window_end")
+                         size, slide, window_aggs())
+    return out.select(*window_columns())
 
 
 def sales_session_totals(spark: SparkSession, tables_dir: str, gap_seconds: float = 1.0,
@@ -279,14 +314,8 @@ def sales_session_totals(spark: SparkSession, tables_dir: str, gap_seconds: floa
 
     session_end is the last arrival plus the gap.
     """
-    sessions = assign_sessions(counted_sales(spark, tables_dir), ["month"], "arrival_ts",
-                               gap_seconds, "seq", rows_per_bucket=rows_per_bucket)
-    gap_us = int(round(gap_seconds * 1_000_000))
-    out = (sessions.groupBy("month", "session_start")
-           .agg(F.max("arrival_ts").alias("__last"), *[e.alias(n) for n, e in _window_aggs().items()]))
-    return _flatten_window(
-        out.withColumn("session_end", F.timestamp_micros(F.unix_micros("__last") + F.lit(gap_us))),
-        "session_start", "session_end")
+    spans = session_spans(counted_sales(spark, tables_dir), gap_seconds, rows_per_bucket)
+    return session_rows(spans, gap_seconds)
 
 
 # --- equivalent SQL (DuckDB), for the tests -------------------------------

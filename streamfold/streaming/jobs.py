@@ -1,12 +1,9 @@
 """Checkpointed streaming jobs over feeds that land as files.
 
-Keyed running state (sales per month, reading groups per key, name and word
-counts) runs in ``transformWithStateInPandas`` on the RocksDB state store;
-outputs go to file sinks, which with the checkpoint write every row exactly
-once across stops and restarts. Windowed sales and tick totals use Spark's
-own watermarked aggregation. The trade report and alerts depend on a high
-mark over all symbols, so they run in ``foreachBatch`` with the batch
-operators and small per-batch state tables (see ``versioned``).
+Jobs that keep state run the batch operators on every micro-batch and store what
+the next one continues from (see ``running``, ``windows`` and ``versioned``). All
+output is written under the batch id, so every row appears exactly once across
+stops and restarts. Tick totals use Spark's own watermarked aggregation.
 
 ``available_now=True`` processes what has landed and stops (a bounded
 replay); otherwise the query runs on a one-second processing-time trigger,
@@ -25,12 +22,16 @@ from streamfold.functions.json import post_fields
 from streamfold.functions.parsing import parse_key_value
 from streamfold.functions.text import has_prefix, space_tokens
 from streamfold.operators.lateness import is_late, prior_high, window_start_micros
-from streamfold.operators.running import DEFAULT_ROWS_PER_BUCKET
+from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, Running, running_count,
+                                          running_max, running_min, running_sum)
+from streamfold.plans.messages import record_tokens
+from streamfold.plans.sales import every_nth_sale, running_measure
 from streamfold.plans.trades import valid_trades
 from streamfold.sources.streams import stream_parquet
-from streamfold.streaming import processors as P
-from streamfold.streaming.versioned import (latest_version, read_all_versions, read_version,
-                                            version_path, write_version)
+from streamfold.streaming.running import GroupSumsJob, RunningJob, TotalsJob
+from streamfold.streaming.versioned import (latest_version, read_all_versions, read_latest,
+                                            read_version, write_version)
+from streamfold.streaming.windows import SalesWindowJob
 
 SALES_SCHEMA = ("seq BIGINT, arrival_ts TIMESTAMP, sale_date STRING, month STRING, "
                 "category STRING, product STRING, profit INT")
@@ -40,16 +41,6 @@ MESSAGES_SCHEMA = ("topic STRING, partition INT, offset BIGINT, timestamp TIMEST
 TRADES_SCHEMA = ("trade_id BIGINT, symbol STRING, trade_date STRING, trade_time STRING, "
                  "price DOUBLE, volume INT")
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """``transformWithStateInPandas`` needs the RocksDB state store provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def _start(df: DataFrame, checkpoint: str, sink: str, available_now: bool) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
@@ -58,155 +49,80 @@ def _start(df: DataFrame, checkpoint: str, sink: str, available_now: bool) -> St
     return writer.start()
 
 
-# --- per-month running profit ---------------------------------------------
+def _run(df: DataFrame, job, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
+    writer = (writer.trigger(availableNow=True) if available_now
+              else writer.trigger(processingTime="1 second"))
+    return writer.start()
 
-def month_running_rows(sales: DataFrame) -> DataFrame:
-    """One row per counted sale with the month's running count, sum, min and max."""
-    counted = (sales.filter(F.col("month").isNotNull() & F.col("profit").isNotNull())
-               .select("seq", "month", "category", "product", "profit"))
-    return counted.groupBy("month").transformWithStateInPandas(
-        statefulProcessor=P.MonthRunningProcessor(), outputStructType=P.MONTH_OUTPUT_SCHEMA,
-        outputMode="Append", timeMode="None")
 
+def _totals(checkpoint: str) -> str:
+    """The folder beside Spark's own progress files for totals and consumed ids."""
+    return os.path.join(checkpoint, "keyed")
 
-def sales_running_measure(rows: DataFrame, measure: str, n: int = 5) -> DataFrame:
-    """Select one per-sale running measure from ``month_running_rows``.
 
-    Measures: sum, min, max (with the month's first sale's category and
-    product), min_by and max_by (the winning sale), average, reduce (sum and
-    count) and count_trigger (the cumulative summary at every n-th sale).
-    The columns match the batch jobs in ``plans.sales``.
-    """
-    first = ["seq", "month", "category", "product"]
-    if measure in ("sum", "min", "max"):
-        return rows.select(*first, {"sum": "profit_sum", "min": "profit_min",
-                                    "max": "profit_max"}[measure])
-    if measure in ("min_by", "max_by"):
-        side, value = ("low", "profit_min") if measure == "min_by" else ("high", "profit_max")
-        return rows.select("seq", F.col(f"{side}_seq").alias("best_seq"), "month",
-                           F.col(f"{side}_category").alias("category"),
-                           F.col(f"{side}_product").alias("product"),
-                           F.col(value).alias("profit"))
-    if measure == "average":
-        return rows.select("seq", "month", (F.col("profit_sum").cast("double")
-                                            / F.col("sale_count")).alias("avg_profit"))
-    if measure == "reduce":
-        return rows.select(*first, "profit_sum", "sale_count")
-    if measure == "count_trigger":
-        return (rows.filter(F.col("sale_count") % n == 0)
-                .select("month", "sale_count", "category", "product", "profit_sum"))
-    raise ValueError(f"unknown measure {measure!r}")
+def read_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """The output of a running or group job so far, each row once."""
+    return read_all_versions(spark, sink, "rows")
+
+
+# --- per-month running profit ---------------------------------------------
+
+def _counted(sales: DataFrame) -> DataFrame:
+    return (sales.filter(F.col("month").isNotNull() & F.col("profit").isNotNull())
+            .select("seq", "month", "category", "product", "profit"))
 
 
 def start_sales_running(spark: SparkSession, source: str, checkpoint: str, sink: str,
                         measure: str = "sum", available_now: bool = False,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """One per-sale running measure per month, written exactly once."""
-    use_rocksdb_state(spark)
-    sales = stream_parquet(spark, source, SALES_SCHEMA, max_files_per_trigger)
-    return _start(sales_running_measure(month_running_rows(sales), measure), checkpoint, sink,
-                  available_now)
+                        max_files_per_trigger: int | None = None, n: int = 5) -> StreamingQuery:
+    """One per-sale running measure per month, written exactly once.
 
+    Measures are those of ``plans.sales.running_measure``, and count_trigger: the
+    cumulative summary at every n-th sale. A sale counts when it arrives, also
+    when sales with a higher ``seq`` came before it.
+    """
+    every_nth = measure == "count_trigger"
+    plan = running_measure("reduce" if every_nth else measure, ("batch", "seq"))
 
-def start_sales_running_sum(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                            available_now: bool = False,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running profit sum per month, one row per sale, written exactly once."""
-    return start_sales_running(spark, source, checkpoint, sink, "sum", available_now,
-                               max_files_per_trigger)
+    def output(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*plan.columns)
+        return every_nth_sale(rows, n) if every_nth else rows
+
+    sales = stream_parquet(spark, source, SALES_SCHEMA, max_files_per_trigger)
+    job = RunningJob(_totals(checkpoint), sink, ["seq"], lambda rows: rows, ["month"], plan.aggs,
+                     ["seq"], output)
+    return _run(_counted(sales), job, checkpoint, available_now)
 
 
-MONTH_TABLE_SCHEMA = ("month STRING, sale_count BIGINT, profit_sum BIGINT, profit_min INT, "
-                      "profit_max INT, last_seq BIGINT")
+def month_totals() -> dict[str, Running]:
+    return {"sale_count": running_count(), "profit_sum": running_sum(F.col("profit").cast("long")),
+            "profit_min": running_min("profit"), "profit_max": running_max("profit"),
+            "last_seq": running_max("seq")}
 
 
 def start_month_state_upsert(spark: SparkSession, source: str, checkpoint: str, table: str,
                              available_now: bool = False,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep a table of each month's running state, upserting changed months.
-
-    Each micro-batch is summed per month, merged with the table and written as a
-    new version named by the batch id. Sales count in any order of arrival. The ids
-    of counted sales are stored, one version per batch, so a sale that is delivered
-    again changes nothing; only stored ids within the batch's own range are read.
-    """
+    """Keep a table of each month's running state. Sales count in any order of arrival."""
     sales = stream_parquet(spark, source, SALES_SCHEMA, max_files_per_trigger)
-    counted = sales.filter(F.col("month").isNotNull() & F.col("profit").isNotNull()).select(
-        "seq", "month", "profit")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["seq"])
-        low, high = fresh.agg(F.min("seq"), F.max("seq")).first()
-        if batch_id and low is not None:
-            seen = spark.read.schema("seq BIGINT, version BIGINT").parquet(
-                os.path.join(table, "counted")).filter(
-                F.col("seq").between(low, high) & (F.col("version") < batch_id))
-            fresh = fresh.join(seen, "seq", "left_anti")
-        write_version(fresh.select("seq"), table, "counted", batch_id)
-        profit = F.col("profit")
-        new = fresh.groupBy("month").agg(
-            F.count(F.lit(1)).alias("sale_count"), F.sum("profit").cast("long").alias("profit_sum"),
-            F.min(profit).alias("profit_min"), F.max(profit).alias("profit_max"),
-            F.max("seq").alias("last_seq"))
-        previous = read_version(spark, table, "months", batch_id - 1, MONTH_TABLE_SCHEMA)
-        merged = previous.unionByName(new).groupBy("month").agg(
-            F.sum("sale_count").alias("sale_count"), F.sum("profit_sum").alias("profit_sum"),
-            F.min("profit_min").alias("profit_min"), F.max("profit_max").alias("profit_max"),
-            F.max("last_seq").alias("last_seq"))
-        write_version(merged, table, "months", batch_id)
-
-    writer = (counted.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime="1 second"))
-    return writer.start()
+    job = TotalsJob(table, table, ["seq"], lambda rows: rows, ["month"], month_totals())
+    return _run(_counted(sales), job, checkpoint, available_now)
 
 
 def read_month_state(spark: SparkSession, table: str) -> DataFrame:
     """The current content of the month state table."""
-    version = latest_version(spark, table, "months")
-    return read_version(spark, table, "months", -1 if version is None else version,
-                        MONTH_TABLE_SCHEMA)
-
+    return read_latest(spark, table, "totals")
 
-# --- built-in windowed aggregations ---------------------------------------
 
-def _window_summary_aggs():
-    return [F.min(F.struct("seq", "category", "product")).alias("first"),
-            F.sum("profit").cast("long").alias("profit_sum"), F.count(F.lit(1)).alias("sale_count")]
+# --- windows and sessions ---------------------------------------------------
 
-
-def sales_window_totals(sales: DataFrame, size: str = "2 seconds", slide: str | None = None,
-                        delay: str = "0 seconds") -> DataFrame:
-    """Per month, tumbling (or sliding) windows on ``arrival_ts``, emitted once closed.
-
-    The watermark trails the latest counted sale's arrival by ``delay`` (the
-    optimizer applies the month and profit filter before the watermark); a
-    window is written when the watermark passes its end and its state is then
-    dropped.
-    """
-    counted = (sales.withWatermark("arrival_ts", delay)
-               .filter(F.col("month").isNotNull() & F.col("profit").isNotNull()))
-    win = F.window("arrival_ts", size, slide) if slide else F.window("arrival_ts", size)
-    return (counted.groupBy("month", win.alias("w"))
-            .agg(*_window_summary_aggs())
-            .select("month", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), F.col("first.category").alias("category"),
-                    F.col("first.product").alias("product"), "profit_sum", "sale_count"))
-
-
-def sales_session_totals(sales: DataFrame, gap: str = "1 second",
-                         delay: str = "0 seconds") -> DataFrame:
-    """Per month, processing-time sessions that close after ``gap`` without a sale.
-
-    The watermark trails the latest counted sale's arrival by ``delay``.
-    """
-    counted = (sales.withWatermark("arrival_ts", delay)
-               .filter(F.col("month").isNotNull() & F.col("profit").isNotNull()))
-    return (counted.groupBy("month", F.session_window("arrival_ts", gap).alias("s"))
-            .agg(*_window_summary_aggs())
-            .select("month", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), F.col("first.category").alias("category"),
-                    F.col("first.product").alias("product"), "profit_sum", "sale_count"))
+def start_sales_windows(spark: SparkSession, source: str, checkpoint: str, job: SalesWindowJob,
+                        available_now: bool = False,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Run a window or session job over the sales feed; the job reads its results."""
+    return _run(stream_parquet(spark, source, SALES_SCHEMA, max_files_per_trigger), job, checkpoint,
+                available_now)
 
 
 def tick_window_sums(ticks: DataFrame, size: str = "5 seconds",
@@ -228,19 +144,6 @@ def tick_window_sums(ticks: DataFrame, size: str = "5 seconds",
 TICKS_SCHEMA = "seq BIGINT, ts_ms BIGINT, value INT"
 
 
-def start_sales_windows(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                        size: str = "2 seconds", slide: str | None = None,
-                        available_now: bool = False) -> StreamingQuery:
-    sales = stream_parquet(spark, source, SALES_SCHEMA)
-    return _start(sales_window_totals(sales, size, slide), checkpoint, sink, available_now)
-
-
-def start_sales_sessions(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                         gap: str = "1 second", available_now: bool = False) -> StreamingQuery:
-    sales = stream_parquet(spark, source, SALES_SCHEMA)
-    return _start(sales_session_totals(sales, gap), checkpoint, sink, available_now)
-
-
 def start_tick_windows(spark: SparkSession, source: str, checkpoint: str, sink: str,
                        size: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     ticks = stream_parquet(spark, source, TICKS_SCHEMA)
@@ -249,21 +152,18 @@ def start_tick_windows(spark: SparkSession, source: str, checkpoint: str, sink:
 
 # --- groups of five readings ---------------------------------------------
 
-def reading_group_sums(lines: DataFrame, n: int = 5) -> DataFrame:
-    """Per key, the sum of every complete group of ``n`` valid readings."""
-    parsed = parse_key_value(lines.select("seq", "line"), "line")
-    readings = parsed.filter(F.col("reason").isNull()).select("seq", "key", "value")
-    return readings.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=P.GroupOfNProcessor(n), outputStructType=P.GROUP_OUTPUT_SCHEMA,
-        outputMode="Append", timeMode="None")
-
-
 def start_reading_group_sums(spark: SparkSession, source: str, checkpoint: str, sink: str,
                              n: int = 5, available_now: bool = False,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    use_rocksdb_state(spark)
+    """Per key, the sum of every complete group of ``n`` valid readings."""
     lines = stream_parquet(spark, source, READINGS_SCHEMA, max_files_per_trigger)
-    return _start(reading_group_sums(lines, n), checkpoint, sink, available_now)
+
+    def readings(rows: DataFrame) -> DataFrame:
+        return parse_key_value(rows, "line").filter(F.col("reason").isNull()).select(
+            "seq", "key", "value")
+
+    job = GroupSumsJob(_totals(checkpoint), sink, ["seq"], readings, n)
+    return _run(lines.select("seq", "line"), job, checkpoint, available_now)
 
 
 def start_reading_rejects(spark: SparkSession, source: str, checkpoint: str, sink: str,
@@ -275,13 +175,11 @@ def start_reading_rejects(spark: SparkSession, source: str, checkpoint: str, sin
     return _start(rejects, checkpoint, sink, available_now)
 
 
-def read_open_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The unfinished group per key, read from the group-sum query's state store."""
-    state = (spark.read.format("statestore").option("stateVarName", "pending")
-             .load(checkpoint))
-    return (state.select(F.col("key.key").alias("key"), F.col("value.*"))
-            .filter(F.col("pending_count") > 0)
-            .select("key", "pending_count", "pending_sum", "first_seq"))
+def read_open_groups(spark: SparkSession, checkpoint: str, n: int = 5) -> DataFrame:
+    """The unfinished group per key, read from the totals beside the query's checkpoint."""
+    return read_latest(spark, _totals(checkpoint), "totals").filter(F.col("size") < n).select(
+        "key", F.col("size").cast("int").alias("pending_count"),
+        F.col("value_sum").alias("pending_sum"), "first_seq")
 
 
 # --- JSON posts: English texts and quarantine --------------------------------
@@ -312,10 +210,7 @@ def start_english_posts(spark: SparkSession, source: str, checkpoint: str, sink:
         finally:
             parsed.unpersist()
 
-    writer = posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime="1 second"))
-    return writer.start()
+    return _run(posts, write, checkpoint, available_now)
 
 
 # --- parity side outputs ----------------------------------------------------
@@ -345,45 +240,28 @@ def start_parity_routes(spark: SparkSession, source: str, checkpoint: str, sink:
 NAMES_SCHEMA = "line_no BIGINT, line STRING"
 
 
-def name_running_counts(lines: DataFrame, prefix: str = "N") -> DataFrame:
-    """For each line with the prefix, how often that exact line has occurred so far."""
-    kept = lines.filter(has_prefix("line", prefix)).select("line_no", "line")
-    return kept.groupBy("line").transformWithStateInPandas(
-        statefulProcessor=P.KeyRunningCountProcessor(["line_no"], ["line_no"], "line"),
-        outputStructType="line_no LONG, line STRING, running_count LONG",
-        outputMode="Append", timeMode="None")
-
-
 def start_name_running_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,
                               prefix: str = "N", available_now: bool = False) -> StreamingQuery:
-    use_rocksdb_state(spark)
-    lines = stream_parquet(spark, source, NAMES_SCHEMA)
-    return _start(name_running_counts(lines, prefix), checkpoint, sink, available_now)
+    """For each line with the prefix, how often that exact line has occurred so far."""
+    lines = stream_parquet(spark, source, NAMES_SCHEMA).filter(has_prefix("line", prefix))
+    job = RunningJob(_totals(checkpoint), sink, ["line_no"], lambda rows: rows, ["line"],
+                     {"running_count": running_count()}, ["line_no"],
+                     lambda rows: rows.select("line_no", "line", "running_count"))
+    return _run(lines, job, checkpoint, available_now)
 
 
 # --- running word counts --------------------------------------------------
 
-def word_running_counts(records: DataFrame, topic: str = "words-a") -> DataFrame:
-    """Each token of one topic with its word's running count.
-
-    Redelivered records are dropped by (topic, partition, offset) before
-    tokenising; the state of seen records lives in the checkpoint.
-    """
-    distinct = (records.filter((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
-                .dropDuplicates(["topic", "partition", "offset"]))
-    tokens = distinct.select(F.unix_micros("timestamp").alias("ts"), "partition", "offset",
-                             F.posexplode(space_tokens("value")).alias("pos", "word"))
-    return tokens.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=P.WordRunningCountProcessor(), outputStructType=P.WORD_OUTPUT_SCHEMA,
-        outputMode="Append", timeMode="None")
-
-
 def start_word_running_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,
                               topic: str = "words-a", available_now: bool = False,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    use_rocksdb_state(spark)
-    records = stream_parquet(spark, source, MESSAGES_SCHEMA, max_files_per_trigger)
-    return _start(word_running_counts(records, topic), checkpoint, sink, available_now)
+    """Each token of one topic with its word's running count; redelivered records are ignored."""
+    records = stream_parquet(spark, source, MESSAGES_SCHEMA, max_files_per_trigger).filter(
+        (F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
+    job = RunningJob(_totals(checkpoint), sink, ["partition", "offset"], record_tokens, ["word"],
+                     {"running_count": running_count()}, ["timestamp", "partition", "offset", "pos"],
+                     lambda rows: rows.select("partition", "offset", "pos", "word", "running_count"))
+    return _run(records, job, checkpoint, available_now)
 
 
 # --- trade window reports and alerts --------------------------------------
@@ -459,35 +337,27 @@ class TradeWindowJob:
         marks = [x for x in (high, batch_high) if x is not None]
         self._close(merged, prev, max(marks) if marks else None, batch_id)
 
-    def _close(self, merged: DataFrame, prev: DataFrame, high_us: int | None, version) -> None:
-        if version == "final":
-            closes = F.lit(True)
-        elif high_us is None:
-            closes = F.lit(False)
-        else:
-            closes = F.unix_micros("window_end") <= F.lit(high_us)
+    def _close(self, merged: DataFrame, prev: DataFrame, high_us: int | None, version: int) -> None:
+        closes = F.lit(False) if high_us is None else F.unix_micros("window_end") <= F.lit(high_us)
         merged = merged.persist()
         closed = merged.filter(closes)
-        self.emit(closed, prev).write.mode("overwrite").parquet(
-            version_path(self.sink, self.name, version))
-        if version != "final":
-            new_prev = (prev.unionByName(self.last_closed(closed)).groupBy("symbol")
-                        .agg(F.max("p").alias("p")))
-            write_version(merged.filter(~closes), self.state_dir, "open", version)
-            write_version(new_prev, self.state_dir, "prev", version)
-            write_version(self.spark.createDataFrame([(high_us,)], HIGH_STATE_SCHEMA),
-                          self.state_dir, "high", version)
+        write_version(self.emit(closed, prev), self.sink, self.name, version)
+        new_prev = (prev.unionByName(self.last_closed(closed)).groupBy("symbol")
+                    .agg(F.max("p").alias("p")))
+        write_version(merged.filter(~closes), self.state_dir, "open", version)
+        write_version(new_prev, self.state_dir, "prev", version)
+        write_version(self.spark.createDataFrame([(high_us,)], HIGH_STATE_SCHEMA),
+                      self.state_dir, "high", version)
         merged.unpersist()
 
-    def finish(self) -> None:
-        """End of input: close every open window, as a bounded stream ends."""
-        version = latest_version(self.spark, self.state_dir, "high")
-        high, open_windows, prev = self._state(-1 if version is None else version)
-        self._close(open_windows, prev, high, "final")
-
-    def read(self) -> DataFrame:
-        """Every row written so far, each once."""
-        return self.spark.read.parquet(f"{self.sink}/{self.name}").drop("version")
+    def read(self, ended: bool = False) -> DataFrame:
+        """Every row written so far, each once; with ``ended``, also those of windows still open,
+        as at the end of the input. Reading changes nothing: the job can go on afterwards."""
+        written = read_all_versions(self.spark, self.sink, self.name)
+        if not ended:
+            return written
+        _, open_windows, prev = self._state(latest_version(self.spark, self.state_dir, "high"))
+        return written.unionByName(self.emit(open_windows, prev))
 
 
 def _previous(column: str) -> Column:
@@ -497,10 +367,6 @@ def _previous(column: str) -> Column:
             .otherwise(F.lag(column).over(by_symbol)))
 
 
-ALERT_SCHEMA = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, change_pct DOUBLE, "
-                "prev_max_price DOUBLE, max_price DOUBLE, max_ts TIMESTAMP")
-
-
 class TradeAlertJob(TradeWindowJob):
     """Five-minute windows whose maximum price moved more than ``threshold`` percent."""
 
@@ -589,18 +455,9 @@ def start_trade_windows(spark: SparkSession, source: str, checkpoint: str, job:
                        available_now: bool = False,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     trades = stream_parquet(spark, source, TRADES_SCHEMA, max_files_per_trigger)
-    writer = trades.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
-    writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime="1 second"))
-    return writer.start()
+    return _run(trades, job, checkpoint, available_now)
 
 
 def read_english_posts(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame]:
     """The English texts and the quarantined posts written so far."""
     return read_all_versions(spark, sink, "texts"), read_all_versions(spark, sink, "rejects")
-
-
-def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """Every alert written so far, each once."""
-    cols = [c.split(" ")[0] for c in ALERT_SCHEMA.split(", ")]
-    return spark.read.parquet(f"{sink}/alerts").select(*cols)

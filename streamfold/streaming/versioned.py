@@ -45,6 +45,11 @@ def latest_version(spark: SparkSession, root: str, name: str) -> int | None:
     return None if row is None or row[0] is None else int(row[0])
 
 
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The highest version of a table that has been written."""
+    return spark.read.parquet(version_path(root, name, latest_version(spark, root, name)))
+
+
 def read_all_versions(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Every version's rows together, without the version column."""
     return spark.read.parquet(os.path.join(root, name)).drop(VERSION_COLUMN)

@@ -14,6 +14,7 @@ import pytest
 
 from streamfold.plans import readings, sales, trades
 from streamfold.streaming import jobs
+from streamfold.streaming.windows import SalesSessionJob, SalesWindowJob
 
 T0 = dt.datetime(2026, 6, 1)
 
@@ -51,9 +52,9 @@ def test_running_sum_stream_survives_restarts(spark, tmp_path):
     schema = jobs.SALES_SCHEMA
     deliveries = [SALES[:3], SALES[3:4], SALES[4:]]
     _, _, out = _replay(spark, str(tmp_path / "s"), deliveries, schema,
-                        lambda src, ckpt, sink: jobs.start_sales_running_sum(
-                            spark, src, ckpt, sink, available_now=True))
-    got = _rows(spark.read.parquet(out))
+                        lambda src, ckpt, sink: jobs.start_sales_running(
+                            spark, src, ckpt, sink, "sum", available_now=True))
+    got = _rows(jobs.read_rows(spark, out))
     batch_dir = _table(spark, str(tmp_path / "b"), "sale_records", SALES, schema)
     assert got == _rows(sales.sales_running_sum(spark, batch_dir, rows_per_bucket=2))
     # The month's last row holds its total, past 32 bits.
@@ -104,7 +105,7 @@ def test_group_sums_stream_restarts_mid_group(spark, tmp_path):
                            lambda src, ckpt, sink: jobs.start_reading_group_sums(
                                spark, src, ckpt, sink, available_now=True))
     batch_dir = _table(spark, str(tmp_path / "b"), "reading_lines", rows, jobs.READINGS_SCHEMA)
-    assert _rows(spark.read.parquet(out)) == _rows(
+    assert _rows(jobs.read_rows(spark, out)) == _rows(
         readings.readings_batch_of_five_sums(spark, batch_dir, rows_per_bucket=3))
     state = jobs.read_open_groups(spark, ckpt)
     assert _rows(state) == _rows(readings.readings_open_group_state(spark, batch_dir))
@@ -122,7 +123,7 @@ def test_word_counts_ignore_redelivered_records(spark, tmp_path):
     _, _, out = _replay(spark, str(tmp_path / "w"), deliveries, MESSAGES_SCHEMA,
                         lambda src, ckpt, sink: jobs.start_word_running_counts(
                             spark, src, ckpt, sink, available_now=True))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in jobs.read_rows(spark, out).collect())
     assert got == sorted([
         (0, 1, 0, "zebu", 1), (0, 1, 1, "ran", 1),
         (1, 1, 0, "", 1), (1, 1, 1, "zebu", 2), (1, 1, 2, "", 2), (1, 1, 3, "zebu", 3),
@@ -154,8 +155,7 @@ def test_trade_alerts_stream_matches_batch(spark, tmp_path, cuts):
     _replay(spark, root, deliveries, jobs.TRADES_SCHEMA,
             lambda src, ckpt, sink: jobs.start_trade_windows(spark, src, ckpt, job,
                                                             available_now=True))
-    job.finish()
-    got = _rows(jobs.read_alerts(spark, os.path.join(root, "out")))
+    got = _rows(job.read(ended=True))
     batch_dir = _table(spark, str(tmp_path / "b"), "trade_prints", rows, jobs.TRADES_SCHEMA)
     expected = _rows(trades.trade_large_change_alerts(spark, batch_dir, rows_per_bucket=2))
     assert got == expected and len(got) >= 3
@@ -170,38 +170,57 @@ def test_trade_report_stream_matches_batch(spark, tmp_path):
     _replay(spark, root, deliveries, jobs.TRADES_SCHEMA,
             lambda src, ckpt, sink: jobs.start_trade_windows(spark, src, ckpt, job,
                                                              available_now=True))
-    job.finish()
     batch_dir = _table(spark, str(tmp_path / "b"), "trade_prints", rows, jobs.TRADES_SCHEMA)
     expected = _rows(trades.trade_minute_change_report(spark, batch_dir, rows_per_bucket=2))
-    assert _rows(job.read()) == expected
+    assert _rows(job.read(ended=True)) == expected
 
 
-def _with_closing_row(rows, months=("June", "July", "JUNE")):
-    # A far-later sale per month moves the watermark past every real window;
-    # its own window stays open and is never written.
-    last = max(r[0] for r in rows)
-    later = T0 + dt.timedelta(days=1)
-    return [(last + 1 + i, later, None, m, "X", "X", 0) for i, m in enumerate(months)]
+WINDOW_JOBS = {
+    "tumbling": (lambda *a, **k: SalesWindowJob(*a, **k), sales.sales_tumbling_window_totals),
+    "sliding": (lambda *a, **k: SalesWindowJob(*a, slide="1 second", **k),
+                sales.sales_sliding_window_totals),
+    "session": (lambda *a, **k: SalesSessionJob(*a, rows_per_bucket=2, **k),
+                sales.sales_session_totals),
+}
 
 
-@pytest.mark.parametrize("kind", ["tumbling", "sliding", "session"])
-def test_window_streams_match_batch(spark, tmp_path, kind):
-    schema = jobs.SALES_SCHEMA
-    deliveries = [SALES[:4], SALES[4:], _with_closing_row(SALES)]
-    starts = {
-        "tumbling": lambda src, ckpt, sink: jobs.start_sales_windows(
-            spark, src, ckpt, sink, "2 seconds", None, available_now=True),
-        "sliding": lambda src, ckpt, sink: jobs.start_sales_windows(
-            spark, src, ckpt, sink, "2 seconds", "1 second", available_now=True),
-        "session": lambda src, ckpt, sink: jobs.start_sales_sessions(
-            spark, src, ckpt, sink, "1 second", available_now=True),
-    }
-    _, _, out = _replay(spark, str(tmp_path / kind), deliveries, schema, starts[kind])
-    batch_dir = _table(spark, str(tmp_path / "b"), "sale_records", SALES, schema)
-    batch = {"tumbling": sales.sales_tumbling_window_totals,
-             "sliding": sales.sales_sliding_window_totals,
-             "session": sales.sales_session_totals}[kind](spark, batch_dir)
-    assert _rows(spark.read.parquet(out)) == _rows(batch)
+def _replay_windows(spark, root, kind, deliveries, **options):
+    job = WINDOW_JOBS[kind][0](spark, os.path.join(root, "state"), os.path.join(root, "out"), **options)
+    for i in range(len(deliveries)):
+        _land(spark, spark.createDataFrame(deliveries[i], jobs.SALES_SCHEMA),
+              os.path.join(root, "landing"), i)
+        jobs.start_sales_windows(spark, os.path.join(root, "landing"), os.path.join(root, "ckpt"),
+                                 job, available_now=True).awaitTermination()
+        job.read(ended=True).collect()  # a look at the results must not disturb the job
+    return job
+
+
+@pytest.mark.parametrize("kind", WINDOW_JOBS)
+def test_window_streams_match_batch_in_any_order_of_arrival(spark, tmp_path, kind):
+    job = _replay_windows(spark, str(tmp_path / kind), kind, [SALES[6:], SALES[3:6], SALES[:3]])
+    batch_dir = _table(spark, str(tmp_path / "b"), "sale_records", SALES, jobs.SALES_SCHEMA)
+    assert _rows(job.read(ended=True)) == _rows(WINDOW_JOBS[kind][1](spark, batch_dir))
+    assert job.read_late().count() == 0
+
+
+@pytest.mark.parametrize("kind", ["tumbling", "session"])
+def test_sales_behind_the_clock_are_set_aside(spark, tmp_path, kind):
+    job = _replay_windows(spark, str(tmp_path / kind), kind, [SALES[1:8], SALES[8:] + SALES[:1]],
+                          delay_seconds=2.0)
+    assert [r["seq"] for r in job.read_late().collect()] == [0]
+    batch_dir = _table(spark, str(tmp_path / "b"), "sale_records", SALES[1:], jobs.SALES_SCHEMA)
+    assert _rows(job.read(ended=True)) == _rows(WINDOW_JOBS[kind][1](spark, batch_dir))
+    assert job.read().count() > 0
+
+
+def test_running_sum_counts_sales_that_arrive_out_of_order(spark, tmp_path):
+    _, _, out = _replay(spark, str(tmp_path / "o"), [SALES[6:], SALES[2:7], SALES[:3]],
+                        jobs.SALES_SCHEMA, lambda src, ckpt, sink: jobs.start_sales_running(
+                            spark, src, ckpt, sink, "sum", available_now=True))
+    rows = jobs.read_rows(spark, out)
+    assert [(r["seq"], r["product"], r["profit_sum"]) for r in rows.orderBy("seq").collect()] == [
+        (0, "P7", 4_000_000_007), (1, "P8", 14), (2, "P7", 1_999_999_997), (3, "P7", 3_999_999_997),
+        (4, "P4", 7), (7, "P7", -4), (8, "P8", 9), (9, "P7", -3)]
 
 
 def test_tick_window_stream_on_ordered_ticks(spark, tmp_path):
@@ -265,7 +284,7 @@ def test_running_measure_streams_match_batch(spark, tmp_path, measure, job):
                         lambda src, ckpt, sink: jobs.start_sales_running(
                             spark, src, ckpt, sink, measure, available_now=True))
     batch_dir = _table(spark, str(tmp_path / "b"), "sale_records", TIED_SALES, jobs.SALES_SCHEMA)
-    assert _rows(spark.read.parquet(out)) == _rows(job(spark, batch_dir))
+    assert _rows(jobs.read_rows(spark, out)) == _rows(job(spark, batch_dir))
 
 
 def test_name_running_counts_stream(spark, tmp_path):
@@ -278,7 +297,7 @@ def test_name_running_counts_stream(spark, tmp_path):
                         lambda src, ckpt, sink: jobs.start_name_running_counts(
                             spark, src, ckpt, sink, available_now=True))
     batch_dir = _table(spark, str(tmp_path / "b"), "name_lines", rows, jobs.NAMES_SCHEMA)
-    assert _rows(spark.read.parquet(out)) == _rows(names.names_prefix_running_count(spark, batch_dir))
+    assert _rows(jobs.read_rows(spark, out)) == _rows(names.names_prefix_running_count(spark, batch_dir))
 
 
 class _CrashOnce(jobs.TradeAlertJob):
@@ -312,10 +331,9 @@ def test_trade_alerts_survive_a_failure_inside_a_batch(spark, tmp_path):
             jobs.start_trade_windows(spark, landing, ckpt, job, available_now=True) \
                 .awaitTermination()
     assert _CrashOnce.crashed
-    job.finish()
     batch_dir = _table(spark, str(tmp_path / "b"), "trade_prints", rows, jobs.TRADES_SCHEMA)
     expected = _rows(trades.trade_large_change_alerts(spark, batch_dir, rows_per_bucket=2))
-    assert _rows(jobs.read_alerts(spark, os.path.join(root, "out"))) == expected
+    assert _rows(job.read(ended=True)) == expected
 
 
 def test_reading_rejects_stream_matches_batch(spark, tmp_path):

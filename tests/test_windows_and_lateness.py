@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from streamfold.operators.lateness import is_late, prior_high
-from streamfold.operators.windows import assign_sessions, count_groups, window_summary
+from streamfold.operators.windows import count_groups, gap_cells, merge_spans, window_summary
 
 T0 = dt.datetime(2026, 6, 1, 0, 0, 0)
 
@@ -21,10 +21,22 @@ def test_sessions_split_only_past_the_gap(spark):
     times = [0, 1, 1, 2.000001, 5, 5.5]
     rows = [(i, "June", _at(t)) for i, t in enumerate(times)] + [(10, "July", _at(0))]
     df = spark.createDataFrame(rows, "seq long, month string, ts timestamp")
-    out = assign_sessions(df, ["month"], "ts", 1.0, "seq", rows_per_bucket=2)
-    got = {r["seq"]: r["session_start"] for r in out.collect()}
-    assert [got[i] for i in range(6)] == [_at(0)] * 3 + [_at(2.000001), _at(5), _at(5)]
-    assert got[10] == _at(0)
+    aggs = {"seqs": F.collect_list("seq")}
+    merged = {"seqs": F.sort_array(F.flatten(F.collect_list("seqs")))}
+    cells = gap_cells(df, ["month"], "ts", 1.0, aggs)
+    out = merge_spans(cells, ["month"], 1.0, merged, rows_per_bucket=2)
+    got = sorted((r["month"], r["first_ts"], r["last_ts"], r["seqs"]) for r in out.collect())
+    assert got == [("July", _at(0), _at(0), [10]), ("June", _at(0), _at(1), [0, 1, 2]),
+                   ("June", _at(2.000001), _at(2.000001), [3]), ("June", _at(5), _at(5.5), [4, 5])]
+
+
+def test_overlapping_and_equal_spans_merge(spark):
+    spans = [(0, 9, 1), (2, 3, 2), (10, 10, 4), (10, 10, 8), (11.5, 12, 16), (11.5, 12, 32)]
+    df = spark.createDataFrame([(None, _at(a), _at(b), n) for a, b, n in spans],
+                               "k string, first_ts timestamp, last_ts timestamp, n long")
+    out = merge_spans(df, ["k"], 1.0, {"n": F.sum("n")}, rows_per_bucket=2)
+    assert sorted((r["first_ts"], r["last_ts"], r["n"]) for r in out.collect()) == [
+        (_at(0), _at(10), 15), (_at(11.5), _at(12), 48)]
 
 
 def test_count_groups(spark):
