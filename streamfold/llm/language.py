@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ..sources.tables import read_table
-from .words import text_slices
+from .words import text_slices, worker_cache
 
 #: Sequences in a profile.
 RANKS = 400
@@ -109,6 +109,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text: s
         return names[best], 1 - float(away[best]) / (RANKS * len(own))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_cache("language")  # frees what another operator kept in this process
         for batch in batches:
             for cut in text_slices(batch["__text"]):
                 part = batch[cut]

@@ -8,6 +8,8 @@ about 3 in 100.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import sys
 import types
 from dataclasses import dataclass
@@ -30,6 +32,12 @@ def worker_cache(purpose: str) -> dict:
     held = sys.modules.setdefault(name, types.ModuleType(name)).__dict__
     if held.get("purpose") != purpose:
         held.update(purpose=purpose, data={})
+        # Freed memory stays with the process until its allocators are told to return it.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+        if trim:
+            trim(0)
     return held["data"]
 
 
