@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .words import return_memory, returning_memory
 
 #: Bytes of text in a chunk. A single longer text is a chunk of its own.
 CHUNK_BYTES = 3_000_000
@@ -84,7 +85,8 @@ def write_chunks(docs: DataFrame, text: str) -> DataFrame:
         if held:
             yield chunk()
 
-    return materialize(docs.mapInArrow(pack, "chunk long, data binary, n_bytes long"), "chunks")
+    return materialize(docs.mapInArrow(returning_memory(pack),
+                                       "chunk long, data binary, n_bytes long"), "chunks")
 
 
 def range_bits(chunks: DataFrame) -> int:
@@ -109,10 +111,11 @@ def _planes(values: np.ndarray, width: int) -> bytes:
 
 
 def _from_planes(data: bytes, width: int) -> np.ndarray:
+    """The numbers again, 4 or 8 bytes wide."""
     planes = np.frombuffer(data, np.uint8).reshape(width, -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values = np.zeros((planes.shape[1], 4 if width <= 4 else 8), np.uint8)
     values[:, :width] = planes.T
-    return values.reshape(-1).view("<u8")
+    return values.reshape(-1).view("<u4" if width <= 4 else "<u8")
 
 
 Codes = Callable[[dict], tuple[np.ndarray, np.ndarray | None]]
@@ -150,24 +153,28 @@ def count_codes(rows: DataFrame, codes_of: Codes, bits: int, width: int, name: s
         parts = [_from_planes(x.as_py(), width) for x in messages["codes"]]
         lengths = [len(x) for x in parts]
         codes = np.concatenate(parts)
+        del parts
         order = np.argsort(codes)
         codes = codes[order]
         begins = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-        counts = np.diff(np.append(begins, len(codes)))
+        del codes
+        counts = np.diff(np.append(begins, len(order)))
         digits = np.frexp(counts.astype(np.float64))[1].astype(np.uint8)
         if messages["reference"].null_count == 0:
             marked = np.concatenate([np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n)
                                      for x, n in zip(messages["reference"], lengths)])
             digits[np.maximum.reduceat(marked[order], begins) == 0] = 1
-        found = np.empty(len(codes), np.uint8)
+        found = np.empty(len(order), np.uint8)
         found[order] = np.repeat(digits, counts)
+        del order, begins, counts
+        return_memory()
         ends = np.cumsum(lengths)
         return pa.table({
             "chunk": messages["chunk"], "range": messages["range"],
             "digits": pa.array([found[e - n:e].tobytes() for e, n in zip(ends, lengths)],
                                pa.binary())})
 
-    found = (rows.mapInArrow(send, "range int, chunk long, codes binary, reference binary")
+    found = (rows.mapInArrow(returning_memory(send), "range int, chunk long, codes binary, reference binary")
              .groupBy("range").applyInArrow(answer, "chunk long, range int, digits binary"))
     return materialize(found.groupBy("chunk").agg(
         F.sort_array(F.collect_list(F.struct("range", "digits"))).alias(name)), name)

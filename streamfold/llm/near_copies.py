@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..sources.tables import read_table
 from .chunks import answered, count_codes, materialize, range_bits, unpack_table, write_chunks
 from .components import connected_components
-from .words import FOLDED, split_words, window_codes
+from .words import FOLDED, returning_memory, split_words, window_codes
 
 #: Sets that one task joins; larger regions are cut.
 REGION_ROWS = 20_000
@@ -185,7 +185,8 @@ def group_near_copies(docs: DataFrame, key: str, text: str = "text", shingle: in
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = {x: batch[x][at].as_py() for x in ("chunk", "data", "counts")}
                 table = unpack_table(row["data"])
                 codes, first = _shingles(table, "text", shingle)
                 digits = answered(codes, row["counts"], bits, 4)
@@ -204,7 +205,7 @@ def group_near_copies(docs: DataFrame, key: str, text: str = "text", shingle: in
                     "codes": pa.array(kept, pa.binary()), "home": pa.array(home, pa.int64()),
                     "heads": pa.array(heads, pa.list_(pa.int64()))})
 
-    found = materialize(chunks.join(counts, "chunk", "left").mapInArrow(sets, StructType([
+    found = materialize(chunks.join(counts, "chunk", "left").mapInArrow(returning_memory(sets), StructType([
         StructField("id", LongType()),
         StructField("key", docs.schema[key].dataType),
         *StructType.fromDDL("n long, unique long, codes binary, home long, heads array<long>").fields])), "sets")

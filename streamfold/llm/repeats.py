@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from ..sources.tables import read_table
 from .chunks import answered, count_codes, range_bits, unpack_table, write_chunks
-from .words import PLAIN, Words, ranges_of, split_words, spread
+from .words import PLAIN, Words, ranges_of, returning_memory, split_words, spread
 
 REPORT = "n_words long, n_removed long, repeats array<struct<start:int,end:int>>"
 
@@ -71,7 +71,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.select(["data", "anchors", "passages"]).to_pylist():
+            for at in range(batch.num_rows):
+                row = {x: batch[x][at].as_py() for x in ("data", "anchors", "passages")}
                 table = unpack_table(row["data"])
                 words = split_words(table[text], PLAIN)
                 starts, codes = candidates(words, row)
@@ -83,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     found = chunks.join(anchors, "chunk", "left")
     full = count_codes(found, passages, bits, 8, "passages")
     schema = StructType([*docs.schema.fields, StructField(report, StructType.fromDDL(REPORT))])
-    return found.join(full, "chunk", "left").mapInArrow(clean, schema)
+    return found.join(full, "chunk", "left").mapInArrow(returning_memory(clean), schema)
 
 
 def _without(table: pa.Table, text: str, words: Words, gone: np.ndarray,

@@ -12,6 +12,7 @@ import ctypes
 import gc
 import sys
 import types
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Words whose codes are computed at once. The arrays for it take 32 bytes a byte of text.
+BLOCK_WORDS = 20_000
 
 
 def worker_cache(purpose: str) -> dict:
@@ -32,15 +35,31 @@ def worker_cache(purpose: str) -> dict:
     held = sys.modules.setdefault(name, types.ModuleType(name)).__dict__
     if held.get("purpose") != purpose:
         held.update(purpose=purpose, data={})
-        # Freed memory stays with the process until its allocators are told to return it.
         gc.collect()
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
-        if trim:
-            trim(0)
+        return_memory()
     return held["data"]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the machine; allocators keep it until they are told."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task that leaves no freed memory with the Python process, which Spark reuses."""
+
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            return_memory()
+
+    return run
+
+
 def mix(codes: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit codes over all bits, one to one."""
     codes = (codes ^ (codes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -136,15 +155,24 @@ def split_words(texts: pa.Array, rule: WordRule) -> Words:
     opens[edge] = inside[edge]
     closes[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    powers, inverse = _powers(size + 1)
-    total = np.empty(size + 1, np.uint64)
-    total[0] = 0
-    np.multiply(share[data], powers[:size], out=total[1:])
-    np.cumsum(total, out=total)
-    code = mix((total[end] - total[start]) * inverse[start])
+    code = np.empty(len(start), np.uint64)
+    for at in range(0, len(start), BLOCK_WORDS):
+        block = slice(at, at + BLOCK_WORDS)
+        code[block] = _word_codes(data, start[block], end[block], share)
     return Words(data, start, end, code, np.searchsorted(start, bounds))
 
 
+def _word_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
+                share: np.ndarray) -> np.ndarray:
+    """The code of each word, from running sums over the bytes between the first and the last."""
+    data, start, end = data[start[0]:end[-1]], start - start[0], end - start[0]
+    powers, inverse = _powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(share[data], powers[:len(data)], out=total[1:])
+    np.cumsum(total, out=total)
+    return mix((total[end] - total[start]) * inverse[start])
+
+
 def window_codes(codes: np.ndarray, size: int) -> np.ndarray:
     """The code of each run of ``size`` consecutive codes, by repeated doubling."""
     factor = 0xD6E8FEB86659FD95
