@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from ..sources.tables import read_table
 from .chunks import materialize
-from .words import (ALPHANUMERIC, Words, ranges_of, split_words, spread, text_slices,
+from .words import (ALPHANUMERIC, Words, ranges_of, returning_memory, split_words, spread, text_slices,
                     window_codes)
 
 #: Bytes of benchmark text that are sent to every task at once.
@@ -172,7 +172,7 @@ def _marker(groups: list[Passages], text: str, report: str, again: bool):
             table = table.drop_columns([report])
         return table.append_column(report, found)
 
-    return mark
+    return returning_memory(mark)
 
 
 def contaminated(report: str = "benchmark_report"):

@@ -5,16 +5,19 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from .words import worker_cache
+from .words import PLAIN, Words, split_words, worker_cache
 
 #: Distinct words whose ids a Python worker keeps.
 WORDS_KEPT = 1_000_000
+#: New words that the library encodes at once. It returns some hundred bytes for each.
+WORDS_AT_ONCE = 5_000
 #: Characters of a long text that are encoded at once.
 PIECE_CHARS = 1_000_000
 
@@ -67,7 +70,7 @@ class WordEncoder:
 
     For a tokenizer that splits at white space and drops it, the ids of a text are those
     of its white-space separated words, one after another. Each distinct word is encoded
-    once by the library and then looked up. White space here is ASCII only, so that every
+    once by the library and then looked up by its 64-bit code. White space here is ASCII only, so that every
     cut is one the tokenizer makes itself. The library's defaults hold for special strings
     inside texts.
     """
@@ -82,7 +85,7 @@ class WordEncoder:
                     *self.library.encode("a", add_special_tokens=False).ids,
                     *self.library.encode("b", add_special_tokens=False).ids]:
                 raise ValueError(f"{path}: this tokenizer doesn't drop white space")
-        self.words: dict[bytes, bytes] = {}
+        self._forget()
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -92,16 +95,46 @@ class WordEncoder:
             cache[path] = cls(path)
         return cache[path]
 
+    def _forget(self) -> None:
+        """Start with no known words: their codes in order, and where the ids of each lie."""
+        self.codes = np.empty(0, np.uint64)
+        self.begin, self.length = np.empty(0, np.int64), np.empty(0, np.int32)
+        self.ids = np.empty(0, "<u4")
+
+    def _learn(self, words: Words, codes: np.ndarray, places: np.ndarray) -> None:
+        """Encode new words, given by their codes in order and a place where each occurs."""
+        data, ids, lengths = words.data.tobytes(), [self.ids], []
+        for at in range(0, len(places), WORDS_AT_ONCE):
+            part = places[at:at + WORDS_AT_ONCE]
+            texts = [data[a:b].decode() for a, b in zip(words.start[part].tolist(),
+                                                        words.end[part].tolist())]
+            found = [x.ids for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+        length = np.array(lengths, np.int32)
+        begin = len(self.ids) + np.cumsum(length, dtype=np.int64) - length
+        at = np.searchsorted(self.codes, codes)
+        self.codes, self.begin, self.length = (
+            np.insert(old, at, new) for old, new in (
+                (self.codes, codes), (self.begin, begin), (self.length, length)))
+        self.ids = np.concatenate(ids)
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; a null text is empty."""
-        split = [(text or b"").split() for text in texts.cast(pa.binary()).to_pylist()]
-        new = list(set().union(*split).difference(self.words))
-        if len(self.words) + len(new) > WORDS_KEPT:
-            self.words.clear()
-            new = list(set().union(*split))
-        found = self.library.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        self.words.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        words = split_words(texts, PLAIN)
+        codes, places, word = np.unique(words.code, return_index=True, return_inverse=True)
+        new = ~np.isin(codes, self.codes, assume_unique=True)
+        if len(self.codes) + new.sum() > WORDS_KEPT:
+            self._forget()
+            new[:] = True
+        if new.any():
+            self._learn(words, codes[new], places[new])
+        known = np.searchsorted(self.codes, codes)
+        length = self.length[known][word]
+        ends = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
+        ids = self.ids[np.repeat(self.begin[known][word] - ends[:-1], length) + np.arange(ends[-1])]
+        data, bounds = ids.tobytes(), (4 * ends[words.first]).tolist()
+        return [data[a:b] for a, b in pairwise(bounds)]
 
 
 def texts_of(column: pa.Array) -> list[str]:

@@ -24,16 +24,17 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_WORDS = 20_000
 
 
-def worker_cache(purpose: str) -> dict:
+def worker_cache(purpose: str | None = None) -> dict:
     """A dictionary that the Python process keeps between tasks.
 
     Code shipped with a task is rebuilt for every task; what is costly to make (a
     tokenizer, a table of powers) is kept here. A process keeps the data of one purpose
-    only, so a worker that Spark reuses for another operator gives its memory back.
+    only, so a worker that Spark reuses for another operator gives its memory back. Without
+    a purpose, this is the dictionary of the present one.
     """
     name = "_streamfold_worker_cache"
     held = sys.modules.setdefault(name, types.ModuleType(name)).__dict__
-    if held.get("purpose") != purpose:
+    if "data" not in held or purpose not in (None, held["purpose"]):
         held.update(purpose=purpose, data={})
         gc.collect()
         return_memory()
@@ -49,9 +50,11 @@ def return_memory() -> None:
 
 
 def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """A task that leaves no freed memory with the Python process, which Spark reuses."""
+    """A task over word windows that takes over no tables of other operators from the Python
+    process, which Spark reuses, and leaves no freed memory with it."""
 
     def run(batches: Iterator) -> Iterator:
+        worker_cache("windows")
         try:
             yield from task(batches)
         finally:
@@ -120,7 +123,7 @@ class Words:
 
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2 to the 64."""
-    cache = worker_cache("powers")
+    cache = worker_cache()
     if len(cache.get("powers", ((), ()))[0]) < length:
         base = 0x5851F42D4C957F2D
         tables = []
