@@ -105,6 +105,8 @@ def _region_links(members: pa.Table, percent: int) -> pa.Table:
                 continue
             both = shared(pivot, low, high)
             linked = 100 * both >= percent * (sizes[low:high] + sizes[pivot] - both)
+            # Its codes lack the shingles of its own, so a set can seem unlike itself.
+            linked[pivot - low] = True
             joined, first = np.unique(groups[low:high][linked], return_index=True)
             if len(joined) > 1:
                 others = np.flatnonzero(linked)[first] + low

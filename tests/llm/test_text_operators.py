@@ -105,6 +105,14 @@ def test_near_copies_match_all_pairs(spark, region_rows):
     assert len(found) == len(texts)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_a_text_links_to_a_later_one_that_adds_a_tenth(spark, percent):
+    short = [f"w{i}" for i in range(93)]
+    texts = [" ".join(short), " ".join(short + [f"new{i}" for i in range(10)])]
+    found = group_near_copies(frame(spark, texts).coalesce(1).sort("doc_id"), "doc_id", percent=percent).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(0, 90, 0), (7, 100, 0)}
+
+
 @pytest.mark.parametrize("block_bytes", [60, 1_000_000])
 def test_benchmark_passages_match_a_plain_search(spark, block_bytes):
     texts = made_up_texts(3)
