@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streamfold.llm.chunks import materialize
 from streamfold.llm.contamination import contaminated, mark_benchmark_passages
-from streamfold.llm.language import UNKNOWN, held_out, identify_languages, learn_profiles
+from streamfold.llm.language import UNKNOWN, has_letter, held_out, identify_languages, learn_profiles
 from streamfold.llm.near_copies import group_near_copies
 from streamfold.llm.packing import pack_documents
 from streamfold.llm.repeats import remove_repeated_passages
@@ -21,8 +21,10 @@ from streamfold.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language: those with no text or without a letter."""
-    found = identify_languages(docs, learn_profiles(docs.where(~held_out())), lang_pred="__lang",
-                               score="__score")
+    profiles = learn_profiles(docs.where(~held_out()))
+    if not profiles:  # without labels no language has a name, but texts still have one
+        return docs.where(has_letter("text"))
+    found = identify_languages(docs, profiles, lang_pred="__lang", score="__score")
     return found.where(F.col("__lang") != UNKNOWN).select(docs.columns)
 
 

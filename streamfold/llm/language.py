@@ -81,6 +81,11 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return {name: np.array(codes, np.uint32) for name, codes in profiles.items()}
 
 
+def has_letter(text: str):
+    """Whether a text has a letter of any script. A null text has none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text",
                        lang_pred: str = "lang_pred", score: str = "score") -> DataFrame:
     """Add the language of each whole text and a score from 0 to 1 (1: ranks all agree).
@@ -120,8 +125,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text: s
                      pa.array([x for _, x in found], pa.float64())], [*kept, lang_pred, score])
 
     kept = [x for x in docs.columns if x not in (lang_pred, score)]
-    return docs.select(*kept, F.col(text).alias("__text"), F.coalesce(
-        F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__has_letter")).mapInArrow(
+    return docs.select(*kept, F.col(text).alias("__text"), has_letter(text).alias("__has_letter")).mapInArrow(
         identify, StructType([*(docs.schema[x] for x in kept), StructField(lang_pred, StringType()),
                               StructField(score, DoubleType())]))
 

@@ -32,3 +32,11 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert set(kept["benchmark passages"]) == {1, 2, 6, 7, 9}
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {1, 2, 6, 7, 9}
+
+
+def test_texts_stay_when_no_document_has_a_label(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "日本", None), (3, None, None), (4, "12 ?", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
