@@ -1,10 +1,11 @@
 """Corpus-wide counts of word windows, at a few bytes a window.
 
-Rows are written once as chunks of some megabytes of text. Each chunk sends
-the sorted codes of its windows, cut into ranges of the code space. The task
-that gets a range counts every code in it and answers each chunk with one byte
-a code. So what a chunk learns about its windows moves as small arrays,
-however often a window occurs, and no row is made for a pair of occurrences.
+Rows are written once as chunks of some megabytes of text. Each chunk sends the
+distinct codes of its windows with their counts, sorted and cut into ranges of
+the code space. The task that gets a range adds up the counts of every code in
+it and answers each chunk with one byte a code. So what a chunk learns about its
+windows moves as small arrays, however often a window occurs, and no row is made
+for a pair of occurrences.
 """
 
 from __future__ import annotations
@@ -95,14 +96,14 @@ def range_bits(chunks: DataFrame) -> int:
     return max(5, math.ceil(math.log2(max(1, size / RANGE_BYTES))))
 
 
-def _order(codes: np.ndarray, bits: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes cut to the bits that are sent, in ascending order, with that order and
-    the place where each range begins."""
+def _distinct(codes: np.ndarray, bits: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes, cut to the bits that are sent, in ascending order; the order
+    that sorts all codes; and where in it each distinct code begins."""
     cut = codes >> np.uint64(max(0, 64 - bits - 8 * width))
     order = np.argsort(cut)
     cut = cut[order]
-    ranges = codes[order] >> np.uint64(64 - bits)
-    return cut, order, np.searchsorted(ranges, np.arange((1 << bits) + 1, dtype=np.uint64))
+    begins = np.flatnonzero(np.append(True, cut[1:] != cut[:-1])[:len(cut)])
+    return cut[begins], order, begins
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
@@ -138,15 +139,21 @@ def count_codes(rows: DataFrame, codes_of: Codes, bits: int, width: int, name: s
             for row in range(batch.num_rows):
                 row = {k: batch.column(i)[row].as_py() for i, k in enumerate(batch.schema.names)}
                 codes, reference = codes_of(row)
-                cut, order, bounds = _order(codes, bits, width)
+                cut, order, begins = _distinct(codes, bits, width)
+                counts = np.diff(np.append(begins, len(order)))
+                counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+                marked = None if reference is None else np.logical_or.reduceat(reference[order], begins)
+                ranges = codes[order[begins]] >> np.uint64(64 - bits)
+                bounds = np.searchsorted(ranges, np.arange((1 << bits) + 1, dtype=np.uint64))
                 full = np.flatnonzero(np.diff(bounds))
                 spans = [slice(bounds[i], bounds[i + 1]) for i in full]
                 yield pa.RecordBatch.from_pydict({
                     "range": pa.array(full, pa.int32()),
                     "chunk": pa.array([row["chunk"]] * len(full), pa.int64()),
                     "codes": pa.array([_planes(cut[s], width) for s in spans], pa.binary()),
+                    "counts": pa.array([counts[s].tobytes() for s in spans], pa.binary()),
                     "reference": pa.array(
-                        [None if reference is None else np.packbits(reference[order[s]]).tobytes()
+                        [None if marked is None else np.packbits(marked[s]).tobytes()
                          for s in spans], pa.binary())})
 
     def answer(messages: pa.Table) -> pa.Table:
@@ -158,14 +165,16 @@ def count_codes(rows: DataFrame, codes_of: Codes, bits: int, width: int, name: s
         codes = codes[order]
         begins = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
         del codes
-        counts = np.diff(np.append(begins, len(order)))
+        counts = np.concatenate([np.frombuffer(x, f"u{len(x) // n}") for x, n in zip(
+            messages["counts"].to_pylist(), lengths)])
+        counts = np.add.reduceat(counts[order], begins, dtype=np.int64)
         digits = np.frexp(counts.astype(np.float64))[1].astype(np.uint8)
         if messages["reference"].null_count == 0:
             marked = np.concatenate([np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n)
                                      for x, n in zip(messages["reference"], lengths)])
             digits[np.maximum.reduceat(marked[order], begins) == 0] = 1
         found = np.empty(len(order), np.uint8)
-        found[order] = np.repeat(digits, counts)
+        found[order] = np.repeat(digits, np.diff(np.append(begins, len(order))))
         del order, begins, counts
         return_memory()
         ends = np.cumsum(lengths)
@@ -174,7 +183,8 @@ def count_codes(rows: DataFrame, codes_of: Codes, bits: int, width: int, name: s
             "digits": pa.array([found[e - n:e].tobytes() for e, n in zip(ends, lengths)],
                                pa.binary())})
 
-    found = (rows.mapInArrow(returning_memory(send), "range int, chunk long, codes binary, reference binary")
+    found = (rows.mapInArrow(returning_memory(send),
+                             "range int, chunk long, codes binary, counts binary, reference binary")
              .groupBy("range").applyInArrow(answer, "chunk long, range int, digits binary"))
     return materialize(found.groupBy("chunk").agg(
         F.sort_array(F.collect_list(F.struct("range", "digits"))).alias(name)), name)
@@ -184,6 +194,7 @@ def answered(codes: np.ndarray, answers: list[dict] | None, bits: int, width: in
     """The binary digits of each code's count, in the order of ``codes``."""
     digits = np.empty(len(codes), np.uint8)
     if len(codes):
-        digits[_order(codes, bits, width)[1]] = np.frombuffer(
-            b"".join(x["digits"] for x in answers), np.uint8)
+        _, order, begins = _distinct(codes, bits, width)
+        digits[order] = np.repeat(np.frombuffer(b"".join(x["digits"] for x in answers), np.uint8),
+                                  np.diff(np.append(begins, len(order))))
     return digits

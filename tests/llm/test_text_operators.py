@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from streamfold.llm.chunks import answered, count_codes
 from streamfold.llm.contamination import mark_benchmark_passages
 from streamfold.llm.language import identify_languages, learn_profiles
 from streamfold.llm.near_copies import group_near_copies
@@ -86,6 +87,20 @@ def test_repeated_passages_go_and_nothing_else(spark):
         assert found[i].codes == "src"
 
 
+@pytest.mark.parametrize("width", [4, 8])
+def test_a_code_is_sent_once_for_each_chunk(spark, width):
+    several = np.array([3, 1 << 63, 5 << 40, 7 << 50], np.uint64)
+    codes = {0: np.repeat(several, [1, 300, 2, 1]), 1: several[[1, 3, 1]], 2: several[:0]}
+    marked = {0: np.arange(304) != 303, 1: np.array([True, False, False]), 2: np.empty(0, bool)}
+    rows = spark.createDataFrame([(i,) for i in codes], "chunk long")
+    found = {r.chunk: r.n for r in count_codes(
+        rows, lambda row: (codes[row["chunk"]], marked[row["chunk"]]), 5, width, "n").collect()}
+    assert {k: sum(len(x.digits) for x in v) for k, v in found.items()} == {0: 4, 1: 2}
+    # 302 occurrences have 9 binary digits; the last code is never marked and counts once.
+    assert answered(codes[0], found[0], 5, width).tolist() == [1, *[9] * 300, 2, 2, 1]
+    assert answered(codes[1], found[1], 5, width).tolist() == [9, 1, 9]
+
+
 @pytest.mark.parametrize("region_rows", [3, 1000])
 def test_near_copies_match_all_pairs(spark, region_rows):
     texts = made_up_texts(2)
