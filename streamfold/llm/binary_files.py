@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,15 @@ def write_binary_files(df: DataFrame, column: str, path: str, end: str,
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
-    """Whole files as (file, content). The names sort in the order of writing."""
+    """Whole files as (file, content); ``writing_order`` sorts them as they were written."""
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select(
         F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+
+
+def writing_order(file: str) -> list[Column]:
+    """The numbers in a file's name: that of the task, then that of its file.
+
+    The names themselves don't sort this way, as longer numbers have more digits.
+    """
+    return [F.regexp_extract(file, pattern, 1).cast("long")
+            for pattern in (r"^part-(\d+)", r"-c(\d+)(?:\.|$)")]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from .binary_files import read_binary_files, write_binary_files
+from .binary_files import read_binary_files, write_binary_files, writing_order
 from .chunks import materialize, pack_table, unpack_table
 from .tokenizing import WordEncoder, ship_tokenizer, tokenizer_path
 from .words import text_slices
@@ -139,17 +139,23 @@ def read_token_files(spark: SparkSession, path: str, key_type: str = "long") ->
         decode, f"file string, key {key_type}, start long, n_tokens long, ids binary")
 
 
+def token_places(spark: SparkSession, path: str, key_type: str = "long") -> DataFrame:
+    """Where every document lies in the ids of all files of ``path``: (key, start, n_tokens,
+    ids_crc32). The checksum covers the ids as little-endian unsigned 32-bit numbers."""
+    docs = materialize(read_token_files(spark, path, key_type).select(
+        "file", "key", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token-places")
+    # One row per file: files are far fewer than documents.
+    files = docs.groupBy("file").agg(F.sum("n_tokens").alias("size")).select(
+        "file", (F.sum("size").over(Window.orderBy(*writing_order("file"))) - F.col("size"))
+        .alias("before"))
+    return docs.join(files, "file").select(
+        "key", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+
+
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ids of all documents, read the files back, and return per document its
     place in the whole stream of ids, its number of ids and their CRC-32."""
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), "doc_id", "text",
                       tokenizer_path("word_bpe_49k.json"), 1, path)
-    docs = materialize(read_token_files(spark, path).select(
-        "file", F.col("key").alias("doc_id"), "start", "n_tokens",
-        F.crc32("ids").alias("ids_crc32")), "token-places")
-    # One row per file: files are far fewer than documents.
-    files = docs.groupBy("file").agg(F.sum("n_tokens").alias("size")).select(
-        "file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("before"))
-    return docs.join(files, "file").select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    return token_places(spark, path).withColumnRenamed("key", "doc_id")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from streamfold.llm.binary_files import write_binary_files
 from streamfold.llm.chunks import answered, count_codes
 from streamfold.llm.contamination import mark_benchmark_passages
 from streamfold.llm.language import identify_languages, learn_profiles
@@ -21,7 +22,8 @@ from streamfold.llm.near_copies import group_near_copies
 from streamfold.llm.packing import pack_documents, plan_packs
 from streamfold.llm.repeats import remove_repeated_passages
 from streamfold.llm.token_counts import count_tokens, read_cache
-from streamfold.llm.token_files import Segment, pack_segment, read_token_files, write_token_files
+from streamfold.llm.token_files import (END, Segment, pack_segment, read_token_files, token_places,
+                                        write_token_files)
 from streamfold.llm.tokenizing import tokenizer_path
 from streamfold.llm.words import ALPHANUMERIC, FOLDED, PLAIN, split_words
 from streamfold.session import scratch_path
@@ -186,6 +188,16 @@ def test_token_files_give_back_every_id(spark):
     assert [r.key for r in rows] == [i * 7 for i in range(len(texts))]
 
 
+def test_places_follow_the_order_of_more_than_a_thousand_files(spark):
+    path = scratch_path(spark, "many-files")
+    segments = [(bytes(pack_segment(pa.array([i]), [np.full(i % 7 + 1, i, "<u4").tobytes()])),)
+                for i in range(1105)]
+    write_binary_files(spark.createDataFrame(segments, "segment binary").coalesce(1), "segment", path,
+                       END, records_per_file=1)
+    found = {r.key: r.start for r in token_places(spark, path).collect()}
+    assert found == {i: sum(j % 7 + 1 for j in range(i)) for i in range(1105)}
+
+
 def test_any_range_of_a_segment_can_be_read_alone():
     rng = np.random.default_rng(5)
     ids = rng.choice([3, 255, 256, 70_000, 2**32 - 1], 3000).astype("<u4")
