@@ -10,8 +10,8 @@ import os
 
 import pytest
 
-from streamfold.plans import (messages, names, numbers, people, posts, readings, sales, ticks,
-                              trades)
+from streamfold.plans import (messages, names, numbers, people, posts, prices, readings, sales,
+                              ticks, trades)
 from tests.conftest import assert_same_rows, data_root
 
 SMALL = 500  # rows per bucket: forces many buckets per key at test scale
@@ -72,6 +72,9 @@ CASES = [
      trades.TRADE_MINUTE_CHANGE_REPORT_SQL, ["trade_prints"]),
     (functools.partial(trades.trade_large_change_alerts, rows_per_bucket=SMALL),
      trades.TRADE_LARGE_CHANGE_ALERTS_SQL, ["trade_prints"]),
+    (functools.partial(prices.trade_alert_outcomes, rows_per_bucket=SMALL),
+     prices.TRADE_ALERT_OUTCOMES_SQL, ["trade_prints"]),
+    (prices.trade_symbol_correlations, prices.TRADE_SYMBOL_CORRELATIONS_SQL, ["trade_prints"]),
     (functools.partial(ticks.ticks_event_time_window_sums, rows_per_bucket=SMALL),
      ticks.TICKS_EVENT_TIME_WINDOW_SUMS_SQL, ["tick_feed"]),
     (functools.partial(ticks.tick_late_rows, rows_per_bucket=SMALL),
