@@ -5,7 +5,8 @@ windows are counted. A phrase of three, two or one words is the beginning of suc
 ROLLUP adds up its count from theirs.
 
 Nearly all windows of four words are unique. They are cut short before they are counted: where
-a pair, triple or four of words is too rare to be a phrase, the rest of the window is padding.
+a pair, triple or four of words is too rare to be a phrase, the rest of the window is padding,
+and so is a word that belongs to no frequent pair.
 The corpus-wide counts of window codes tell where that is. They may be too high, never too
 low, so every phrase that is frequent enough keeps its exact count.
 """
@@ -26,6 +27,9 @@ from .words import Words, WordRule, mix, returning_memory, split_words, window_c
 
 LONGEST = 4
 UNKNOWN = "und"
+#: Bytes of a window's code that are compared within a range of codes. A false match only lets
+#: a rare window be counted in full.
+CODE_BYTES = 3
 _PLACES = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
@@ -85,16 +89,20 @@ class _Windows:
         triple = pair & _ahead(pair, 1)
         return triple, triple & _ahead(pair, 2)
 
-    def long(self, pair: np.ndarray) -> np.ndarray:
+    def long(self, word: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of frequent words, marked where a frequent pair holds them, then of longer windows."""
         triple, four = self.long_starts(pair)
-        return np.concatenate([self.codes(3, triple), self.codes(4, four)])
+        paired = (pair | np.concatenate([[False], pair[:-1]])[:len(pair)])[word]
+        codes = np.concatenate([self.codes(1, word), self.codes(3, triple), self.codes(4, four)])
+        return codes, np.concatenate([paired, np.ones(len(codes) - len(paired), bool)])
 
     def lengths(self, word: np.ndarray, pair: np.ndarray, often: np.ndarray) -> np.ndarray:
         """How many words of each window are kept."""
         triple, four = self.long_starts(pair)
-        cut = int(triple.sum())
-        triple[triple], four[four] = often[:cut], often[cut:]
-        return word.astype(np.int8) + pair + triple + (four & triple)
+        cuts = np.cumsum([word.sum(), triple.sum()])
+        word = word.copy()
+        word[word], triple[triple], four[four] = np.split(often, cuts)
+        return word.astype(np.int8) + (pair & word) + (triple & word) + (four & triple & word)
 
     def counted(self, lengths: np.ndarray) -> pa.Table:
         """The distinct padded windows with their counts."""
@@ -120,8 +128,8 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang",
 
     Words are runs of anything but spaces and tabs, with A-Z as a-z. A phrase is a run of words
     of one text without a line end or any of ``.,;:!?`` between them. Overlapping occurrences
-    count. Phrases that occur less than ``least`` times in their group are left out. The row of
-    no words has the number of all words of the group.
+    count. Phrases that occur less than ``least`` times in their group are left out, and single
+    words that occur in no other phrase may be. The row of no words has the number of all words.
 
     A null group is ``und``. Null and empty texts have no words; an empty table gives no rows.
     """
@@ -130,14 +138,14 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang",
     windows = lambda row: _Windows(row, "text", "group")
 
     def often(codes: np.ndarray, answers: list[dict] | None) -> np.ndarray:
-        return answered(codes, answers, bits, 4) >= enough
+        return answered(codes, answers, bits, CODE_BYTES) >= enough
 
     def short(row: dict) -> tuple[np.ndarray, None]:
         return windows(row).short(), None
 
-    def long(row: dict) -> tuple[np.ndarray, None]:
+    def long(row: dict) -> tuple[np.ndarray, np.ndarray]:
         held = windows(row)
-        return held.long(held.frequent_short(often(held.short(), row["short"]))[1]), None
+        return held.long(*held.frequent_short(often(held.short(), row["short"])))
 
     def padded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,21 +153,22 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang",
                 row = {x: batch[x][at].as_py() for x in ("data", "short", "long")}
                 held = windows(row)
                 word, pair = held.frequent_short(often(held.short(), row["short"]))
-                lengths = held.lengths(word, pair, often(held.long(pair), row["long"]))
+                lengths = held.lengths(word, pair, often(held.long(word, pair)[0], row["long"]))
                 yield from held.counted(lengths).to_batches()
 
-    found = chunks.join(count_codes(chunks, short, bits, 4, "short"), "chunk", "left")
-    found = found.join(count_codes(found, long, bits, 4, "long"), "chunk", "left")
+    found = chunks.join(count_codes(chunks, short, bits, CODE_BYTES, "short"), "chunk", "left")
+    found = found.join(count_codes(found, long, bits, CODE_BYTES, "long"), "chunk", "left")
     longest = found.mapInArrow(returning_memory(padded), "group string, " + "".join(
         f"{x} string, " for x in _PLACES) + "count long")
-    # The level says how many columns are summed over; padding ends a window before its level.
-    words = F.filter(F.array(*_PLACES), lambda word: word.isNotNull())
-    level = F.lit(LONGEST) - F.log2(F.col("level") + 1).cast("int")
-    return (longest.rollup("group", *_PLACES)
-            .agg(F.sum("count").alias("count"), F.grouping_id().alias("level"))
-            .where("group IS NOT NULL").select("group", words.alias("words"), "count", level.alias("level"))
-            .where((F.size("words") == F.col("level")) & ((F.col("level") == 0) | (F.col("count") >= least)))
-            .drop("level"))
+    # A level sums over the last columns, whose bits are set in its id. Windows count for the
+    # levels that they reach without padding.
+    reached = F.col("level") == (1 << LONGEST) - 1
+    for size, name in enumerate(_PLACES, 1):
+        reached |= (F.col("level") == (1 << LONGEST - size) - 1) & F.col(name).isNotNull()
+    totals = longest.rollup("group", *_PLACES).agg(
+        F.sum("count").alias("count"), F.grouping_id().alias("level")).where(reached)
+    return totals.where((F.col(_PLACES[0]).isNull()) | (F.col("count") >= least)).select(
+        "group", F.filter(F.array(*_PLACES), lambda word: word.isNotNull()).alias("words"), "count")
 
 
 def find_collocations(phrases: DataFrame, most: int = 2000) -> DataFrame:
