@@ -8,38 +8,36 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.session import checkpoint_root
+from streamfold.session import scratch_path
 
 
 def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame],
                   finished: Callable[[DataFrame], Column], max_iterations: int | None = None,
-                  checkpoint_every: int = 10, steps_col: str = "steps") -> DataFrame:
+                  steps_col: str = "steps") -> DataFrame:
     """Apply ``step`` to unfinished rows until ``finished`` holds for all.
 
     Each row leaves with the number of steps it took (0 if it started
-    finished). A row for which ``finished`` is null goes on. Work shrinks as rows finish. Lineage is cut with reliable
-    checkpoints in the session's checkpoint folder every ``checkpoint_every``
-    rounds, so long loops neither grow the plan without bound nor depend on
-    lost executors. There is no limit on the rounds unless the caller sets
-    ``max_iterations``; rows still unfinished after it raise an error.
+    finished). A row for which ``finished`` is null goes on. ``step`` keeps the
+    columns and their types. There is no limit on the rounds unless the caller
+    sets ``max_iterations``; rows still unfinished after it raise an error.
+
+    Every round is written to the session's shared checkpoint folder, finished
+    rows apart from the others, and the next round starts from there. So no step
+    is computed twice, and the plan stays the same size however many rounds
+    there are.
     """
-    checkpoint_root(df.sparkSession)
+    spark, root = df.sparkSession, scratch_path(df.sparkSession, "iterate")
     current = df.withColumn(steps_col, F.lit(0).cast("int"))
-    done_parts = []
+    columns = current.columns
+    stored = current.withColumn("__finished", F.lit(True)).schema
     for i in count():
-        flag = F.coalesce(finished(current), F.lit(False))
-        done_parts.append(current.filter(flag))
-        current = current.filter(~flag)
-        if i % checkpoint_every == checkpoint_every - 1:
-            current = current.checkpoint(eager=True)
-            if current.isEmpty():
-                break
-        if i == max_iterations:
-            if not current.isEmpty():
-                raise RuntimeError(f"rows still unfinished after {max_iterations} steps")
+        path = f"{root}/__round={i}"
+        current.select(*columns, F.coalesce(finished(current), F.lit(False)).alias("__finished")
+                       ).write.partitionBy("__finished").parquet(path)
+        left = spark.read.schema(stored).parquet(path).filter("NOT __finished").select(*columns)
+        if left.isEmpty():
             break
-        current = step(current).withColumn(steps_col, F.col(steps_col) + 1)
-    result = done_parts[0]
-    for part in done_parts[1:]:
-        result = result.unionByName(part)
-    return result
+        if i == max_iterations:
+            raise RuntimeError(f"rows still unfinished after {max_iterations} steps")
+        current = step(left).withColumn(steps_col, F.col(steps_col) + 1)
+    return spark.read.schema(stored).parquet(root).filter("__finished").select(*columns)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.parsing import parse_key_value
+from streamfold.operators.recent import recent_outliers
 from streamfold.operators.running import DEFAULT_ROWS_PER_BUCKET
 from streamfold.operators.windows import count_groups
 from streamfold.sources.tables import read_table
@@ -67,6 +68,14 @@ def readings_open_group_state(spark: SparkSession, tables_dir: str, n: int = GRO
         F.col("value_sum").alias("pending_sum"), "first_seq")
 
 
+def reading_outliers(spark: SparkSession, tables_dir: str, n: int = 20, limit: int = 4,
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Readings more than ``limit`` standard deviations from the mean of their key's last ``n``."""
+    raw = read_table(spark, tables_dir, "reading_lines").select("seq")
+    readings = reading_lines_typed(spark, tables_dir).select("seq", "key", "value")
+    return recent_outliers(readings, "key", "seq", "value", n, limit, rows_per_bucket, raw)
+
+
 _TYPED = r"""
 WITH f AS (SELECT seq, arrival_ts, line,
                   string_split(regexp_replace(line, ',+$', ''), ',') AS flds FROM reading_lines),
@@ -104,3 +113,15 @@ READINGS_OPEN_GROUP_STATE_SQL = _GROUPS + """
 SELECT key, CAST(size AS INTEGER) AS pending_count, value_sum AS pending_sum, first_seq
 FROM s WHERE size < 5
 """
+
+READING_OUTLIERS_SQL = _TYPED + """,
+r AS (SELECT seq, key, value, COUNT(*) OVER w AS held, SUM(CAST(value AS HUGEINT)) OVER w AS total,
+             SUM(CAST(value AS HUGEINT) * value) OVER w AS squares
+      FROM p WHERE reason IS NULL
+      WINDOW w AS (PARTITION BY key ORDER BY seq ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT seq, key, value, CAST(total AS DOUBLE) / 20 AS prior_mean,
+       sqrt(CAST(20 * squares - total * total AS DOUBLE)) / 20 AS prior_stddev
+FROM r WHERE held = 20
+  AND (20 * CAST(value AS HUGEINT) - total) * (20 * CAST(value AS HUGEINT) - total)
+      > 16 * (20 * squares - total * total)
+"""

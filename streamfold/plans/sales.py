@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.parsing import parse_day_first_date
@@ -49,12 +49,14 @@ MONTHS = ["January", "February", "March", "April", "May", "June", "July", "Augus
           "October", "November", "December"]
 
 
-def sales_month_top_products(spark: SparkSession, tables_dir: str, places: int = 10) -> DataFrame:
+def sales_month_top_products(spark: SparkSession, tables_dir: str, places: int = 10,
+                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The most profitable products of every month, with their rank in the month before.
 
     Month names count in any case and products without the spaces around them. All
     products are ranked by profit, ties by name; sales with no known month, product or
-    profit are skipped.
+    profit are skipped. A rank is a running count along falling profit, so no task sorts all
+    products of a month.
     """
     number = F.array_position(F.array(*map(F.lit, MONTHS)), F.initcap("month"))
     totals = (read_table(spark, tables_dir, SALES)
@@ -63,8 +65,10 @@ def sales_month_top_products(spark: SparkSession, tables_dir: str, places: int =
               .groupBy("number", "product")
               .agg(F.sum("profit").cast("long").alias("profit_sum"),
                    F.count(F.lit(1)).alias("sale_count")))
-    by_profit = Window.partitionBy("number").orderBy(F.desc("profit_sum"), "product")
-    ranked = totals.withColumn("rank", F.row_number().over(by_profit))
+    ranked = running_aggregate(
+        totals.withColumn("loss", F.bitwise_not("profit_sum")), ["number"],
+        ["loss", "product"], {"rank": running_count()}, rows_per_bucket=rows_per_bucket
+    ).withColumn("rank", F.col("rank").cast("int"))
     before = ranked.select((F.col("number") % 12 + 1).alias("number"), "product",
                            F.col("rank").alias("previous_rank"))
     return ranked.filter(F.col("rank") <= places).join(before, ["number", "product"], "left").select(

@@ -24,11 +24,15 @@ from streamfold.functions.text import has_prefix
 from streamfold.operators.lateness import is_late, prior_high, window_start_micros
 from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, Running, running_count,
                                           running_max, running_min, running_sum)
+from streamfold.operators.trends import hour_of, hour_start
 from streamfold.plans.messages import record_tokens
+from streamfold.plans.posts import english_word_uses
 from streamfold.plans.sales import every_nth_sale, running_measure
 from streamfold.plans.trades import valid_trades
 from streamfold.sources.streams import stream_parquet
-from streamfold.streaming.running import GroupSumsJob, RunningJob, TotalsJob
+from streamfold.streaming.hours import HourlyWordsJob, RisingWordsJob
+from streamfold.streaming.running import (GroupSumsJob, OutlierJob, RunningJob,
+                                          TotalsJob)
 from streamfold.streaming.versioned import (latest_version, read_all_versions, read_latest,
                                             read_version, write_version)
 from streamfold.streaming.windows import SalesWindowJob
@@ -157,12 +161,21 @@ def start_reading_group_sums(spark: SparkSession, source: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per key, the sum of every complete group of ``n`` valid readings."""
     lines = stream_parquet(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+    job = GroupSumsJob(_totals(checkpoint), sink, ["seq"], _readings, n)
+    return _run(lines.select("seq", "line"), job, checkpoint, available_now)
+
+
+def _readings(rows: DataFrame) -> DataFrame:
+    return parse_key_value(rows, "line").filter(F.col("reason").isNull()).select("seq", "key", "value")
 
-    def readings(rows: DataFrame) -> DataFrame:
-        return parse_key_value(rows, "line").filter(F.col("reason").isNull()).select(
-            "seq", "key", "value")
 
-    job = GroupSumsJob(_totals(checkpoint), sink, ["seq"], readings, n)
+def start_reading_spikes(spark: SparkSession, source: str, checkpoint: str, sink: str, n: int = 20,
+                         limit: int = 4, available_now: bool = False,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Report readings more than ``limit`` standard deviations from the mean of their key's last
+    ``n``. Readings count in the order in which they arrive."""
+    lines = stream_parquet(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+    job = OutlierJob(_totals(checkpoint), sink, ["seq"], _readings, n, limit)
     return _run(lines.select("seq", "line"), job, checkpoint, available_now)
 
 
@@ -213,6 +226,22 @@ def start_english_posts(spark: SparkSession, source: str, checkpoint: str, sink:
     return _run(posts, write, checkpoint, available_now)
 
 
+def rising_post_words(spark: SparkSession, checkpoint: str, sink: str, top: int = 10) -> RisingWordsJob:
+    """The job that lists each hour's rising words of English posts; ``trend_rows`` names its columns."""
+    def uses(batch: DataFrame) -> DataFrame:
+        return english_word_uses(batch.select("post_id", "received_ts", post_fields("payload").alias("f")))
+
+    return RisingWordsJob(spark, _totals(checkpoint), sink, uses, top=top)
+
+
+def start_post_words(spark: SparkSession, source: str, checkpoint: str, job: HourlyWordsJob,
+                     available_now: bool = False,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Run an hourly job over the post feed; the job reads its results."""
+    return _run(stream_parquet(spark, source, POSTS_SCHEMA, max_files_per_trigger), job, checkpoint,
+                available_now)
+
+
 # --- parity side outputs ----------------------------------------------------
 
 NUMBERS_SCHEMA = "seq BIGINT, n INT"
@@ -264,6 +293,35 @@ def start_word_running_counts(spark: SparkSession, source: str, checkpoint: str,
     return _run(records, job, checkpoint, available_now)
 
 
+def hourly_message_words(spark: SparkSession, checkpoint: str, sink: str,
+                         topic: str = "words-a") -> HourlyWordsJob:
+    """The job that counts the words of one topic in every hour of record time.
+
+    ``hourly_word_rows`` names its columns. Redelivered records count once."""
+    def uses(batch: DataFrame) -> DataFrame:
+        records = batch.filter((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
+        return record_tokens(records).select(
+            F.col("timestamp").alias("ts"), hour_of("timestamp").alias("hour"), "word",
+            F.concat_ws(":", "partition", "offset", "pos").alias("id"))
+
+    return HourlyWordsJob(spark, _totals(checkpoint), sink, uses)
+
+
+def start_message_words(spark: SparkSession, source: str, checkpoint: str, job: HourlyWordsJob,
+                        available_now: bool = False,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Run an hourly job over the message log; the job reads its results."""
+    return _run(stream_parquet(spark, source, MESSAGES_SCHEMA, max_files_per_trigger), job, checkpoint,
+                available_now)
+
+
+def hourly_word_rows(counts: DataFrame) -> DataFrame:
+    """Hourly counts with the bounds of their hour."""
+    return counts.select(hour_start("hour").alias("window_start"),
+                         (hour_start("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "word",
+                         F.col("count").alias("word_count"))
+
+
 # --- trade window reports and alerts --------------------------------------
 
 HIGH_STATE_SCHEMA = "high_us BIGINT"

@@ -14,9 +14,10 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamfold.operators.recent import recent_outliers
 from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, Running, running_aggregate,
                                           running_totals)
 from streamfold.operators.windows import count_groups
@@ -126,3 +127,28 @@ class GroupSumsJob(KeyedJob):
         columns = ["group_no", "size", "value_sum", "first_seq", "last_seq"]
         write_version(latest.groupBy("key").agg(F.max(F.struct(*columns)).alias("g"))
                       .select("key", "g.*"), self.state, "totals", batch_id)
+
+
+@dataclass
+class OutlierJob(KeyedJob):
+    """Write the readings that lie far outside the last ``n`` values of their key.
+
+    The totals hold these values, numbered from the latest one.
+    """
+
+    n: int
+    limit: int
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+
+    def process(self, rows, before, batch_id):
+        rows = rows.select("seq", "key", "value", F.col("seq").alias("place"))
+        if before is not None:
+            first = rows.agg(F.min("seq")).first()[0] or 0
+            rows = rows.unionByName(before.select(
+                F.lit(None).cast("long").alias("seq"), "key", "value",
+                (F.lit(first) - F.col("back")).alias("place")))
+        found = recent_outliers(rows, "key", "place", "value", self.n, self.limit, self.rows_per_bucket)
+        write_version(found.filter("seq IS NOT NULL").drop("place"), self.sink, "rows", batch_id)
+        latest = Window.partitionBy("key").orderBy(F.desc("place"))
+        write_version(rows.select("key", "value", F.row_number().over(latest).alias("back"))
+                      .filter(F.col("back") <= self.n), self.state, "totals", batch_id)

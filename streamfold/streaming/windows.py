@@ -3,7 +3,8 @@
 The clock is the latest arrival time that an earlier batch has seen, less a
 stated delay. A window is written once the clock has passed its end. A sale that
 comes after its window was written goes to the table ``late``, so every sale
-is either in a total or there.
+is either in a total or there. A sale that is delivered again (the same ``seq``) changes
+nothing.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from streamfold.operators.running import DEFAULT_ROWS_PER_BUCKET
 from streamfold.operators.windows import window_summary
 from streamfold.plans.sales import (merge_aggs, session_rows, session_spans, window_aggs,
                                     window_columns)
+from streamfold.streaming.running import first_deliveries
 from streamfold.streaming.versioned import (latest_version, read_all_versions, version_path,
                                             write_version)
 
@@ -38,7 +40,9 @@ class SalesWindowJob:
     delay_seconds: float = 60.0
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sales = batch.filter("month IS NOT NULL AND profit IS NOT NULL").persist()
+        fresh = first_deliveries(batch, ["seq"], self.state, batch_id).persist()
+        write_version(fresh.select("seq"), self.state, "consumed", batch_id)
+        sales = fresh.filter("month IS NOT NULL AND profit IS NOT NULL")
         before, clock = None, None
         if batch_id:
             before = self._state("open", batch_id - 1)
@@ -56,7 +60,7 @@ class SalesWindowJob:
         write_version(self.spark.createDataFrame([(clock,)], CLOCK_SCHEMA), self.state, "clock",
                       batch_id)
         windows.unpersist()
-        sales.unpersist()
+        fresh.unpersist()
 
     def _state(self, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(version_path(self.state, name, version))

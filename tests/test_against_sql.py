@@ -28,7 +28,8 @@ CASES = [
      ["people", "places"]),
     (sales.sales_profit_by_month_category, sales.SALES_PROFIT_BY_MONTH_CATEGORY_SQL,
      ["sale_records"]),
-    (sales.sales_month_top_products, sales.SALES_MONTH_TOP_PRODUCTS_SQL, ["sale_records"]),
+    (functools.partial(sales.sales_month_top_products, rows_per_bucket=SMALL),
+     sales.SALES_MONTH_TOP_PRODUCTS_SQL, ["sale_records"]),
     (numbers.numbers_iterate_to_target, numbers.NUMBERS_ITERATE_TO_TARGET_SQL, ["seed_feed"]),
     (sales.sales_daily_profit, sales.SALES_DAILY_PROFIT_SQL, ["sale_records"]),
     (sales.sales_month_running_state, sales.SALES_MONTH_RUNNING_STATE_SQL, ["sale_records"]),
@@ -64,6 +65,7 @@ CASES = [
     (posts.post_feed_rejects, posts.POST_FEED_REJECTS_SQL, ["post_feed"]),
     (posts.english_post_texts, posts.ENGLISH_POST_TEXTS_SQL, ["post_feed"]),
     (posts.english_post_word_counts, posts.ENGLISH_POST_WORD_COUNTS_SQL, ["post_feed"]),
+    (posts.post_word_trends, posts.POST_WORD_TRENDS_SQL, ["post_feed"]),
     (trades.trade_prints_typed, trades.TRADE_PRINTS_TYPED_SQL, ["trade_prints"]),
     (trades.trade_prints_rejects, trades.TRADE_PRINTS_REJECTS_SQL, ["trade_prints"]),
     (functools.partial(trades.trade_late_prints, rows_per_bucket=SMALL),
@@ -85,6 +87,8 @@ CASES = [
      readings.READINGS_BATCH_OF_FIVE_SUMS_SQL, ["reading_lines"]),
     (functools.partial(readings.readings_open_group_state, rows_per_bucket=SMALL),
      readings.READINGS_OPEN_GROUP_STATE_SQL, ["reading_lines"]),
+    (functools.partial(readings.reading_outliers, rows_per_bucket=SMALL),
+     readings.READING_OUTLIERS_SQL, ["reading_lines"]),
 ]
 
 ORDERED = [

@@ -106,12 +106,11 @@ BUILT_IN = [sales.sales_running_sum, sales.sales_session_totals, trades.trade_mi
 def test_built_in_plans_have_no_python_and_no_unbounded_single_task(spark, tables_dir, job):
     plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Pandas" not in plan
-    # The only single-partition step allowed is the prefix over one row per bucket.
-    for line in plan.splitlines():
+    # Only the prefix over the summed buckets may run in one task: a table of one row per bucket.
+    lines = plan.splitlines()
+    for at, line in enumerate(lines):
         if "SinglePartition" in line:
-            assert "__bucket" in plan
-    # A window with an empty partition list runs in one task; only the
-    # per-bucket prefix table (one row per bucket) may do that.
-    for line in plan.splitlines():
+            below = next(x for x in lines[at + 1:] if "Project" not in x)
+            assert "HashAggregate(keys=[__bucket#" in below, below
         if "Window [" in line and "], [], [" in line:
-            assert "__bucket" in line, line
+            assert "], [], [__bucket#" in line, line

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamfold.operators.iterate import iterate_until
@@ -54,11 +55,29 @@ def test_routes_in_one_pass(spark, tmp_path):
 def test_iterate_until_counts_steps(spark):
     seeds = spark.createDataFrame([(s,) for s in (0, 3, 10, 5, 9)], "v long")
     out = iterate_until(seeds, lambda df: df.withColumn("v", F.col("v") + 1),
-                        lambda df: F.col("v") >= 10, checkpoint_every=4)
+                        lambda df: F.col("v") >= 10)
     assert sorted((r["v"], r["steps"]) for r in out.collect()) == [
         (10, 0), (10, 1), (10, 5), (10, 7), (10, 10)]
 
 
+def test_a_long_iteration_computes_every_step_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def one_more(rows):
+        for row in rows:
+            calls.add(len(row))
+            yield row.assign(v=row.v + 1)
+
+    seeds = spark.createDataFrame([(0,), (20,)], "v long").coalesce(1)
+    step = lambda df: df.mapInPandas(one_more, df.schema)
+    out = iterate_until(seeds, step, lambda df: F.col("v") >= 40)
+    assert sorted((r.v, r.steps) for r in out.collect()) == [(40, 20), (40, 40)]
+    assert calls.value == 60
+    assert out._jdf.queryExecution().executedPlan().toString().count("Scan") == 1
+    with pytest.raises(RuntimeError):
+        iterate_until(seeds, step, lambda df: F.col("v") >= 40, max_iterations=3)
+
+
 def test_message_log_load_is_idempotent(spark, tmp_path):
     import datetime as dt
 
@@ -82,8 +101,8 @@ def test_outputs_render_job_rows(spark, tmp_path):
     totals = spark.createDataFrame([("June", 339), ("August", 562), ("July", 859)],
                                    "month string, profit_sum long").orderBy("profit_sum")
     outputs.write_month_totals(totals, str(tmp_path / "totals"))
-    lines = [r[0] for r in spark.read.text(str(tmp_path / "totals")).collect()]
-    assert sorted(lines) == ["August,562", "July,859", "June,339"]
+    lines = "".join(part.read_text() for part in sorted((tmp_path / "totals").glob("part-*")))
+    assert lines.split() == ["June,339", "August,562", "July,859"]
 
     running = spark.createDataFrame([("June", "Category5", "Bat", 12)],
                                     "m string, c string, p string, v long")

@@ -197,7 +197,8 @@ def _replay_windows(spark, root, kind, deliveries, **options):
 
 @pytest.mark.parametrize("kind", WINDOW_JOBS)
 def test_window_streams_match_batch_in_any_order_of_arrival(spark, tmp_path, kind):
-    job = _replay_windows(spark, str(tmp_path / kind), kind, [SALES[6:], SALES[3:6], SALES[:3]])
+    # Some sales are delivered twice.
+    job = _replay_windows(spark, str(tmp_path / kind), kind, [SALES[6:], SALES[2:7], SALES[:4]])
     batch_dir = _table(spark, str(tmp_path / "b"), "sale_records", SALES, jobs.SALES_SCHEMA)
     assert _rows(job.read(ended=True)) == _rows(WINDOW_JOBS[kind][1](spark, batch_dir))
     assert job.read_late().count() == 0
