@@ -15,36 +15,54 @@ from streamfold.operators.running import DEFAULT_ROWS_PER_BUCKET
 from streamfold.sources.tables import read_table
 
 
-def _windowed(spark, tables_dir, size_ms, rows_per_bucket):
-    ticks = read_table(spark, tables_dir, "tick_feed").select("seq", "ts_ms", "value")
+def mark_ticks(ticks: DataFrame, size_ms: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               high: int | None = None) -> DataFrame:
+    """Ticks with the bounds of their window and the highest time of any tick before them.
+
+    ``high`` is the highest time that was reached before all of these ticks.
+    """
     marked = prior_high(ticks, "seq", "ts_ms", "high_ts_ms", rows_per_bucket=rows_per_bucket)
+    if high is not None:
+        marked = marked.withColumn("high_ts_ms", F.greatest("high_ts_ms", F.lit(high)))
     start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms))
     return marked.select("*", start.alias("start_ms"), (start + F.lit(size_ms)).alias("end_ms"))
 
 
+def window_totals(ticks: DataFrame) -> DataFrame:
+    """Value sum and count per window. The window is the grouping key, so this runs in parallel."""
+    return ticks.groupBy("start_ms", "end_ms").agg(
+        F.sum("value").cast("long").alias("value_sum"), F.count(F.lit(1)).alias("tick_count"))
+
+
+def window_rows(totals: DataFrame) -> DataFrame:
+    """Window totals with their bounds as timestamps."""
+    return totals.select(F.timestamp_millis("start_ms").alias("window_start"),
+                         F.timestamp_millis("end_ms").alias("window_end"), "value_sum", "tick_count")
+
+
+def late_rows(late: DataFrame) -> DataFrame:
+    """Late ticks with their window and the high mark that closed it."""
+    return late.select("seq", "ts_ms", F.timestamp_millis("start_ms").alias("window_start"),
+                       "high_ts_ms")
+
+
+def _windowed(spark, tables_dir, size_ms, rows_per_bucket):
+    ticks = read_table(spark, tables_dir, "tick_feed").select("seq", "ts_ms", "value")
+    return mark_ticks(ticks, size_ms, rows_per_bucket)
+
+
 def ticks_event_time_window_sums(spark: SparkSession, tables_dir: str, size_ms: int = 5000,
                                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Value sum and count per epoch-aligned window, over ticks that were not late.
-
-    The window is part of the grouping key, so this unkeyed job still runs
-    in parallel.
-    """
+    """Value sum and count per epoch-aligned window, over ticks that were not late."""
     rows = _windowed(spark, tables_dir, size_ms, rows_per_bucket)
-    return (rows.filter(~is_late(F.col("high_ts_ms"), F.col("end_ms")))
-            .groupBy("start_ms", "end_ms")
-            .agg(F.sum("value").cast("long").alias("value_sum"),
-                 F.count(F.lit(1)).alias("tick_count"))
-            .select(F.timestamp_millis("start_ms").alias("window_start"),
-                    F.timestamp_millis("end_ms").alias("window_end"), "value_sum", "tick_count"))
+    return window_rows(window_totals(rows.filter(~is_late(F.col("high_ts_ms"), F.col("end_ms")))))
 
 
 def tick_late_rows(spark: SparkSession, tables_dir: str, size_ms: int = 5000,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The ticks the window job drops, with the high mark that closed their window."""
     rows = _windowed(spark, tables_dir, size_ms, rows_per_bucket)
-    return (rows.filter(is_late(F.col("high_ts_ms"), F.col("end_ms")))
-            .select("seq", "ts_ms", F.timestamp_millis("start_ms").alias("window_start"),
-                    "high_ts_ms"))
+    return late_rows(rows.filter(is_late(F.col("high_ts_ms"), F.col("end_ms"))))
 
 
 _MARKED = """

@@ -23,16 +23,17 @@ from streamfold.sources.tables import read_table
 MINUTE_US = 60 * 1_000_000
 
 
-def check_trades(trades: DataFrame) -> DataFrame:
-    """Trade prints with ``event_ts`` and a ``reason`` that is null for valid rows."""
+def check_trades(trades: DataFrame, *carried: str) -> DataFrame:
+    """Trade prints with ``event_ts``, a ``reason`` that is null for valid rows, and the columns
+    ``carried``."""
     missing = F.col("symbol").isNull() | F.col("price").isNull() | F.col("volume").isNull()
     timed = evaluate_once(trades.select("trade_id", "symbol", "trade_date", "trade_time", "price",
-                                        "volume"),
+                                        "volume", *carried),
                           {"event_ts": parse_day_first_timestamp("trade_date", "trade_time")})
     reason = F.when(missing, F.lit("null field")).when(F.col("event_ts").isNull(),
                                                        F.lit("bad date or time"))
     return timed.select("trade_id", "symbol", "event_ts", "price", "volume",
-                        reason.alias("reason"))
+                        reason.alias("reason"), *carried)
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Jobs that keep state run the batch operators on every micro-batch and store what
 the next one continues from (see ``running``, ``windows`` and ``versioned``). All
 output is written under the batch id, so every row appears exactly once across
-stops and restarts. Tick totals use Spark's own watermarked aggregation.
+stops and restarts.
 
 ``available_now=True`` processes what has landed and stops (a bounded
 replay); otherwise the query runs on a one-second processing-time trigger,
@@ -28,13 +28,14 @@ from streamfold.operators.trends import hour_of, hour_start
 from streamfold.plans.messages import record_tokens
 from streamfold.plans.posts import english_word_uses
 from streamfold.plans.sales import every_nth_sale, running_measure
-from streamfold.plans.trades import valid_trades
+from streamfold.plans.trades import check_trades, valid_trades
 from streamfold.sources.streams import stream_parquet
 from streamfold.streaming.hours import HourlyWordsJob, RisingWordsJob
 from streamfold.streaming.running import (GroupSumsJob, OutlierJob, RunningJob,
                                           TotalsJob)
+from streamfold.streaming.ticks import TickWindowJob
 from streamfold.streaming.versioned import (latest_version, read_all_versions, read_latest,
-                                            read_version, write_version)
+                                            read_version, write_text_version, write_version)
 from streamfold.streaming.windows import SalesWindowJob
 
 SALES_SCHEMA = ("seq BIGINT, arrival_ts TIMESTAMP, sale_date STRING, month STRING, "
@@ -79,8 +80,9 @@ def _counted(sales: DataFrame) -> DataFrame:
 
 def start_sales_running(spark: SparkSession, source: str, checkpoint: str, sink: str,
                         measure: str = "sum", available_now: bool = False,
-                        max_files_per_trigger: int | None = None, n: int = 5) -> StreamingQuery:
-    """One per-sale running measure per month, written exactly once.
+                        max_files_per_trigger: int | None = None, n: int = 5,
+                        text: bool = False) -> StreamingQuery:
+    """One per-sale running measure per month, written exactly once, as text lines if asked.
 
     Measures are those of ``plans.sales.running_measure``, and count_trigger: the
     cumulative summary at every n-th sale. A sale counts when it arrives, also
@@ -95,7 +97,7 @@ def start_sales_running(spark: SparkSession, source: str, checkpoint: str, sink:
 
     sales = stream_parquet(spark, source, SALES_SCHEMA, max_files_per_trigger)
     job = RunningJob(_totals(checkpoint), sink, ["seq"], lambda rows: rows, ["month"], plan.aggs,
-                     ["seq"], output)
+                     ["seq"], output, write=write_text_version if text else write_version)
     return _run(_counted(sales), job, checkpoint, available_now)
 
 
@@ -129,29 +131,15 @@ def start_sales_windows(spark: SparkSession, source: str, checkpoint: str, job:
                 available_now)
 
 
-def tick_window_sums(ticks: DataFrame, size: str = "5 seconds",
-                     delay: str = "0 seconds") -> DataFrame:
-    """Unkeyed event-time windows over ticks, with late ticks dropped by the watermark.
-
-    Spark moves the watermark between micro-batches, so a late tick is
-    dropped from the batch after the one that passed its window; the batch
-    job in ``plans.ticks`` applies the exact per-row rule.
-    """
-    timed = ticks.withColumn("ts", F.timestamp_millis("ts_ms"))
-    return (timed.withWatermark("ts", delay).groupBy(F.window("ts", size).alias("w"))
-            .agg(F.sum("value").cast("long").alias("value_sum"),
-                 F.count(F.lit(1)).alias("tick_count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "value_sum", "tick_count"))
-
-
 TICKS_SCHEMA = "seq BIGINT, ts_ms BIGINT, value INT"
 
 
-def start_tick_windows(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                       size: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
-    ticks = stream_parquet(spark, source, TICKS_SCHEMA)
-    return _start(tick_window_sums(ticks, size), checkpoint, sink, available_now)
+def start_tick_windows(spark: SparkSession, source: str, checkpoint: str, job: TickWindowJob,
+                       available_now: bool = False,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Run a window job over the tick feed; the job reads its results."""
+    return _run(stream_parquet(spark, source, TICKS_SCHEMA, max_files_per_trigger), job, checkpoint,
+                available_now)
 
 
 # --- groups of five readings ---------------------------------------------
@@ -516,6 +504,15 @@ def start_trade_windows(spark: SparkSession, source: str, checkpoint: str, job:
     return _run(trades, job, checkpoint, available_now)
 
 
+def start_trade_rejects(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Quarantine the trade prints that lack a field or a valid time, unchanged, with the reason."""
+    prints = stream_parquet(spark, source, TRADES_SCHEMA)
+    rejects = check_trades(prints.select("*", F.struct(*prints.columns).alias("print")), "print").filter(
+        F.col("reason").isNotNull())
+    return _start(rejects.select("print.*", "reason"), checkpoint, sink, available_now)
+
+
 def read_english_posts(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame]:
     """The English texts and the quarantined posts written so far."""
     return read_all_versions(spark, sink, "texts"), read_all_versions(spark, sink, "rejects")

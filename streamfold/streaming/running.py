@@ -87,11 +87,12 @@ class RunningJob(TotalsJob):
     order: list[str]
     output: Callable[[DataFrame], DataFrame]
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    write: Callable[[DataFrame, str, str, int], None] = write_version
 
     def process(self, rows, before, batch_id):
         running = running_aggregate(rows, self.keys, self.order, self.aggs, initial=before,
                                     rows_per_bucket=self.rows_per_bucket)
-        write_version(self.output(running), self.sink, "rows", batch_id)
+        self.write(self.output(running), self.sink, "rows", batch_id)
         super().process(rows, before, batch_id)
 
 

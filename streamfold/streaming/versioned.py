@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from streamfold.functions.formatting import render_tuple
+
 VERSION_COLUMN = "version"
 
 
@@ -25,6 +27,11 @@ def write_version(df: DataFrame, root: str, name: str, version: int | str) -> No
     df.write.mode("overwrite").parquet(version_path(root, name, version))
 
 
+def write_text_version(df: DataFrame, root: str, name: str, version: int | str) -> None:
+    """Write rows as text lines, ``(a,b,c)``, under their version."""
+    df.select(render_tuple(*df.columns)).write.mode("overwrite").text(version_path(root, name, version))
+
+
 def read_version(spark: SparkSession, root: str, name: str, version: int,
                  schema: str) -> DataFrame:
     """Version ``version`` of a table; before the first batch, an empty table."""

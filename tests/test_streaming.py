@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -224,17 +225,39 @@ def test_running_sum_counts_sales_that_arrive_out_of_order(spark, tmp_path):
         (4, "P4", 7), (7, "P7", -4), (8, "P8", 9), (9, "P7", -3)]
 
 
-def test_tick_window_stream_on_ordered_ticks(spark, tmp_path):
-    # In-order ticks: the watermark drops nothing, so the stream equals the batch job.
-    ticks_rows = [(i, 1_772_409_600_000 + i * 700, i % 100) for i in range(40)]
-    closing = [(40, 1_772_409_600_000 + 10**7, 0)]
-    deliveries = [ticks_rows[:15], ticks_rows[15:], closing]
-    _, _, out = _replay(spark, str(tmp_path / "ticks"), deliveries, jobs.TICKS_SCHEMA,
-                        lambda src, ckpt, sink: jobs.start_tick_windows(
-                            spark, src, ckpt, sink, available_now=True))
+def test_tick_windows_drop_exactly_the_late_ticks(spark, tmp_path):
     from streamfold.plans import ticks
-    batch_dir = _table(spark, str(tmp_path / "b"), "tick_feed", ticks_rows, jobs.TICKS_SCHEMA)
-    assert _rows(spark.read.parquet(out)) == _rows(ticks.ticks_event_time_window_sums(spark, batch_dir))
+    from streamfold.streaming.ticks import TickWindowJob
+
+    rng = random.Random(2)
+    rows = [(i, 1_772_409_600_000 + i * 700 - rng.choice([0, 0, 0, 4000, 9000]), i % 100) for i in range(60)]
+    root = str(tmp_path / "ticks")
+    job = TickWindowJob(spark, os.path.join(root, "state"), os.path.join(root, "sink"), rows_per_bucket=7)
+    _replay(spark, root, [rows[:25], rows[25:26], rows[26:]], jobs.TICKS_SCHEMA,
+            lambda src, ckpt, sink: jobs.start_tick_windows(spark, src, ckpt, job, available_now=True))
+    batch_dir = _table(spark, str(tmp_path / "b"), "tick_feed", rows, jobs.TICKS_SCHEMA)
+    assert _rows(job.read(ended=True)) == _rows(ticks.ticks_event_time_window_sums(spark, batch_dir))
+    assert _rows(job.read_late()) == _rows(ticks.tick_late_rows(spark, batch_dir))
+    assert job.read_late().count() > 5
+
+
+def test_rejected_trades_are_kept_with_the_reason(spark, tmp_path):
+    prints = [(1, "QZXA", "02/03/2026", "09:00:00", 1.5, 3), (2, None, "02/03/2026", "09:00:00", 1.5, 3),
+              (3, "QZXA", "30/02/2026", "09:00:00", 1.5, 3), (4, "QZXA", "02/03/2026", "noon", None, 3)]
+    _, _, out = _replay(spark, str(tmp_path / "r"), [prints[:3], prints[3:]], jobs.TRADES_SCHEMA,
+                        lambda src, ckpt, sink: jobs.start_trade_rejects(
+                            spark, src, ckpt, sink, available_now=True))
+    assert _rows(spark.read.parquet(out)) == Counter([
+        (*prints[1], "null field"), (*prints[2], "bad date or time"), (*prints[3], "null field")])
+
+
+def test_running_sums_can_be_text_lines(spark, tmp_path):
+    _, _, out = _replay(spark, str(tmp_path / "t"), [SALES[:1], SALES[1:3]], jobs.SALES_SCHEMA,
+                        lambda src, ckpt, sink: jobs.start_sales_running(
+                            spark, src, ckpt, sink, "sum", available_now=True, text=True))
+    lines = [r.value for r in spark.read.text(os.path.join(out, "rows")).collect()]
+    assert sorted(lines) == ["(0,June,Category1,P0,10)", "(1,July,Category1,P1,5)",
+                             "(2,June,Category1,P0,2000000010)"]
 
 
 def test_text_lines_stream_to_tuple_lines(spark, tmp_path):
