@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from streamfold.operators.trends import DAY, HOUR_US, hourly_counts, rising_words
 from streamfold.streaming.versioned import (latest_version, read_all_versions, read_version,
-                                            write_version)
+                                            write_state, write_version)
 
 USES = "hour BIGINT, word STRING, id STRING"
 COUNTS = "hour BIGINT, word STRING, count BIGINT"
@@ -48,10 +48,10 @@ class HourlyWordsJob:
         counts = hourly_counts(held.filter(F.col("hour") < complete)).persist()
         write_version(fresh.filter(F.col("hour") < done), self.sink, "late", batch_id)
         write_version(self.emit(counts, day), self.sink, "rows", batch_id)
-        write_version(held.filter(F.col("hour") >= complete), self.state, "open", batch_id)
-        write_version(day.unionByName(counts).filter(F.col("hour") >= complete - DAY), self.state,
+        write_state(held.filter(F.col("hour") >= complete), self.state, "open", batch_id)
+        write_state(day.unionByName(counts).filter(F.col("hour") >= complete - DAY), self.state,
                       "day", batch_id)
-        write_version(self.spark.createDataFrame([(complete,)], "hour BIGINT"), self.state, "done",
+        write_state(self.spark.createDataFrame([(complete,)], "hour BIGINT"), self.state, "done",
                       batch_id)
         for frame in (rows, held, counts):
             frame.unpersist()

@@ -35,7 +35,8 @@ from streamfold.streaming.running import (GroupSumsJob, OutlierJob, RunningJob,
                                           TotalsJob)
 from streamfold.streaming.ticks import TickWindowJob
 from streamfold.streaming.versioned import (latest_version, read_all_versions, read_latest,
-                                            read_version, write_text_version, write_version)
+                                            read_version, write_state, write_text_version,
+                                            write_version)
 from streamfold.streaming.windows import SalesWindowJob
 
 SALES_SCHEMA = ("seq BIGINT, arrival_ts TIMESTAMP, sale_date STRING, month STRING, "
@@ -390,9 +391,9 @@ class TradeWindowJob:
         write_version(self.emit(closed, prev), self.sink, self.name, version)
         new_prev = (prev.unionByName(self.last_closed(closed)).groupBy("symbol")
                     .agg(F.max("p").alias("p")))
-        write_version(merged.filter(~closes), self.state_dir, "open", version)
-        write_version(new_prev, self.state_dir, "prev", version)
-        write_version(self.spark.createDataFrame([(high_us,)], HIGH_STATE_SCHEMA),
+        write_state(merged.filter(~closes), self.state_dir, "open", version)
+        write_state(new_prev, self.state_dir, "prev", version)
+        write_state(self.spark.createDataFrame([(high_us,)], HIGH_STATE_SCHEMA),
                       self.state_dir, "high", version)
         merged.unpersist()
 

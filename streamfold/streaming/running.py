@@ -21,7 +21,7 @@ from streamfold.operators.recent import recent_outliers
 from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, Running, running_aggregate,
                                           running_totals)
 from streamfold.operators.windows import count_groups
-from streamfold.streaming.versioned import version_path, write_version
+from streamfold.streaming.versioned import version_path, write_state, write_version
 
 
 def first_deliveries(batch: DataFrame, ids: list[str], state: str, batch_id: int) -> DataFrame:
@@ -76,7 +76,7 @@ class TotalsJob(KeyedJob):
     aggs: dict[str, Running]
 
     def process(self, rows, before, batch_id):
-        write_version(running_totals(rows, self.keys, self.aggs, before), self.state, "totals",
+        write_state(running_totals(rows, self.keys, self.aggs, before), self.state, "totals",
                       batch_id)
 
 
@@ -126,7 +126,7 @@ class GroupSumsJob(KeyedJob):
                       self.sink, "rows", batch_id)
         latest = groups if before is None else groups.unionByName(before.filter(full))
         columns = ["group_no", "size", "value_sum", "first_seq", "last_seq"]
-        write_version(latest.groupBy("key").agg(F.max(F.struct(*columns)).alias("g"))
+        write_state(latest.groupBy("key").agg(F.max(F.struct(*columns)).alias("g"))
                       .select("key", "g.*"), self.state, "totals", batch_id)
 
 
@@ -151,5 +151,5 @@ class OutlierJob(KeyedJob):
         found = recent_outliers(rows, "key", "place", "value", self.n, self.limit, self.rows_per_bucket)
         write_version(found.filter("seq IS NOT NULL").drop("place"), self.sink, "rows", batch_id)
         latest = Window.partitionBy("key").orderBy(F.desc("place"))
-        write_version(rows.select("key", "value", F.row_number().over(latest).alias("back"))
+        write_state(rows.select("key", "value", F.row_number().over(latest).alias("back"))
                       .filter(F.col("back") <= self.n), self.state, "totals", batch_id)

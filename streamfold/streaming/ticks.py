@@ -16,7 +16,7 @@ from streamfold.operators.lateness import is_late
 from streamfold.operators.running import DEFAULT_ROWS_PER_BUCKET
 from streamfold.plans.ticks import late_rows, mark_ticks, window_rows, window_totals
 from streamfold.streaming.versioned import (latest_version, read_all_versions, read_version,
-                                            write_version)
+                                            write_state, write_version)
 
 OPEN = "start_ms BIGINT, end_ms BIGINT, value_sum BIGINT, tick_count BIGINT"
 
@@ -44,8 +44,8 @@ class TickWindowJob:
         closed = F.lit(False) if reached is None else F.col("end_ms") <= reached
         write_version(late_rows(marked.filter(late)), self.sink, "late", batch_id)
         write_version(window_rows(totals.filter(closed)), self.sink, "rows", batch_id)
-        write_version(totals.filter(~closed), self.state, "open", batch_id)
-        write_version(self.spark.createDataFrame([(reached,)], "high BIGINT"), self.state, "high",
+        write_state(totals.filter(~closed), self.state, "open", batch_id)
+        write_state(self.spark.createDataFrame([(reached,)], "high BIGINT"), self.state, "high",
                       batch_id)
         totals.unpersist()
         ticks.unpersist()

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from streamfold.functions.formatting import render_tuple
 
 VERSION_COLUMN = "version"
+#: Versions of a state table that a running job leaves behind: a restart needs the last one or two,
+#: and readers of an earlier one get some time.
+KEPT_VERSIONS = 10
+#: The versions of each state table whose folders this process has made and not yet removed.
+_written: dict[tuple[str, str], list[int]] = {}
 
 
 def version_path(root: str, name: str, version: int | str) -> str:
@@ -27,6 +32,26 @@ def write_version(df: DataFrame, root: str, name: str, version: int | str) -> No
     df.write.mode("overwrite").parquet(version_path(root, name, version))
 
 
+def write_state(df: DataFrame, root: str, name: str, version: int) -> None:
+    """Write a version of a state table, of which only the latest is needed.
+
+    Versions whose folders this process made are removed, but for the last ones. So a long run
+    leaves a bounded number of them. Folders of an earlier run stay.
+    """
+    held = _written.setdefault((root, name), [])
+    if version not in held and not _folder(df.sparkSession, root, name, version, "exists"):
+        held.append(version)
+    write_version(df, root, name, version)
+    while len(held) > KEPT_VERSIONS:
+        _folder(df.sparkSession, root, name, held.pop(0), "delete", True)
+
+
+def _folder(spark: SparkSession, root: str, name: str, version: int, action: str, *args) -> bool:
+    """Ask the file system that holds a version's folder about it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(version_path(root, name, version))
+    return getattr(path.getFileSystem(spark._jsc.hadoopConfiguration()), action)(path, *args)
+
+
 def write_text_version(df: DataFrame, root: str, name: str, version: int | str) -> None:
     """Write rows as text lines, ``(a,b,c)``, under their version."""
     df.select(render_tuple(*df.columns)).write.mode("overwrite").text(version_path(root, name, version))

@@ -20,7 +20,7 @@ from streamfold.plans.sales import (merge_aggs, session_rows, session_spans, win
                                     window_columns)
 from streamfold.streaming.running import first_deliveries
 from streamfold.streaming.versioned import (latest_version, read_all_versions, version_path,
-                                            write_version)
+                                            write_state, write_version)
 
 CLOCK_SCHEMA = "clock_us BIGINT"
 
@@ -56,8 +56,8 @@ class SalesWindowJob:
         closed = F.lit(False) if clock is None else self.end_us() <= clock
         write_version(late, self.sink, "late", batch_id)
         write_version(self.rows(windows.filter(closed)), self.sink, "rows", batch_id)
-        write_version(windows.filter(~closed), self.state, "open", batch_id)
-        write_version(self.spark.createDataFrame([(clock,)], CLOCK_SCHEMA), self.state, "clock",
+        write_state(windows.filter(~closed), self.state, "open", batch_id)
+        write_state(self.spark.createDataFrame([(clock,)], CLOCK_SCHEMA), self.state, "clock",
                       batch_id)
         windows.unpersist()
         fresh.unpersist()

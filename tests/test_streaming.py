@@ -251,6 +251,20 @@ def test_rejected_trades_are_kept_with_the_reason(spark, tmp_path):
         (*prints[1], "null field"), (*prints[2], "bad date or time"), (*prints[3], "null field")])
 
 
+def test_a_long_run_leaves_few_versions_of_its_state(spark, tmp_path, monkeypatch):
+    from streamfold.streaming import versioned
+
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 3)
+    root = str(tmp_path / "state")
+    one = lambda x: spark.createDataFrame([(x,)], "x long")
+    versioned.write_version(one(0), root, "totals", 0)  # left by an earlier run
+    for version in [0, 1, 2, 2, *range(3, 9)]:
+        versioned.write_state(one(version), root, "totals", version)
+    assert sorted(x for x in os.listdir(os.path.join(root, "totals")) if x.startswith("version")) == [
+        "version=0", "version=6", "version=7", "version=8"]
+    assert versioned.read_latest(spark, root, "totals").first().x == 8
+
+
 def test_running_sums_can_be_text_lines(spark, tmp_path):
     _, _, out = _replay(spark, str(tmp_path / "t"), [SALES[:1], SALES[1:3]], jobs.SALES_SCHEMA,
                         lambda src, ckpt, sink: jobs.start_sales_running(
