@@ -224,9 +224,9 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     valid buckets, and the summary then reads one column of the raw table
     instead of recomputing ``df``.
 
-    ``initial`` continues earlier rows: one row per key with the columns of
-    ``running_totals``. It joins the prefixes as each key's earliest bucket, so
-    it never meets the raw rows.
+    ``initial`` continues earlier rows: any number of rows per key with the columns
+    of ``running_totals``. They join the prefixes as each key's earliest bucket, so
+    they never meet the raw rows.
     """
     bucket_by = bucket_by or order[0]
     plan = plan_buckets(stats_from if stats_from is not None else df, bucket_by,
@@ -288,13 +288,13 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     return joined.select(*out)
 
 
-def running_totals(df: DataFrame, keys: list[str], aggs: dict[str, Running],
-                   initial: DataFrame | None = None) -> DataFrame:
-    """Every key's running values after its last row, on top of ``initial``."""
-    totals = df.groupBy(*keys).agg(
+def running_totals(df: DataFrame, keys: list[str], aggs: dict[str, Running]) -> DataFrame:
+    """Every key's running values after its last row."""
+    return df.groupBy(*keys).agg(
         *[_PARTIAL[a.kind](F.lit(1) if a.expr is None else a.expr).alias(n)
           for n, a in aggs.items()])
-    if initial is None:
-        return totals
-    return initial.unionByName(totals).groupBy(*keys).agg(
-        *[_PREFIX[a.kind](n).alias(n) for n, a in aggs.items()])
+
+
+def merge_totals(totals: DataFrame, keys: list[str], aggs: dict[str, Running]) -> DataFrame:
+    """One row per key from the ``running_totals`` of several sets of rows."""
+    return totals.groupBy(*keys).agg(*[_PREFIX[a.kind](n).alias(n) for n, a in aggs.items()])

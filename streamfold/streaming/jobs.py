@@ -22,8 +22,8 @@ from streamfold.functions.json import post_fields
 from streamfold.functions.parsing import parse_key_value
 from streamfold.functions.text import has_prefix
 from streamfold.operators.lateness import is_late, prior_high, window_start_micros
-from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, Running, running_count,
-                                          running_max, running_min, running_sum)
+from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, Running, merge_totals,
+                                          running_count, running_max, running_min, running_sum)
 from streamfold.operators.trends import hour_of, hour_start
 from streamfold.plans.messages import record_tokens
 from streamfold.plans.posts import english_word_uses
@@ -31,12 +31,12 @@ from streamfold.plans.sales import every_nth_sale, running_measure
 from streamfold.plans.trades import check_trades, valid_trades
 from streamfold.sources.streams import stream_parquet
 from streamfold.streaming.hours import HourlyWordsJob, RisingWordsJob
-from streamfold.streaming.running import (GroupSumsJob, OutlierJob, RunningJob,
-                                          TotalsJob)
+from streamfold.streaming.merged import read_merged
+from streamfold.streaming.running import (GroupSumsJob, OutlierJob, RunningJob, TotalsJob,
+                                          latest_groups)
 from streamfold.streaming.ticks import TickWindowJob
-from streamfold.streaming.versioned import (latest_version, read_all_versions, read_latest,
-                                            read_version, write_state, write_text_version,
-                                            write_version)
+from streamfold.streaming.versioned import (latest_version, read_all_versions, read_version,
+                                            write_state, write_text_version, write_version)
 from streamfold.streaming.windows import SalesWindowJob
 
 SALES_SCHEMA = ("seq BIGINT, arrival_ts TIMESTAMP, sale_date STRING, month STRING, "
@@ -119,7 +119,7 @@ def start_month_state_upsert(spark: SparkSession, source: str, checkpoint: str,
 
 def read_month_state(spark: SparkSession, table: str) -> DataFrame:
     """The current content of the month state table."""
-    return read_latest(spark, table, "totals")
+    return read_merged(spark, table, "totals", lambda parts: merge_totals(parts, ["month"], month_totals()))
 
 
 # --- windows and sessions ---------------------------------------------------
@@ -179,7 +179,7 @@ def start_reading_rejects(spark: SparkSession, source: str, checkpoint: str, sin
 
 def read_open_groups(spark: SparkSession, checkpoint: str, n: int = 5) -> DataFrame:
     """The unfinished group per key, read from the totals beside the query's checkpoint."""
-    return read_latest(spark, _totals(checkpoint), "totals").filter(F.col("size") < n).select(
+    return read_merged(spark, _totals(checkpoint), "totals", latest_groups).filter(F.col("size") < n).select(
         "key", F.col("size").cast("int").alias("pending_count"),
         F.col("value_sum").alias("pending_sum"), "first_seq")
 

@@ -10,7 +10,6 @@ nothing.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,34 +17,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamfold.operators.recent import recent_outliers
-from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, Running, running_aggregate,
-                                          running_totals)
+from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, Running, merge_totals,
+                                          running_aggregate, running_totals)
 from streamfold.operators.windows import count_groups
-from streamfold.streaming.versioned import version_path, write_state, write_version
-
-
-def first_deliveries(batch: DataFrame, ids: list[str], state: str, batch_id: int) -> DataFrame:
-    """The rows of a batch whose ids no earlier batch has read, each once.
-
-    The last of ``ids`` is a position in the feed: of the stored ids, only those
-    in the batch's own range of positions are read.
-    """
-    fresh = batch.dropDuplicates(ids)
-    low, high = batch.agg(F.min(ids[-1]), F.max(ids[-1])).first()
-    if batch_id and low is not None:
-        seen = batch.sparkSession.read.parquet(os.path.join(state, "consumed")).filter(
-            F.col(ids[-1]).between(low, high) & (F.col("version") < batch_id)).select(*ids)
-        fresh = fresh.join(seen, ids, "left_anti")
-    return fresh
+from streamfold.streaming.merged import first_deliveries, read_parts, write_ids, write_part
+from streamfold.streaming.versioned import write_version
 
 
 @dataclass
 class KeyedJob:
-    """A ``foreachBatch`` job that keeps one row of totals per key.
+    """A ``foreachBatch`` job that keeps totals per key.
 
     ``state`` holds the totals and the consumed ids, ``sink`` the output, each
     under the batch id. A batch that runs again after a failure therefore
-    rewrites its own files. ``prepare`` makes the job's rows of newly delivered ones.
+    rewrites its own files. ``prepare`` makes the job's rows of newly delivered ones. A batch
+    adds totals of its own keys only. ``keys`` are the columns that name a key.
     """
 
     state: str
@@ -57,14 +43,27 @@ class KeyedJob:
         fresh = first_deliveries(batch, self.ids, self.state, batch_id).withColumn(
             "batch", F.lit(batch_id).cast("long")).persist()
         try:
-            write_version(fresh.select(*self.ids), self.state, "consumed", batch_id)
-            before = None if batch_id == 0 else batch.sparkSession.read.parquet(
-                version_path(self.state, "totals", batch_id - 1))
-            self.process(self.prepare(fresh), before, batch_id)
+            write_ids(fresh, self.ids, self.state, batch_id)
+            rows = self.prepare(fresh)
+            write_part(self.process(rows, self._before(rows, batch_id), batch_id), self.state, "totals",
+                       batch_id, self.merge)
         finally:
             fresh.unpersist()
 
-    def process(self, rows: DataFrame, before: DataFrame | None, batch_id: int) -> None:
+    def _before(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """The stored totals of the keys in ``rows``: one row or more for each known key."""
+        if not batch_id:
+            return None
+        stored = read_parts(rows.sparkSession, self.state, "totals", batch_id)
+        found = rows.select(*[F.col(k).alias(f"__{k}") for k in self.keys]).distinct()
+        return stored.join(found, [stored[k].eqNullSafe(found[f"__{k}"]) for k in self.keys], "left_semi")
+
+    def process(self, rows: DataFrame, before: DataFrame | None, batch_id: int) -> DataFrame:
+        """Write a batch's output and return the totals that it adds."""
+        raise NotImplementedError
+
+    def merge(self, totals: DataFrame) -> DataFrame:
+        """One entry per key from those that several batches have added."""
         raise NotImplementedError
 
 
@@ -76,8 +75,10 @@ class TotalsJob(KeyedJob):
     aggs: dict[str, Running]
 
     def process(self, rows, before, batch_id):
-        write_state(running_totals(rows, self.keys, self.aggs, before), self.state, "totals",
-                      batch_id)
+        return running_totals(rows, self.keys, self.aggs)
+
+    def merge(self, totals):
+        return merge_totals(totals, self.keys, self.aggs)
 
 
 @dataclass
@@ -93,7 +94,7 @@ class RunningJob(TotalsJob):
         running = running_aggregate(rows, self.keys, self.order, self.aggs, initial=before,
                                     rows_per_bucket=self.rows_per_bucket)
         self.write(self.output(running), self.sink, "rows", batch_id)
-        super().process(rows, before, batch_id)
+        return super().process(rows, before, batch_id)
 
 
 def _group_values(merged: bool) -> list[Column]:
@@ -103,6 +104,12 @@ def _group_values(merged: bool) -> list[Column]:
             F.min(first).alias("first_seq"), F.max(last).alias("last_seq")]
 
 
+def latest_groups(groups: DataFrame) -> DataFrame:
+    """The latest group of every key, as full as it has become."""
+    columns = ["group_no", "size", "value_sum", "first_seq", "last_seq"]
+    return groups.groupBy("key").agg(F.max(F.struct(*columns)).alias("g")).select("key", "g.*")
+
+
 @dataclass
 class GroupSumsJob(KeyedJob):
     """Write the sum of every ``n`` consecutive values of a key.
@@ -112,8 +119,10 @@ class GroupSumsJob(KeyedJob):
 
     n: int
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    keys = ["key"]
 
     def process(self, rows, before, batch_id):
+        before = None if before is None else self.merge(before)
         counts = None if before is None else before.select(
             "key", ((F.col("group_no") - 1) * self.n + F.col("size")).alias("row_no"))
         groups = count_groups(rows, ["key"], ["seq"], self.n, self.rows_per_bucket,
@@ -124,32 +133,40 @@ class GroupSumsJob(KeyedJob):
                 *_group_values(True))
         write_version(groups.filter(full).select("key", "group_no", "value_sum", "last_seq"),
                       self.sink, "rows", batch_id)
-        latest = groups if before is None else groups.unionByName(before.filter(full))
-        columns = ["group_no", "size", "value_sum", "first_seq", "last_seq"]
-        write_state(latest.groupBy("key").agg(F.max(F.struct(*columns)).alias("g"))
-                      .select("key", "g.*"), self.state, "totals", batch_id)
+        return latest_groups(groups)
+
+    def merge(self, totals):
+        return latest_groups(totals)
 
 
 @dataclass
 class OutlierJob(KeyedJob):
     """Write the readings that lie far outside the last ``n`` values of their key.
 
-    The totals hold these values, numbered from the latest one.
+    The totals hold these values, the latest one first.
     """
 
     n: int
     limit: int
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    keys = ["key"]
 
     def process(self, rows, before, batch_id):
         rows = rows.select("seq", "key", "value", F.col("seq").alias("place"))
         if before is not None:
             first = rows.agg(F.min("seq")).first()[0] or 0
-            rows = rows.unionByName(before.select(
+            rows = rows.unionByName(self.merge(before).select(
+                "key", F.posexplode("recent").alias("back", "value")).select(
                 F.lit(None).cast("long").alias("seq"), "key", "value",
-                (F.lit(first) - F.col("back")).alias("place")))
+                (F.lit(first) - 1 - F.col("back")).alias("place")))
         found = recent_outliers(rows, "key", "place", "value", self.n, self.limit, self.rows_per_bucket)
         write_version(found.filter("seq IS NOT NULL").drop("place"), self.sink, "rows", batch_id)
         latest = Window.partitionBy("key").orderBy(F.desc("place"))
-        write_state(rows.select("key", "value", F.row_number().over(latest).alias("back"))
-                      .filter(F.col("back") <= self.n), self.state, "totals", batch_id)
+        recent = rows.select("key", "value", F.row_number().over(latest).alias("back")).filter(
+            F.col("back") <= self.n).groupBy("key").agg(
+            F.array_sort(F.collect_list(F.struct("back", "value")))["value"].alias("recent"))
+        return recent.withColumn("batch", F.lit(batch_id).cast("long"))
+
+    def merge(self, totals):
+        return totals.groupBy("key").agg(F.max_by("recent", "batch").alias("recent"),
+                                         F.max("batch").alias("batch"))

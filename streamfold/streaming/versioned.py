@@ -9,6 +9,7 @@ Batch ids grow by one from 0, so the previous version always exists.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -38,12 +39,19 @@ def write_state(df: DataFrame, root: str, name: str, version: int) -> None:
     Versions whose folders this process made are removed, but for the last ones. So a long run
     leaves a bounded number of them. Folders of an earlier run stay.
     """
+    write_tracked(df, root, name, version, lambda old: old <= version - KEPT_VERSIONS)
+
+
+def write_tracked(df: DataFrame, root: str, name: str, version: int,
+                  needless: Callable[[int], bool]) -> None:
+    """Write a version, then remove those that are ``needless`` and whose folders this process made."""
     held = _written.setdefault((root, name), [])
     if version not in held and not _folder(df.sparkSession, root, name, version, "exists"):
         held.append(version)
     write_version(df, root, name, version)
-    while len(held) > KEPT_VERSIONS:
-        _folder(df.sparkSession, root, name, held.pop(0), "delete", True)
+    for old in [x for x in held if needless(x)]:
+        _folder(df.sparkSession, root, name, old, "delete", True)
+        held.remove(old)
 
 
 def _folder(spark: SparkSession, root: str, name: str, version: int, action: str, *args) -> bool:
@@ -77,11 +85,6 @@ def latest_version(spark: SparkSession, root: str, name: str) -> int | None:
     return None if row is None or row[0] is None else int(row[0])
 
 
-def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The highest version of a table that has been written."""
-    return spark.read.parquet(version_path(root, name, latest_version(spark, root, name)))
-
-
 def read_all_versions(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Every version's rows together, without the version column."""
     return spark.read.parquet(os.path.join(root, name)).drop(VERSION_COLUMN)

@@ -18,7 +18,7 @@ from streamfold.operators.running import DEFAULT_ROWS_PER_BUCKET
 from streamfold.operators.windows import window_summary
 from streamfold.plans.sales import (merge_aggs, session_rows, session_spans, window_aggs,
                                     window_columns)
-from streamfold.streaming.running import first_deliveries
+from streamfold.streaming.merged import first_deliveries, write_ids
 from streamfold.streaming.versioned import (latest_version, read_all_versions, version_path,
                                             write_state, write_version)
 
@@ -41,7 +41,7 @@ class SalesWindowJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(batch, ["seq"], self.state, batch_id).persist()
-        write_version(fresh.select("seq"), self.state, "consumed", batch_id)
+        write_ids(fresh, ["seq"], self.state, batch_id)
         sales = fresh.filter("month IS NOT NULL AND profit IS NOT NULL")
         before, clock = None, None
         if batch_id:

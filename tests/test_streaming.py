@@ -262,7 +262,7 @@ def test_a_long_run_leaves_few_versions_of_its_state(spark, tmp_path, monkeypatc
         versioned.write_state(one(version), root, "totals", version)
     assert sorted(x for x in os.listdir(os.path.join(root, "totals")) if x.startswith("version")) == [
         "version=0", "version=6", "version=7", "version=8"]
-    assert versioned.read_latest(spark, root, "totals").first().x == 8
+    assert versioned.read_version(spark, root, "totals", 8, "x long").first().x == 8
 
 
 def test_running_sums_can_be_text_lines(spark, tmp_path):
