@@ -120,6 +120,23 @@ def message_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame
                     .alias("missing_offsets"), "first_ts", "last_ts"))
 
 
+def keyed_records(log: DataFrame) -> DataFrame:
+    """Records with a key, each as (topic, key, record); a later record is a greater one."""
+    return log.filter("key IS NOT NULL").select(
+        "topic", "key", F.struct("timestamp", "partition", "offset", "value").alias("record"))
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """The latest of each key's ``keyed_records``."""
+    return records.groupBy("topic", "key").agg(F.max("record").alias("record"))
+
+
+def current_values(latest: DataFrame) -> DataFrame:
+    """The value of every key whose latest record has one; a null value deletes its key."""
+    return latest.filter("record.value IS NOT NULL").select(
+        "topic", "key", "record.value", "record.timestamp", "record.partition", "record.offset")
+
+
 _TOKENS = """
 WITH r AS (SELECT DISTINCT topic, partition, "offset", "timestamp", value FROM message_log
            WHERE topic = 'words-a' AND value IS NOT NULL),
@@ -159,3 +176,10 @@ SELECT topic, partition, COUNT(DISTINCT "offset") AS record_count, COUNT(*) AS d
        MIN("timestamp") AS first_ts, MAX("timestamp") AS last_ts
 FROM message_log GROUP BY topic, partition
 """
+
+MESSAGE_LATEST_VALUES_SQL = """
+SELECT topic, key, value, "timestamp", partition, "offset" FROM (
+  SELECT DISTINCT * FROM message_log WHERE key IS NOT NULL)
+QUALIFY ROW_NUMBER() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1
+  AND value IS NOT NULL
+"""

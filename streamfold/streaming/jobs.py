@@ -31,6 +31,7 @@ from streamfold.plans.sales import every_nth_sale, running_measure
 from streamfold.plans.trades import check_trades, valid_trades
 from streamfold.sources.streams import stream_parquet
 from streamfold.streaming.hours import HourlyWordsJob, RisingWordsJob
+from streamfold.streaming.latest import LatestValuesJob
 from streamfold.streaming.merged import read_merged
 from streamfold.streaming.running import (GroupSumsJob, OutlierJob, RunningJob, TotalsJob,
                                           latest_groups)
@@ -304,6 +305,14 @@ def start_message_words(spark: SparkSession, source: str, checkpoint: str, job:
                 available_now)
 
 
+def start_latest_values(spark: SparkSession, source: str, checkpoint: str, job: LatestValuesJob,
+                        available_now: bool = False,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the table of current values of all topics; the job reads it."""
+    return _run(stream_parquet(spark, source, MESSAGES_SCHEMA, max_files_per_trigger), job, checkpoint,
+                available_now)
+
+
 def hourly_word_rows(counts: DataFrame) -> DataFrame:
     """Hourly counts with the bounds of their hour."""
     return counts.select(hour_start("hour").alias("window_start"),

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from streamfold.plans import (messages, names, numbers, people, posts, prices, readings, sales,
+from streamfold.plans import (clean_sales, messages, names, numbers, people, posts, prices, readings, sales,
                               ticks, trades)
 from tests.conftest import assert_same_rows, data_root
 
@@ -32,6 +32,7 @@ CASES = [
      sales.SALES_MONTH_TOP_PRODUCTS_SQL, ["sale_records"]),
     (numbers.numbers_iterate_to_target, numbers.NUMBERS_ITERATE_TO_TARGET_SQL, ["seed_feed"]),
     (sales.sales_daily_profit, sales.SALES_DAILY_PROFIT_SQL, ["sale_records"]),
+    (clean_sales.sales_clean_table, clean_sales.SALES_CLEAN_TABLE_SQL, ["sale_records"]),
     (sales.sales_month_running_state, sales.SALES_MONTH_RUNNING_STATE_SQL, ["sale_records"]),
     (functools.partial(sales.sales_running_sum, rows_per_bucket=SMALL),
      sales.SALES_RUNNING_SUM_SQL, ["sale_records"]),
