@@ -6,7 +6,6 @@ don't tell stays null. Sales without a profit or a month are set aside with the
 
 from __future__ import annotations
 
-import os
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,16 +72,16 @@ def repaired_sales(sales: DataFrame) -> DataFrame:
 
 
 def write_clean_sales(sales: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """Write the usable sales to ``target/sales`` and the others, with the reason, to ``target/rejects``.
+    """Write all sales in one pass, parted by ``usable``; ``reason`` says what makes a sale unusable.
 
-    Returns both tables. Running it again replaces them.
+    Returns the usable sales and the others. Running it again replaces the table.
     """
     reason = F.when(F.col("profit").isNull(), "no profit").when(F.col("month").isNull(), "no month")
-    checked = repaired_sales(sales).withColumn("reason", reason)
-    spark, paths = sales.sparkSession, [os.path.join(target, x) for x in ("sales", "rejects")]
-    checked.filter("reason IS NULL").drop("reason").write.mode("overwrite").parquet(paths[0])
-    checked.filter("reason IS NOT NULL").write.mode("overwrite").parquet(paths[1])
-    return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
+    checked = repaired_sales(sales).withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
+    checked.write.mode("overwrite").partitionBy("usable").parquet(target)
+    # With its schema given, a table without rows can be read too.
+    written = sales.sparkSession.read.schema(checked.schema).parquet(target)
+    return written.filter("usable").select(*COLUMNS), written.filter("NOT usable").drop("usable")
 
 
 def sales_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
