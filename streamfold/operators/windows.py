@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,20 @@ from streamfold.operators.running import (DEFAULT_ROWS_PER_BUCKET, running_aggre
 
 
 def window_summary(df: DataFrame, keys: list[str], ts: str, size: str,
-                   slide: str | None, aggs: dict[str, Column]) -> DataFrame:
+                   slide: str | None, aggs: dict[str, Column],
+                   merge: dict[str, Column] | None = None) -> DataFrame:
     """Group rows into epoch-aligned, half-open time windows per key.
 
     Each row falls in ``size / slide`` windows; empty windows emit nothing.
     The window is part of the grouping key, so a hot key spreads across
     many groups and partial aggregation runs before the shuffle.
+
+    ``merge`` merges results of ``aggs``. With it, rows of sliding windows are summed up
+    per piece of time that no window begins or ends in, and only the sums are copied into
+    every window. A task that reads many rows then holds each of them once.
     """
+    if slide and merge:
+        return _merged_pieces(df, keys, ts, size, slide, aggs, merge)
     win = F.window(ts, size, slide) if slide else F.window(ts, size)
     return (df.groupBy(*keys, win.alias("__w"))
               .agg(*[expr.alias(name) for name, expr in aggs.items()])
@@ -24,6 +33,20 @@ def window_summary(df: DataFrame, keys: list[str], ts: str, size: str,
                       F.col("__w.end").alias("window_end"), *aggs))
 
 
+def _merged_pieces(df: DataFrame, keys: list[str], ts: str, size: str, slide: str,
+                   aggs: dict[str, Column], merge: dict[str, Column]) -> DataFrame:
+    lengths = df.sparkSession.sql("SELECT " + ", ".join(
+        f"unix_micros(timestamp_seconds(0) + INTERVAL '{x}')" for x in (size, slide))).first()
+    piece = F.window(ts, f"{math.gcd(*lengths)} microseconds")["start"]
+    pieces = df.withColumn("__piece", piece).groupBy(*keys, "__piece").agg(
+        *[expr.alias(name) for name, expr in aggs.items()])
+    copies = pieces.withColumn("__w", F.window("__piece", size, slide)).select(
+        *keys, F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), *aggs)
+    # A window has few pieces, so they are moved as they are, not merged before.
+    return copies.repartition(*keys, "window_start").groupBy(*keys, "window_start", "window_end").agg(
+        *[expr.alias(name) for name, expr in merge.items()])
+
+
 def merge_spans(spans: DataFrame, keys: list[str], gap_seconds: float, aggs: dict[str, Column],
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Join spans of time (``first_ts`` to ``last_ts``) that lie at most a gap apart.

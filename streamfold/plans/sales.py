@@ -308,7 +308,7 @@ def sales_sliding_window_totals(spark: SparkSession, tables_dir: str,
                                 size: str = "2 seconds", slide: str = "1 second") -> DataFrame:
     """Per month, windows of ``size`` every ``slide``; each sale is in size/slide."""
     out = window_summary(counted_sales(spark, tables_dir), ["month"], "arrival_ts",
-                         size, slide, window_aggs())
+                         size, slide, window_aggs(), merge_aggs())
     return out.select(*window_columns())
 
 

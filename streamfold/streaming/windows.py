@@ -78,7 +78,7 @@ class SalesWindowJob:
             *sales.columns, F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end")).filter(missed)
         windows = window_summary(sales, ["month"], "arrival_ts", self.size, self.slide,
-                                 window_aggs()).filter(~missed)
+                                 window_aggs(), merge_aggs()).filter(~missed)
         if before is not None:
             windows = before.unionByName(windows).groupBy("month", "window_start", "window_end").agg(
                 *[e.alias(n) for n, e in merge_aggs().items()])

@@ -59,6 +59,18 @@ def test_window_summary_boundaries(spark):
     assert sum(r["n"] for r in sliding.collect()) == 2 * len(rows)
 
 
+def test_sliding_windows_copy_sums_not_rows(spark):
+    rows = [("m" if i % 3 else None, _at(i * 0.37 - 5), i) for i in range(60)]
+    df = spark.createDataFrame(rows, "month string, ts timestamp, v long")
+    aggs = {"s": F.sum("v"), "n": F.count("*")}
+    for size, slide in (("2 seconds", "1 second"), ("3 seconds", "2 seconds")):
+        merged = window_summary(df, ["month"], "ts", size, slide, aggs, {"s": F.sum("s"), "n": F.sum("n")})
+        plain = window_summary(df, ["month"], "ts", size, slide, aggs)
+        assert sorted(map(repr, merged.collect())) == sorted(map(repr, plain.collect()))
+        plan = merged._jdf.queryExecution().optimizedPlan().toString()  # the first step stands last
+        assert plan.rindex("Expand") < plan.rindex("Aggregate")
+
+
 def test_late_rows(spark):
     # Window size 5000 ms. Tick 3 (ts 4000) follows a tick at 5000: its window closed.
     ticks = [(1, 1000), (2, 5000), (3, 4000), (4, 9999), (5, 5001), (6, 10000), (7, 9000)]
