@@ -40,6 +40,12 @@ def _folded(column: str) -> Column:
     return F.translate(column, ascii_uppercase, ascii_lowercase)
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def repaired_sales(sales: DataFrame) -> DataFrame:
     """Every sale with its fields repaired, usable or not.
 
@@ -60,27 +66,33 @@ def repaired_sales(sales: DataFrame) -> DataFrame:
     rows = dated.select("seq", "arrival_ts", "sale_day", F.get(names, number - 1).alias("month"),
                         _folded("category").alias("folded"), F.trim("product").alias("product"), "profit")
 
-    spellings = sales.filter("category IS NOT NULL").groupBy("category").count().groupBy(
-        _folded("category").alias("folded")).agg(
-        F.min(F.struct(-F.col("count"), "category"))["category"].alias("category"))
-    usual = sales.filter("category IS NOT NULL AND product IS NOT NULL").groupBy(
-        F.trim("product").alias("product"), _folded("category").alias("folded")).count().join(
-        spellings, "folded").groupBy("product").agg(
-        F.min(F.struct(-F.col("count"), "category"))["category"].alias("usual"))
+    # Stored, these tables have a known size. If they are small, they go to the sales, which then stay
+    # where they are read.
+    counts = _stored(sales.filter("category IS NOT NULL").groupBy(
+        F.trim("product").alias("product"), "category").count(), "category-counts")
+    most_frequent = F.min(F.struct(-F.col("count"), "category"))["category"]
+    spellings = _stored(counts.groupBy("category").agg(F.sum("count").alias("count")).groupBy(
+        _folded("category").alias("folded")).agg(most_frequent.alias("category")), "category-spellings")
+    usual = _stored(counts.filter("product IS NOT NULL").groupBy(
+        "product", _folded("category").alias("folded")).agg(F.sum("count").alias("count")).join(
+        spellings, "folded").groupBy("product").agg(most_frequent.alias("usual")), "product-categories")
     return rows.join(spellings, "folded", "left").join(usual, "product", "left").withColumn(
         "category", F.coalesce("category", "usual")).select(*COLUMNS)
 
 
 def write_clean_sales(sales: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """Write all sales in one pass, parted by ``usable``; ``reason`` says what makes a sale unusable.
+    """Write all sales, parted by ``usable``; ``reason`` says what makes a sale unusable.
 
     Returns the usable sales and the others. Running it again replaces the table.
     """
     reason = F.when(F.col("profit").isNull(), "no profit").when(F.col("month").isNull(), "no month")
-    checked = repaired_sales(sales).withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
-    checked.write.mode("overwrite").partitionBy("usable").parquet(target)
+    checked = repaired_sales(sales).withColumn("reason", reason)
+    # Writing both parts at once would make every task sort its sales by part.
+    for usable, part in (("true", "reason IS NULL"), ("false", "reason IS NOT NULL")):
+        checked.filter(part).write.mode("overwrite").parquet(f"{target}/usable={usable}")
     # With its schema given, a table without rows can be read too.
-    written = sales.sparkSession.read.schema(checked.schema).parquet(target)
+    columns = checked.withColumn("usable", F.lit(True)).schema
+    written = sales.sparkSession.read.schema(columns).parquet(target)
     return written.filter("usable").select(*COLUMNS), written.filter("NOT usable").drop("usable")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from streamfold.plans.clean_sales import write_clean_sales
+from streamfold.plans.clean_sales import repaired_sales, write_clean_sales
 from streamfold.session import scratch_path
 from streamfold.streaming.jobs import MESSAGES_SCHEMA, SALES_SCHEMA
 from streamfold.streaming.latest import LatestValuesJob
@@ -24,6 +24,13 @@ def test_sales_are_repaired_or_set_aside(spark):
     assert {r.seq: r.reason for r in bad.collect()} == {5: "no month", 6: "no profit"}
 
 
+def test_sales_are_not_moved_to_small_tables_of_frequencies(spark):
+    rows = [(i, T0, "01-01-2026", None, "Aa"[i % 2], "p", i) for i in range(9)]
+    repaired = repaired_sales(spark.createDataFrame(rows, SALES_SCHEMA))
+    assert "SortMergeJoin" not in repaired._jdf.queryExecution().executedPlan().toString()
+    assert {r.category for r in repaired.collect()} == {"A"}
+
+
 def test_no_sales_give_an_empty_table(spark):
     good, bad = write_clean_sales(spark.createDataFrame([], SALES_SCHEMA), scratch_path(spark, "sales"))
     assert good.count() == bad.count() == 0
