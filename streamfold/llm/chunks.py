@@ -122,7 +122,8 @@ def _from_planes(data: bytes, width: int) -> np.ndarray:
 Codes = Callable[[dict], tuple[np.ndarray, np.ndarray | None]]
 
 
-def count_codes(rows: DataFrame, codes_of: Codes, bits: int, width: int, name: str) -> DataFrame:
+def count_codes(rows: DataFrame, codes_of: Codes, bits: int, width: int, name: str,
+                least: int | None = None) -> DataFrame:
     """Tell every chunk how often each of its codes occurs in all chunks.
 
     ``codes_of`` gets a row of ``rows`` (chunk, data and any earlier answers) and
@@ -131,7 +132,9 @@ def count_codes(rows: DataFrame, codes_of: Codes, bits: int, width: int, name: s
     of a code are compared besides the ``bits`` of its range; with 8, all 64 bits.
 
     Returns (chunk, answers). ``answered`` turns the answers into one number per
-    code: how many binary digits the count has, so 1 stands for a single occurrence.
+    code: how many binary digits the count has, so 1 stands for a single occurrence. With
+    ``least``, the number is 1 if the code occurs at least so often, else 0; such answers take
+    less room.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +175,10 @@ def count_codes(rows: DataFrame, codes_of: Codes, bits: int, width: int, name: s
         if messages["reference"].null_count == 0:
             marked = np.concatenate([np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n)
                                      for x, n in zip(messages["reference"], lengths)])
-            digits[np.maximum.reduceat(marked[order], begins) == 0] = 1
+            unmarked = np.maximum.reduceat(marked[order], begins) == 0
+            counts[unmarked], digits[unmarked] = 1, 1
+        if least is not None:
+            digits = (counts >= least).astype(np.uint8)
         found = np.empty(len(order), np.uint8)
         found[order] = np.repeat(digits, np.diff(np.append(begins, len(order))))
         del order, begins, counts
@@ -191,7 +197,7 @@ def count_codes(rows: DataFrame, codes_of: Codes, bits: int, width: int, name: s
 
 
 def answered(codes: np.ndarray, answers: list[dict] | None, bits: int, width: int) -> np.ndarray:
-    """The binary digits of each code's count, in the order of ``codes``."""
+    """The number that ``count_codes`` gave for each code, in the order of ``codes``."""
     digits = np.empty(len(codes), np.uint8)
     if len(codes):
         _, order, begins = _distinct(codes, bits, width)

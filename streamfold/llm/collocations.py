@@ -134,11 +134,11 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang",
     A null group is ``und``. Null and empty texts have no words; an empty table gives no rows.
     """
     chunks = write_chunks(docs.select(F.col(text).alias("text"), F.col(group).alias("group")), "text")
-    bits, enough = range_bits(chunks), least.bit_length()
+    bits = range_bits(chunks)
     windows = lambda row: _Windows(row, "text", "group")
 
     def often(codes: np.ndarray, answers: list[dict] | None) -> np.ndarray:
-        return answered(codes, answers, bits, CODE_BYTES) >= enough
+        return answered(codes, answers, bits, CODE_BYTES) > 0
 
     def short(row: dict) -> tuple[np.ndarray, None]:
         return windows(row).short(), None
@@ -156,10 +156,12 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang",
                 lengths = held.lengths(word, pair, often(held.long(word, pair)[0], row["long"]))
                 yield from held.counted(lengths).to_batches()
 
-    found = chunks.join(count_codes(chunks, short, bits, CODE_BYTES, "short"), "chunk", "left")
-    found = found.join(count_codes(found, long, bits, CODE_BYTES, "long"), "chunk", "left")
+    found = chunks.join(count_codes(chunks, short, bits, CODE_BYTES, "short", least), "chunk", "left")
+    found = found.join(count_codes(found, long, bits, CODE_BYTES, "long", least), "chunk", "left")
     longest = found.mapInArrow(returning_memory(padded), "group string, " + "".join(
         f"{x} string, " for x in _PLACES) + "count long")
+    # Added up first, a window is copied for its beginnings once, not once for every chunk.
+    longest = longest.groupBy("group", *_PLACES).agg(F.sum("count").alias("count"))
     # A level sums over the last columns, whose bits are set in its id. Windows count for the
     # levels that they reach without padding.
     reached = F.col("level") == (1 << LONGEST) - 1

@@ -9,9 +9,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from streamfold.llm import fingerprints as fp
+from streamfold.llm.chunks import count_codes
 from streamfold.llm.collocations import count_phrases, find_collocations
 from streamfold.llm.spelling import group_spelling_variants, spelling_variants
 
@@ -97,6 +99,15 @@ def test_spelling_variants_of_nothing(spark):
     assert spelling_variants(spark.createDataFrame([(None,), ("short",)], "word string")).count() == 0
 
 
+def test_counts_are_compared_with_the_exact_threshold(spark):
+    def codes(row):
+        return np.repeat(np.arange(1, 4, dtype=np.uint64), [row["times"], 2, 1]), None
+
+    chunks = spark.createDataFrame([(0, 3), (1, 2)], "chunk long, times int")
+    found = count_codes(chunks, codes, 5, 8, "counts", least=5).collect()
+    assert {r.chunk: [bytes(x.digits) for x in r.counts] for r in found} == {0: [b"\1\0\0"], 1: [b"\1\0\0"]}
+
+
 def test_collocations_match_their_definition(spark):
     rng = random.Random(3)
     pool = ["the", "Of", "new", "york", "city", "é", "a-b", "x\x85y", "日本"]
