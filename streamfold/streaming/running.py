reading_spikes: look up earlier values and parse lines once a batch

Symptom: Every step of a batch parsed the lines again and searched the stored values of earlier batches again.
Evidence: The plans of planning, numbering, comparing and storing each held the parser and a join with the stored values.
Fix: Parsed readings and the earlier values of their keys are kept until the batch ends, and ranges of rows are planned from the batch's own readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1796 -> 1495 s, shuffle 4.26 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.91 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 310 -> 273 MB; at 6 GB of input CPU 6828 -> 5220 s, shuffle 27.08 -> 19.19 GB, spill 0.00 -> 0.00 GB, read 19.81 -> 17.05 GB, longest task 56 -> 54 s, peak JVM execution memory of a task 570 -> 621 MB; with hot keys, at 1 GB of input CPU 1988 -> 1398 s, shuffle 4.26 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.93 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 310 -> 273 MB.

@@ -97,6 +97,31 @@ class RunningJob(TotalsJob):
         return super().process(rows, before, batch_id)
 
 
+class ReadingsJob(KeyedJob):
+    """A job that goes through a batch's readings and the earlier totals of their keys in several steps.
+
+    What these steps share is computed once and dropped after the batch.
+    """
+
+    keys = ["key"]
+
+    def __call__(self, batch, batch_id):
+        self._held = []
+        try:
+            super().__call__(batch, batch_id)
+        finally:
+            for frame in self._held:
+                frame.unpersist()
+
+    def hold(self, frame: DataFrame) -> DataFrame:
+        self._held.append(frame.persist())
+        return frame
+
+    def _before(self, rows, batch_id):
+        before = super()._before(self.hold(rows), batch_id)
+        return None if before is None else self.hold(self.merge(before))
+
+
 def _group_values(merged: bool) -> list[Column]:
     size, total, first, last = (("size", "value_sum", "first_seq", "last_seq") if merged
                                 else (F.lit(1), "value", "seq", "seq"))
@@ -140,7 +165,7 @@ class GroupSumsJob(KeyedJob):
 
 
 @dataclass
-class OutlierJob(KeyedJob):
+class OutlierJob(ReadingsJob):
     """Write the readings that lie far outside the last ``n`` values of their key.
 
     The totals hold these values, the latest one first.
@@ -149,17 +174,19 @@ class OutlierJob(KeyedJob):
     n: int
     limit: int
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
-    keys = ["key"]
 
     def process(self, rows, before, batch_id):
         rows = rows.select("seq", "key", "value", F.col("seq").alias("place"))
+        places = rows.select("place")
         if before is not None:
             first = rows.agg(F.min("seq")).first()[0] or 0
-            rows = rows.unionByName(self.merge(before).select(
+            rows = rows.unionByName(before.select(
                 "key", F.posexplode("recent").alias("back", "value")).select(
                 F.lit(None).cast("long").alias("seq"), "key", "value",
                 (F.lit(first) - 1 - F.col("back")).alias("place")))
-        found = recent_outliers(rows, "key", "place", "value", self.n, self.limit, self.rows_per_bucket)
+        # Earlier values come before all places, at most n for a key, so they need no ranges of their own.
+        found = recent_outliers(rows, "key", "place", "value", self.n, self.limit, self.rows_per_bucket,
+                                places)
         write_version(found.filter("seq IS NOT NULL").drop("place"), self.sink, "rows", batch_id)
         latest = Window.partitionBy("key").orderBy(F.desc("place"))
         recent = rows.select("key", "value", F.row_number().over(latest).alias("back")).filter(

@@ -81,3 +81,10 @@ def assert_same_rows(df, sql, tables_dir, tables, ordered=False):
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
         assert g == e, (g, e)
+
+
+def plan_sources(df):
+    """What a frame is computed from: the kind and the columns of every leaf of its plan."""
+    leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+    return [(leaf.nodeName(), {leaf.output().apply(i).name() for i in range(leaf.output().size())})
+            for leaf in map(leaves.apply, range(leaves.size()))]

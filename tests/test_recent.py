@@ -10,7 +10,8 @@ from streamfold.operators.correlation import pair_correlations
 from streamfold.operators.lookups import latest_before
 from streamfold.operators.recent import recent_outliers
 from streamfold.session import scratch_path
-from streamfold.streaming import jobs
+from streamfold.streaming import jobs, running, versioned
+from tests.conftest import plan_sources
 
 N, LIMIT = 5, 2
 
@@ -63,6 +64,30 @@ def test_spikes_go_on_after_a_restart(spark):
     assert sorted(found) == sorted(far([r for r in rows if r[0] != 600]))
 
 
+def test_spikes_parse_lines_and_look_up_earlier_values_once(spark, monkeypatch):
+    written = []
+
+    def write(rows, *where):
+        written.append(plan_sources(rows))
+        versioned.write_version(rows, *where)
+
+    monkeypatch.setattr(running, "write_version", write)
+    root = scratch_path(spark, "spikes")
+    job = running.OutlierJob(os.path.join(root, "state"), os.path.join(root, "out"), ["seq"],
+                             jobs._readings, N, LIMIT)
+    # Made-up lines: missing, incomplete and wrong ones lie between the readings; one batch is empty.
+    odd = [(1001, None), (1002, ""), (1003, "1"), (1004, "x,1"), (1005, "1,"), (1006, "1,99999999999999999999")]
+    rows = made_up_readings()
+    for batch, part in enumerate([rows[:300], [], rows[200:500], rows[500:]]):
+        lines = [(seq, f"{key},{value}") for seq, key, value in part]
+        job(spark.createDataFrame(lines + odd * bool(part), "seq long, line string"), batch)
+    found = [r.seq for r in jobs.read_rows(spark, os.path.join(root, "out")).collect()]
+    assert sorted(found) == sorted(far(rows))
+    for sources in written:  # nothing but what the batch holds: no stored totals, no text
+        assert {kind for kind, _ in sources} <= {"InMemoryRelation", "LocalRelation"}
+        assert not any("line" in columns for _, columns in sources)
+
+
 def test_correlations_do_not_depend_on_blocks(spark):
     rng = random.Random(8)
     series = {f"s{i}": {h: rng.random() for h in range(40) if rng.random() < 0.7} for i in range(9)}
