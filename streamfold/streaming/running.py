readings_batch_sums_with_restart: group a batch's readings once

Symptom: A batch's readings were parsed, numbered and grouped once for the sums and again for the stored totals.
Evidence: Both writes had the whole plan of the groups, with the parser and the join with earlier totals in it several times.
Fix: The parsed readings, the earlier totals of their keys and the groups are kept until the batch ends; both writes read the groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1394 -> 995 s, shuffle 3.22 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.50 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 4209 -> 2237 s, shuffle 20.21 -> 11.84 GB, spill 0.00 -> 0.00 GB, read 19.07 -> 14.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1392 -> 944 s, shuffle 3.22 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.50 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -136,7 +136,7 @@ def latest_groups(groups: DataFrame) -> DataFrame:
 
 
 @dataclass
-class GroupSumsJob(KeyedJob):
+class GroupSumsJob(ReadingsJob):
     """Write the sum of every ``n`` consecutive values of a key.
 
     The totals hold each key's latest group, full or not.
@@ -144,10 +144,8 @@ class GroupSumsJob(KeyedJob):
 
     n: int
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
-    keys = ["key"]
 
     def process(self, rows, before, batch_id):
-        before = None if before is None else self.merge(before)
         counts = None if before is None else before.select(
             "key", ((F.col("group_no") - 1) * self.n + F.col("size")).alias("row_no"))
         groups = count_groups(rows, ["key"], ["seq"], self.n, self.rows_per_bucket,
@@ -156,6 +154,7 @@ class GroupSumsJob(KeyedJob):
         if before is not None:
             groups = groups.unionByName(before.filter(~full)).groupBy("key", "group_no").agg(
                 *_group_values(True))
+        groups = self.hold(groups)
         write_version(groups.filter(full).select("key", "group_no", "value_sum", "last_seq"),
                       self.sink, "rows", batch_id)
         return latest_groups(groups)

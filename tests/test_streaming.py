@@ -14,8 +14,9 @@ from collections import Counter
 import pytest
 
 from streamfold.plans import readings, sales, trades
-from streamfold.streaming import jobs
+from streamfold.streaming import jobs, running
 from streamfold.streaming.windows import SalesSessionJob, SalesWindowJob
+from tests.conftest import plan_sources
 
 T0 = dt.datetime(2026, 6, 1)
 
@@ -112,6 +113,31 @@ def test_group_sums_stream_restarts_mid_group(spark, tmp_path):
     assert _rows(state) == _rows(readings.readings_open_group_state(spark, batch_dir))
 
 
+def test_group_sums_number_readings_once(spark, monkeypatch, tmp_path):
+    written = {}
+
+    def noting(name, write):
+        def noted(rows, *where):
+            written.setdefault(name, []).append(plan_sources(rows))
+            write(rows, *where)
+        return noted
+
+    monkeypatch.setattr(running, "write_version", noting("sums", running.write_version))
+    monkeypatch.setattr(running, "write_part", noting("totals", running.write_part))
+    job = running.GroupSumsJob(str(tmp_path / "state"), str(tmp_path / "out"), ["seq"], jobs._readings, 5)
+    # Made-up lines: missing and incomplete ones lie between the readings, some lines come twice, one batch is empty.
+    lines = [(seq, line) for seq, _, line in _readings()] + [(901, None), (902, ""), (903, "1"), (904, "1,")]
+    for batch, part in enumerate([lines[:9], [], lines[5:23], lines[20:]]):
+        job(spark.createDataFrame(part, "seq long, line string"), batch)
+    batch_dir = _table(spark, str(tmp_path / "b"), "reading_lines", [(seq, T0, line) for seq, line in lines],
+                       jobs.READINGS_SCHEMA)
+    assert _rows(jobs.read_rows(spark, str(tmp_path / "out"))) == _rows(
+        readings.readings_batch_of_five_sums(spark, batch_dir))
+    # The sums and the totals are both made from the groups of the batch, which are kept.
+    for sources in written["sums"] + written["totals"]:
+        assert [kind for kind, _ in sources] == ["InMemoryRelation"] and "group_no" in sources[0][1]
+
+
 MESSAGES_SCHEMA = jobs.MESSAGES_SCHEMA
 
 
